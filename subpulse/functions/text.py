@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space: ASCII controls, NEL and every separator (Zs, Zl, Zp),
-# which covers the full-width space U+3000 that trim() leaves behind.
-WHITE_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-_EDGE_SPACE = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+# Unicode white space: ASCII controls, NEL and every space separator, line and
+# paragraph separator, which covers the full-width space U+3000 that trim() leaves.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+WHITE_SPACE = r"[\t\n\x0B\f\r\x{1C}-\x{1F}\x{85}\p{Z}]"
 _TAG = r"<[^>]+>"
 
 
 def ustrip(col: Column) -> Column:
-    """Strip Unicode white space at both ends."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Strip Unicode white space at both ends (a character-set trim, no regex)."""
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def strip_tags(col: Column) -> Column:

@@ -25,7 +25,7 @@ ISO_DATE_ANYWHERE = r"(\d{4}-\d{2}-\d{2})"
 
 
 def _part(parts: Column, i: int) -> Column:
-    return F.get(parts, i).cast("int")
+    return F.get(parts, i).try_cast("int")
 
 
 def parse_timestamp_stripped(t: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subpulse.functions import rules
-from subpulse.functions.text import is_blank, text_or_empty, ustrip
+from subpulse.functions.text import WHITE_SPACE_CHARS, is_blank, text_or_empty, ustrip
 from subpulse.functions.timeparse import (
     parse_iso_date,
     parse_timestamp,
@@ -283,3 +283,176 @@ def load_quality_report(
     ads = _field_counts(ads_raw, "ad_daily", [("date", "date", parse_ymd_date(F.col("date")), True)])
     web = _field_counts(web_raw, "site_traffic", [("date", "date", parse_iso_date(F.col("date")), True)])
     return billing.unionByName(trials).unionByName(ads).unionByName(web)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw exports registered as views under their
+# table names.  They restate the cleaning rules independently of the Spark
+# expressions above, and the tests compare both.
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_WS = _sql_text(WHITE_SPACE_CHARS)
+
+
+def _sql_has_any(col: str, needles) -> str:
+    return "(" + " OR ".join(f"contains({col}, {_sql_text(n)})" for n in needles) + ")"
+
+
+_TIER_SQL = f"""CASE
+      WHEN {_sql_has_any('_pkg', rules.TEST_MARKERS)} THEN NULL
+      WHEN _biz = 'VPN' THEN 'VPN'
+      WHEN {_sql_has_any('_pkg', rules.BASIC_PACKS)} THEN 'ベーシック'
+      WHEN {_sql_has_any('_pkg', rules.PREMIUM_PACKS)} THEN 'プレミアム'
+      WHEN {_sql_has_any('_pkg', ['モバイル', 'コンボ'])} AND contains(_pkg, 'ベーシ') THEN 'ベーシック'
+      WHEN {_sql_has_any('_pkg', ['モバイル', 'コンボ'])} AND contains(_pkg, 'プレミ') THEN 'プレミアム'
+      ELSE '不明' END"""
+
+_TERM_SQL = (
+    "CASE "
+    + " ".join(f"WHEN {_sql_has_any('_pkg', needles)} THEN {_sql_text(label)}" for label, needles in rules.TERM_RULES)
+    + " ELSE 'その他' END"
+)
+
+_CATEGORY_SQL = """CASE WHEN contains(_pkg, 'コンボ') THEN 'コンボ' WHEN contains(_pkg, 'モバイル') THEN 'モバイル'
+      WHEN _biz = 'モバイル+テレビ' THEN 'コンボ' WHEN _biz = 'モバイル専用' THEN 'モバイル' ELSE '不明' END"""
+
+_ALIAS_VALUES = ", ".join(f"({_sql_text(k)}, {_sql_text(v)})" for k, v in rules.COUNTRY_ALIASES.items())
+
+
+def _country_sql(col: str) -> str:
+    cleaned = f"trim(regexp_replace(coalesce({col}, ''), '<[^>]+>', '', 'g'), {_WS})"
+    return f"coalesce((SELECT v FROM country_alias WHERE k = {cleaned}), {cleaned})"
+
+
+def _region_sql(col: str) -> str:
+    raw = f"coalesce({col}, '')"
+    return (
+        f"CASE WHEN contains({raw}, '西海岸') OR contains({raw}, 'West Coast') THEN '西海岸' "
+        f"WHEN contains({raw}, '東海岸') OR contains({raw}, 'East Coast') THEN '東海岸' ELSE '地域不明' END"
+    )
+
+
+def _ts_sql(t: str) -> str:
+    p = f"string_split_regex({t}, '[-/T :]')"
+    parts = ", ".join(f"coalesce(TRY_CAST({p}[{i}] AS INTEGER), 0)" for i in range(1, 7))
+    return (
+        f"CASE WHEN regexp_matches({t}, '^(\\d{{4}})[-/](\\d{{1,2}})[-/](\\d{{1,2}})(?:[T ](\\d{{1,2}}):(\\d{{2}})(?::(\\d{{2}}))?)?$') "
+        f"THEN try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', {parts}), '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+def _ymd_sql(t: str, sep: str, pattern: str) -> str:
+    p = f"string_split_regex({t}, '{sep}')"
+    parts = ", ".join(f"TRY_CAST({p}[{i}] AS INTEGER)" for i in range(1, 4))
+    return f"CASE WHEN regexp_matches({t}, '{pattern}') THEN CAST(try_strptime(printf('%04d-%02d-%02d', {parts}), '%Y-%m-%d') AS DATE) END"
+
+
+def _channel_sql(agent: str) -> str:
+    a = f"trim({agent}, {_WS})"
+    canon = f"CASE WHEN regexp_matches({a}, '^\\d+(\\.0+)?$') THEN regexp_extract({a}, '^0*(\\d+?)(\\.0+)?$', 1) ELSE {a} END"
+    return (
+        f"CASE WHEN {canon} IS NULL OR {canon} IN ('', 'nan', 'None') THEN 'サポートサイト' "
+        f"WHEN {canon} = '110' THEN '公式サイト' ELSE '代理店' || {canon} END"
+    )
+
+
+# The cleaned tables as common table expressions (prefix of a WITH clause).
+CLEAN_TABLES_SQL = f"""
+country_alias(k, v) AS (VALUES {_ALIAS_VALUES}),
+bo_staged AS (
+  SELECT *, trim(validity, {_WS}) AS _v, trim(ordered_at, {_WS}) AS _o,
+         regexp_replace(trim(amount, {_WS}), ',', '', 'g') AS _a,
+         coalesce(package_name, '') AS _pkg, coalesce(business_name, '') AS _biz,
+         trim(array_to_string(string_split(trim(validity, {_WS}), '-')[1:3], '-'), {_WS}) AS _head
+  FROM billing_orders
+),
+trials_clean AS (
+  SELECT * FROM (
+    SELECT row_id, email, {_ts_sql(f"trim(created_at, {_WS})")} AS created_at, agent,
+           {_channel_sql('agent')} AS channel, city,
+           {_country_sql('city')} AS country, {_region_sql('city')} AS us_region
+    FROM trial_signups) t
+  WHERE created_at IS NOT NULL
+),
+trials_clean_own AS (
+  SELECT *, channel IN ('サポートサイト', '公式サイト') AS is_own FROM trials_clean
+),
+first_trial AS (
+  SELECT coalesce(email, '') AS user_key, arg_min(channel, row_id) AS channel,
+         arg_min(created_at, row_id) AS trial_created_at
+  FROM trials_clean GROUP BY 1
+),
+billing_typed AS (
+  SELECT row_id, email, package_name, business_name,
+    {_ymd_sql('_head', '[-T ]', '^(\\d{4})-(\\d{1,2})-(\\d{1,2})(?:[T ]\\d{1,2}:\\d{2}(?::\\d{2})?)?$')} AS valid_from,
+    TRY_CAST(regexp_extract_all(validity, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1)[2] AS DATE) AS valid_to,
+    {_ts_sql('_o')} AS ordered_at,
+    CASE WHEN regexp_matches(_a, '^[+-]?\\d+(\\.\\d+)?$') THEN TRY_CAST(_a AS DECIMAL(18,2)) END AS amount,
+    order_type, coalesce(order_type = '续费', false) AS is_renewal,
+    {_TIER_SQL} AS tier, {_TERM_SQL} AS term, {_CATEGORY_SQL} AS order_category,
+    city, {_country_sql('city')} AS country, {_region_sql('city')} AS us_region
+  FROM bo_staged
+),
+billing_clean AS (
+  SELECT b.row_id, b.email, b.package_name, b.business_name, b.valid_from, b.valid_to, b.ordered_at, b.amount,
+         b.order_type, b.is_renewal, b.tier, b.term, b.order_category,
+         coalesce(f.channel, 'サポートサイト') AS channel, b.city, b.country, b.us_region
+  FROM billing_typed b LEFT JOIN first_trial f ON coalesce(b.email, '') = f.user_key
+  WHERE b.valid_from IS NOT NULL
+),
+ads_clean AS (
+  SELECT * FROM (
+    SELECT row_id, {_ymd_sql(f"trim(date, {_WS})", '[-/]', '^(\\d{4})[-/](\\d{1,2})[-/](\\d{1,2})$')} AS date, campaign,
+           CAST(impressions AS BIGINT) AS impressions, CAST(clicks AS BIGINT) AS clicks,
+           CAST(cost AS DECIMAL(18,2)) AS cost
+    FROM ad_daily) a
+  WHERE date IS NOT NULL
+),
+web_clean AS (
+  SELECT * FROM (
+    SELECT row_id,
+           CASE WHEN regexp_matches(trim(date, {_WS}), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN TRY_CAST(trim(date, {_WS}) AS DATE) END AS date,
+           page_type, device, landing_page, CAST(sessions AS BIGINT) AS sessions,
+           CAST(engaged_sessions AS BIGINT) AS engaged_sessions, CAST(engagement_rate AS DOUBLE) AS engagement_rate,
+           CAST(avg_session_duration AS DOUBLE) AS avg_session_duration,
+           CAST(coalesce(form_cta_clicks, 0) AS BIGINT) AS form_cta_clicks
+    FROM site_traffic) w
+  WHERE date IS NOT NULL
+)
+"""
+
+
+def with_clean(select_sql: str, ctes: str = "") -> str:
+    """A full statement: the cleaned-table CTEs, optional extra CTEs, then the select."""
+    extra = f",\n{ctes.strip()}" if ctes.strip() else ""
+    return "WITH " + CLEAN_TABLES_SQL.strip() + extra + "\n" + select_sql.strip()
+
+
+BILLING_CLEAN_SQL = with_clean("SELECT * FROM billing_clean")
+TRIALS_CLEAN_SQL = with_clean(
+    "SELECT row_id, email, created_at, agent, channel, is_own, city, country, us_region FROM trials_clean_own"
+)
+ADS_CLEAN_SQL = with_clean("SELECT * FROM ads_clean")
+WEB_CLEAN_SQL = with_clean("SELECT * FROM web_clean")
+PACKAGE_CLASSIFICATION_SQL = f"""
+WITH p AS (SELECT DISTINCT coalesce(package_name, '') AS _pkg, coalesce(business_name, '') AS _biz FROM billing_orders)
+SELECT _pkg AS package_name, _biz AS business_name, {_TIER_SQL} AS tier, {_TERM_SQL} AS term,
+       {_CATEGORY_SQL} AS order_category
+FROM p
+"""
+COUNTRY_NORMALIZATION_SQL = f"""
+WITH country_alias(k, v) AS (VALUES {_ALIAS_VALUES}),
+c AS (SELECT DISTINCT coalesce(city, '') AS city FROM (SELECT city FROM billing_orders UNION ALL SELECT city FROM trial_signups))
+SELECT city, {_country_sql('city')} AS country, {_region_sql('city')} AS us_region FROM c
+"""
+CHANNEL_CLASSIFICATION_SQL = f"""
+WITH a AS (SELECT DISTINCT agent FROM trial_signups)
+SELECT agent, {_channel_sql('agent')} AS channel, {_channel_sql('agent')} IN ('サポートサイト', '公式サイト') AS is_own FROM a
+"""
+ORDER_CHANNEL_ATTRIBUTION_SQL = with_clean("""
+SELECT e.user_key AS email, coalesce(f.channel, 'サポートサイト') AS channel
+FROM (SELECT DISTINCT coalesce(email, '') AS user_key FROM billing_orders) e LEFT JOIN first_trial f USING (user_key)
+""")

@@ -19,13 +19,14 @@ from subpulse.operators.revenue import mrr_by_month
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS
 
-MONTH = F.expr("INTERVAL 1 MONTH")
+def _one_month():
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def fill_months(agg: DataFrame, zeros: dict) -> DataFrame:
     """Zero-fill the months between the first and last month of agg."""
     spine = agg.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", MONTH)).alias("month")
+        F.explode(F.sequence("lo", "hi", _one_month())).alias("month")
     )
     out = spine.join(agg, "month", "left")
     types = dict(agg.dtypes)
@@ -157,7 +158,7 @@ def monthly_kpi_history(
         DataFrame.unionByName,
         [ad_m.select("month"), tr_m.select("month"), or_m.select("month")],
     ).agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    spine = bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi", MONTH)).alias("month"))
+    spine = bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi", _one_month())).alias("month"))
     # The base of a month counts customers whose latest end is in that month or later:
     # a suffix sum over every month that has ends or is in the spine.
     later = Window.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, Window.currentRow)

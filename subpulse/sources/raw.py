@@ -88,13 +88,26 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols, *extras)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A single export file with one row group is read by one task; parsing
+    then runs on one core.  Inputs with enough splits (the normal case for
+    large folders of files) are left untouched, so no shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read one export file (parquet, or CSV with a header row, all text)."""
     if fmt == "csv":
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
-    return conform_schema(raw, table)
+    return conform_schema(spread(raw), table)
 
 
 def export_path(folder: str, table: str, fmt: str = "parquet") -> str:
