@@ -186,3 +186,97 @@ def plan_user_stats(billing: DataFrame, days_per_month: float = DEFAULTS.days_pe
         tenure_months(F.col("first_order"), F.col("last_order"), days_per_month).alias("tenure_months"),
         (F.col("order_count") >= 2).alias("is_repeater"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _as_of_sql(as_of=DEFAULTS.as_of) -> str:
+    return f"TIMESTAMP '{as_datetime(as_of).isoformat(sep=' ')}'"
+
+
+_PAID_SQL = "tier IS NOT NULL AND tier <> 'VPN' AND amount > 0"
+_DAYS_SQL = "CAST(trunc((epoch({b}) - epoch({a})) / 86400) AS BIGINT)"
+
+# Customer-level CTEs shared by the reference statements.
+CUSTOMER_CTES_SQL = f"""
+paid AS (SELECT * FROM billing_clean WHERE {_PAID_SQL}),
+cat AS (
+  SELECT coalesce(email, '') AS email,
+    CASE WHEN bool_or(coalesce(contains(business_name, 'テレビ'), false)) THEN 'コンボ'
+         WHEN bool_or(coalesce(contains(business_name, 'モバイル'), false)) THEN 'モバイル' ELSE 'その他' END AS category
+  FROM billing_clean GROUP BY 1
+),
+latest AS (
+  SELECT email, row_id, tier, term FROM (
+    SELECT coalesce(email, '') AS email, row_id, tier, term,
+           row_number() OVER (PARTITION BY coalesce(email, '')
+                              ORDER BY ordered_at IS NULL DESC, ordered_at DESC, row_id DESC) AS rn
+    FROM paid) x WHERE rn = 1
+),
+ult AS (
+  SELECT coalesce(email, '') AS email, CAST(sum(amount) AS DECIMAL(28,2)) AS ltv, count(*) AS order_count,
+         CAST(count_if(is_renewal) AS BIGINT) AS renewal_count, min(ordered_at) AS first_order,
+         max(ordered_at) AS last_order, max(valid_to) AS last_validity_end
+  FROM paid GROUP BY 1
+),
+user_ltv AS (
+  SELECT u.email, u.ltv, u.order_count, u.renewal_count, u.first_order, u.last_order, u.last_validity_end,
+         {_DAYS_SQL.format(a='u.first_order', b='u.last_order')} / 30.44 AS tenure_months,
+         u.order_count >= 2 AS is_repeater,
+         coalesce(CAST(u.last_validity_end AS TIMESTAMP) < {_as_of_sql()}, false) AS is_churned,
+         CASE WHEN c.category IN ('モバイル', 'コンボ') AND l.tier IN ('ベーシック', 'プレミアム') AND l.term IN ('1ヶ月', '12ヶ月')
+              THEN c.category || '・' || l.tier || '（' || l.term || '）' ELSE '不明' END AS plan
+  FROM ult u JOIN latest l USING (email) LEFT JOIN cat c USING (email)
+),
+churn_base AS (
+  SELECT u.email, u.ltv, u.order_count, u.last_validity_end, u.tenure_months, u.is_repeater, u.is_churned, u.plan,
+         coalesce(lc.country, '不明') AS country, coalesce(ch.channel, '不明') AS channel
+  FROM user_ltv u
+  LEFT JOIN (SELECT coalesce(email, '') AS email, arg_max(country, row_id) AS country,
+                    max(channel) AS channel FROM billing_clean GROUP BY 1) lc USING (email)
+  LEFT JOIN (SELECT coalesce(email, '') AS email, max(channel) AS channel FROM billing_clean GROUP BY 1) ch USING (email)
+),
+plan_rows AS (
+  SELECT p.*, coalesce(p.email, '') AS user_key,
+         CASE WHEN c.category IN ('モバイル', 'コンボ') AND p.tier IN ('ベーシック', 'プレミアム') AND p.term IN ('1ヶ月', '12ヶ月')
+              THEN c.category || '・' || p.tier || '（' || p.term || '）' END AS plan
+  FROM paid p LEFT JOIN cat c ON coalesce(p.email, '') = c.email
+  WHERE p.ordered_at IS NOT NULL
+),
+plan_days AS (
+  SELECT plan, user_key, CAST(ordered_at AS DATE) AS day, arg_min(ordered_at, row_id) AS order_time, sum(amount) AS amount
+  FROM plan_rows WHERE plan IS NOT NULL GROUP BY 1, 2, 3
+),
+plan_user_stats AS (
+  SELECT plan, user_key AS email, count(*) AS order_count, CAST(sum(amount) AS DECIMAL(28,2)) AS ltv,
+         min(order_time) AS first_order, max(order_time) AS last_order,
+         {_DAYS_SQL.format(a='min(order_time)', b='max(order_time)')} / 30.44 AS tenure_months,
+         count(*) >= 2 AS is_repeater
+  FROM plan_days GROUP BY 1, 2
+)
+"""
+
+
+def with_customers(select_sql: str, ctes: str = "") -> str:
+    from subpulse.operators.cleaning import with_clean
+
+    extra = CUSTOMER_CTES_SQL.strip() + (f",\n{ctes.strip()}" if ctes.strip() else "")
+    return with_clean(select_sql, extra)
+
+
+PAID_ORDERS_SQL = with_customers(
+    "SELECT row_id, email, valid_from, valid_to, ordered_at, amount, tier, term, channel, country FROM paid"
+)
+ACTIVE_ORDERS_SQL = with_customers(f"""
+SELECT row_id, email, valid_from, valid_to, amount, tier, country FROM billing_clean
+WHERE CAST(valid_to AS TIMESTAMP) >= {_as_of_sql()} AND tier IS NOT NULL AND tier <> 'VPN'
+""")
+USER_CATEGORY_SQL = with_customers("SELECT email, category FROM cat")
+USER_VALIDITY_END_SQL = with_customers("""
+SELECT coalesce(email, '') AS email, max(valid_to) AS last_end FROM billing_clean
+WHERE tier IS DISTINCT FROM 'VPN' GROUP BY 1
+""")
+LATEST_USER_PLAN_SQL = with_customers("SELECT email, row_id, tier, term FROM latest")
+USER_LTV_SQL = with_customers("SELECT * FROM user_ltv")
+CHURN_BASE_SQL = with_customers("SELECT * FROM churn_base")
+PLAN_USER_STATS_SQL = with_customers("SELECT * FROM plan_user_stats")

@@ -44,3 +44,24 @@ def mrr_by_month(billing: DataFrame, conserve: bool = False) -> DataFrame:
         .groupBy("month")
         .agg(F.sum("share").cast("double").alias("mrr"))
     )
+
+
+def _mrr_sql(conserve: bool) -> str:
+    from subpulse.operators.cleaning import with_clean
+
+    last = "valid_to - INTERVAL 1 DAY" if conserve else "valid_to"
+    return with_clean(f"""
+SELECT month, CAST(sum(share) AS DOUBLE) AS mrr FROM (
+  SELECT CAST(m AS DATE) AS month,
+         CAST(CAST(amount AS DOUBLE)
+              * CAST(date_diff('day', greatest(CAST(m AS DATE), valid_from), least(last_day(CAST(m AS DATE)), CAST({last} AS DATE))) + 1 AS DOUBLE)
+              / CAST(date_diff('day', valid_from, valid_to) AS DOUBLE) AS DECIMAL(38,12)) AS share,
+         date_diff('day', greatest(CAST(m AS DATE), valid_from), least(last_day(CAST(m AS DATE)), CAST({last} AS DATE))) + 1 AS days
+  FROM (SELECT *, unnest(generate_series(date_trunc('month', valid_from), date_trunc('month', CAST({last} AS DATE)), INTERVAL 1 MONTH)) AS m
+        FROM billing_clean WHERE amount > 0 AND valid_to IS NOT NULL AND valid_to > valid_from) e
+) s WHERE days > 0 GROUP BY month
+""")
+
+
+MRR_BY_MONTH_SQL = _mrr_sql(False)
+MRR_BY_MONTH_CONSERVED_SQL = _mrr_sql(True)

@@ -63,3 +63,20 @@ def resubscriptions(billing: DataFrame, min_gap_days: int = 1) -> DataFrame:
     return prev.select(
         "row_id", "email", "ordered_at", "prev_valid_to", gap.cast("bigint").alias("gap_days")
     ).filter(F.col("gap_days") > min_gap_days)
+
+
+def _resubscriptions_sql() -> str:
+    from subpulse.operators.cleaning import with_clean
+
+    return with_clean("""
+SELECT row_id, email, ordered_at, prev_valid_to, gap_days FROM (
+  SELECT row_id, coalesce(email, '') AS email, ordered_at,
+         lag(valid_to) OVER (PARTITION BY coalesce(email, '') ORDER BY ordered_at, row_id) AS prev_valid_to,
+         CAST(trunc((epoch(ordered_at) - epoch(CAST(lag(valid_to) OVER (PARTITION BY coalesce(email, '') ORDER BY ordered_at, row_id) AS TIMESTAMP))) / 86400) AS BIGINT) AS gap_days
+  FROM billing_clean
+  WHERE tier IS DISTINCT FROM 'VPN' AND ordered_at IS NOT NULL AND valid_to IS NOT NULL
+) x WHERE prev_valid_to IS NOT NULL AND gap_days > 1
+""")
+
+
+RESUBSCRIPTIONS_SQL = _resubscriptions_sql()

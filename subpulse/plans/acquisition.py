@@ -318,3 +318,125 @@ def channel_profile(trials: DataFrame, billing: DataFrame, top: int = 20) -> Dat
         F.lit("order_channel").alias("kind"), "value", "rows"
     )
     return agents.unionByName(tch).unionByName(och)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _reference_sql() -> dict[str, str]:
+    from subpulse.operators.customers import with_customers
+    from subpulse.plans.periods import sql_bounds
+
+    b = sql_bounds(Period.of())
+    periods = f"""
+periods(period, ps, pe, pe1, ord) AS (VALUES ('current', {b['S']}, {b['E']}, {b['E1']}, 0),
+                                            ('previous', {b['PS']}, {b['PE']}, {b['PE1']}, 1)),
+ad_p AS (
+  SELECT p.period, CAST(coalesce(sum(a.impressions), 0) AS BIGINT) AS impressions,
+         CAST(coalesce(sum(a.clicks), 0) AS BIGINT) AS clicks, CAST(coalesce(sum(a.cost), 0) AS DECIMAL(28,2)) AS cost
+  FROM periods p LEFT JOIN ads_clean a ON a.date BETWEEN p.ps AND p.pe GROUP BY p.period
+),
+tr_p AS (
+  SELECT p.period, count(t.row_id) AS trials
+  FROM periods p LEFT JOIN trials_clean t ON t.created_at >= p.ps AND t.created_at < p.pe1 GROUP BY p.period
+),
+payer_rows AS (
+  SELECT p.period, coalesce(b.email, '') AS email, arg_min(b.ordered_at, b.row_id) AS ordered_at, min(b.row_id) AS row_id
+  FROM periods p JOIN billing_clean b ON b.ordered_at >= p.ps AND b.ordered_at < p.pe1 GROUP BY 1, 2
+),
+payer_conv AS (
+  SELECT r.*, f.trial_created_at,
+         coalesce(f.trial_created_at >= r.ordered_at - INTERVAL 30 DAY AND f.trial_created_at <= r.ordered_at, false) AS is_new
+  FROM payer_rows r LEFT JOIN first_trial f ON f.user_key = r.email
+),
+funnel_p AS (
+  SELECT p.period, count(c.email) AS ordering_users, CAST(count_if(c.is_new) AS BIGINT) AS new_users
+  FROM periods p LEFT JOIN payer_conv c USING (period) GROUP BY p.period
+),
+trial_conv AS (
+  SELECT t.email, t.row_id, t.created_at, t.channel, o.first_paid_order,
+         coalesce(o.first_paid_order >= t.created_at AND o.first_paid_order <= t.created_at + INTERVAL 30 DAY, false) AS converted
+  FROM (SELECT coalesce(email, '') AS email, min(row_id) AS row_id, arg_min(created_at, row_id) AS created_at,
+               arg_min(channel, row_id) AS channel
+        FROM trials_clean WHERE created_at >= {b['S']} AND created_at < {b['E1']} GROUP BY 1) t
+  LEFT JOIN (SELECT coalesce(email, '') AS email, min(ordered_at) AS first_paid_order FROM paid
+             WHERE ordered_at >= {b['S']} AND ordered_at < {b['E1']} GROUP BY 1) o USING (email)
+),
+chan AS (
+  SELECT channel, coalesce(t.trials, 0) AS trials, coalesce(p.payers, 0) AS payers,
+         round_even(coalesce(CAST(p.revenue AS DOUBLE), 0.0) * 10, 0) / 10 AS revenue,
+         round_even(coalesce(c.rate, 0.0) * 10, 0) / 10 AS conversion_rate
+  FROM (SELECT channel, count(*) AS trials FROM trials_clean WHERE created_at >= {b['S']} AND created_at < {b['E1']} GROUP BY 1) t
+  FULL JOIN (SELECT channel, count(DISTINCT coalesce(email, '')) AS payers, sum(amount) AS revenue FROM paid
+             WHERE valid_from BETWEEN {b['S']} AND {b['E']} GROUP BY 1) p USING (channel)
+  FULL JOIN (SELECT channel, count_if(converted) / count(*) * 100.0 AS rate FROM trial_conv GROUP BY 1) c USING (channel)
+)
+"""
+    own = "channel IN ('サポートサイト', '公式サイト')"
+    return {
+        "ad_efficiency": with_customers("""
+SELECT period, impressions, clicks, cost,
+       CASE WHEN impressions > 0 THEN 100.0 * clicks / impressions ELSE 0.0 END AS ctr,
+       CASE WHEN clicks > 0 THEN CAST(cost AS DOUBLE) / clicks ELSE 0.0 END AS cpc
+FROM ad_p""", periods),
+        "site_performance": with_customers(f"""
+SELECT p.period, CAST(coalesce(sum(w.sessions), 0) AS BIGINT) AS total_sessions,
+       CAST(coalesce(sum(w.sessions) FILTER (w.page_type = 'LP'), 0) AS BIGINT) AS lp_sessions,
+       CAST(coalesce(sum(w.sessions) FILTER (w.page_type = 'Other'), 0) AS BIGINT) AS other_sessions,
+       CASE WHEN coalesce(sum(w.sessions), 0) > 0 THEN 100.0 * coalesce(sum(w.sessions) FILTER (w.page_type = 'LP'), 0) / sum(w.sessions) ELSE 0.0 END AS lp_share,
+       coalesce(avg(w.engagement_rate) FILTER (w.page_type = 'LP'), 0.0) AS lp_engagement,
+       coalesce(avg(w.engagement_rate) FILTER (w.page_type = 'Other'), 0.0) AS other_engagement,
+       coalesce(avg(w.avg_session_duration) FILTER (w.page_type = 'LP'), 0.0) AS lp_duration,
+       coalesce(avg(w.avg_session_duration) FILTER (w.page_type = 'Other'), 0.0) AS other_duration,
+       CAST(coalesce(sum(w.form_cta_clicks) FILTER (w.page_type = 'LP'), 0) AS BIGINT) AS cta_clicks,
+       CASE WHEN coalesce(sum(w.sessions) FILTER (w.page_type = 'LP'), 0) > 0
+            THEN 100.0 * coalesce(sum(w.form_cta_clicks) FILTER (w.page_type = 'LP'), 0) / sum(w.sessions) FILTER (w.page_type = 'LP') ELSE 0.0 END AS cta_rate
+FROM periods p LEFT JOIN web_clean w ON w.date BETWEEN p.ps AND p.pe GROUP BY p.period""", periods),
+        "device_sessions": with_customers(f"""
+SELECT device, CAST(sum(sessions) AS BIGINT) AS sessions,
+       CASE WHEN sum(sum(sessions)) OVER () > 0 THEN 100.0 * sum(sessions) / sum(sum(sessions)) OVER () ELSE 0.0 END AS share
+FROM web_clean WHERE page_type = 'LP' AND date BETWEEN {b['S']} AND {b['E']} GROUP BY device""", periods),
+        "conversion_kpis": with_customers("""
+SELECT p.period, t.trials, (SELECT count(*) FROM billing_clean WHERE valid_from BETWEEN p.ps AND p.pe) AS order_rows,
+       a.clicks, a.cost,
+       CASE WHEN a.clicks > 0 THEN 100.0 * t.trials / a.clicks ELSE 0.0 END AS cvr,
+       CASE WHEN t.trials > 0 THEN CAST(a.cost AS DOUBLE) / t.trials ELSE 0.0 END AS cpa
+FROM periods p JOIN tr_p t USING (period) JOIN ad_p a USING (period)""", periods),
+        "trial_conversions": with_customers("SELECT * FROM trial_conv", periods),
+        "payer_conversions": with_customers(
+            "SELECT email, row_id, ordered_at, trial_created_at, is_new FROM payer_conv WHERE period = 'current'", periods
+        ),
+        "channel_performance": with_customers("SELECT * FROM chan", periods),
+        "agency_performance": with_customers(f"SELECT * FROM chan WHERE NOT ({own})", periods),
+        "own_vs_agency": with_customers(f"""
+SELECT p.period, s.side,
+       (SELECT count(*) FROM trials_clean t WHERE t.created_at >= p.ps AND t.created_at < p.pe1
+          AND (CASE WHEN {own} THEN 'own' ELSE 'agency' END) = s.side) AS trials,
+       (SELECT count(DISTINCT coalesce(email, '')) FROM paid x WHERE x.valid_from BETWEEN p.ps AND p.pe
+          AND (CASE WHEN {own} THEN 'own' ELSE 'agency' END) = s.side) AS payers
+FROM periods p, (VALUES ('own'), ('agency')) s(side)""", periods),
+        "monetization_funnel": with_customers("""
+SELECT p.period, f.ordering_users, f.new_users, f.ordering_users - f.new_users AS renewals, t.trials AS trial_rows,
+       CASE WHEN t.trials > 0 THEN 100.0 * f.new_users / t.trials ELSE 0.0 END AS conversion_rate
+FROM periods p JOIN funnel_p f USING (period) JOIN tr_p t USING (period)""", periods),
+        "acquisition_funnel": with_customers(
+            'SELECT position, stage, value, rate, 100.0 - rate AS "drop", rate > 10 AS healthy FROM rated',
+            periods + f""",
+stages AS (
+  SELECT 1 AS position, 'impressions' AS stage, impressions AS value FROM ad_p WHERE period = 'current'
+  UNION ALL SELECT 2, 'clicks', clicks FROM ad_p WHERE period = 'current'
+  UNION ALL SELECT 3, 'lp_sessions', CAST(coalesce(sum(sessions), 0) AS BIGINT) FROM web_clean
+            WHERE page_type = 'LP' AND date BETWEEN {b['S']} AND {b['E']}
+  UNION ALL SELECT 4, 'cta_clicks', CAST(coalesce(sum(form_cta_clicks), 0) AS BIGINT) FROM web_clean
+            WHERE page_type = 'LP' AND date BETWEEN {b['S']} AND {b['E']}
+  UNION ALL SELECT 5, 'trials', trials FROM tr_p WHERE period = 'current'
+),
+rated AS (
+  SELECT position, stage, value,
+         CASE WHEN position = 1 THEN NULL WHEN lag(value) OVER (ORDER BY position) > 0
+              THEN 100.0 * value / lag(value) OVER (ORDER BY position) ELSE 0.0 END AS rate
+  FROM stages
+)"""),
+    }
+
+
+ACQUISITION_SQL = _reference_sql()

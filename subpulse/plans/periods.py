@@ -93,3 +93,17 @@ def per_period(spark: SparkSession, agg: DataFrame, zeros: dict) -> DataFrame:
     for name, zero in zeros.items():
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(zero).cast(dict(agg.dtypes)[name])))
     return out.orderBy("period_order").drop("period_order")
+
+
+def sql_bounds(period: Period) -> dict:
+    """SQL literals of a period, its previous period and the trend window."""
+    prev = period.previous()
+    year = period.year_before()
+    def d(x: dt.date) -> str:
+        return f"DATE '{x.isoformat()}'"
+
+    return {
+        "S": d(period.start), "E": d(period.end), "E1": d(period.end + dt.timedelta(days=1)),
+        "PS": d(prev.start), "PE": d(prev.end), "PE1": d(prev.end + dt.timedelta(days=1)),
+        "YS": d(year.start),
+    }
