@@ -254,3 +254,121 @@ def approx_resubscription_gaps(resubs: DataFrame, accuracy: int = ACCURACY) -> D
         F.col("q")[1].cast("bigint").alias("p50"),
         F.col("q")[2].cast("bigint").alias("p75"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _reference_sql() -> dict[str, str]:
+    from subpulse.operators.customers import with_customers
+    from subpulse.plans.periods import sql_bounds
+
+    b = sql_bounds(Period.of())
+    periods = f"""
+periods(period, ps, pe, ord) AS (VALUES ('current', {b['S']}, {b['E']}, 0), ('previous', {b['PS']}, {b['PE']}, 1)),
+churned_now AS (SELECT * FROM churn_base WHERE last_validity_end BETWEEN {b['S']} AND {b['E']}),
+resub AS (
+  SELECT row_id, email, gap_days FROM (
+    SELECT row_id, coalesce(email, '') AS email,
+           CAST(trunc((epoch(ordered_at) - epoch(CAST(lag(valid_to) OVER w AS TIMESTAMP))) / 86400) AS BIGINT) AS gap_days
+    FROM billing_clean
+    WHERE tier IS DISTINCT FROM 'VPN' AND ordered_at IS NOT NULL AND valid_to IS NOT NULL
+    WINDOW w AS (PARTITION BY coalesce(email, '') ORDER BY ordered_at, row_id)) x
+  WHERE gap_days > 1
+)
+"""
+    tenure_case = " ".join(
+        f"WHEN tenure_months <= {u} THEN {i}" for i, (u, _) in enumerate(rules.TENURE_BANDS, start=1) if u is not None
+    )
+    gap_case = " ".join(
+        f"WHEN gap_days <= {u} THEN {i}" for i, (u, _) in enumerate(rules.GAP_BANDS, start=1) if u is not None
+    )
+    tenure_labels = ", ".join(f"({i}, '{lab}')" for i, (_, lab) in enumerate(rules.TENURE_BANDS, start=1))
+    gap_labels = ", ".join(f"({i}, '{lab}')" for i, (_, lab) in enumerate(rules.GAP_BANDS, start=1))
+    plan_pos = " ".join(f"WHEN '{p}' THEN {i}" for i, p in enumerate(rules.NAMED_PLANS, start=1))
+    short_pos = " ".join(f"WHEN '{p}' THEN {i}" for i, p in enumerate(rules.SHORT_PLAN_LABELS, start=1))
+    plan_cmp = f"""
+SELECT CAST(CASE plan {plan_pos} END AS INTEGER) AS position, plan, count(*) AS users,
+       round_even(CAST(sum(ltv) AS DOUBLE) / count(*) * 10, 0) / 10 AS avg_ltv,
+       round_even(CAST(sum(order_count) AS DOUBLE) / count(*) * 10, 0) / 10 AS avg_orders,
+       round_even(100.0 * count_if(is_repeater) / count(*) * 10, 0) / 10 AS repeat_pct,
+       round_even(coalesce(avg(tenure_months) FILTER (is_repeater), 0.0) * 10, 0) / 10 AS avg_repeater_tenure
+FROM plan_user_stats GROUP BY plan"""
+    from subpulse.operators.customers import _as_of_sql
+
+    return {
+        "ltv_summary": with_customers("""
+SELECT count(*) AS users,
+       CASE WHEN count(*) > 0 THEN CAST(sum(ltv) AS DOUBLE) / count(*) ELSE 0.0 END AS avg_ltv,
+       coalesce(median(CAST(ltv AS DOUBLE)), 0.0) AS median_ltv,
+       CASE WHEN count(*) > 0 THEN CAST(sum(order_count) AS DOUBLE) / count(*) ELSE 0.0 END AS avg_orders,
+       CASE WHEN count(*) > 0 THEN 100.0 * count_if(is_repeater) / count(*) ELSE 0.0 END AS repeater_pct,
+       CASE WHEN count(*) > 0 THEN 100.0 * count_if(is_churned) / count(*) ELSE 0.0 END AS churned_pct,
+       coalesce(avg(tenure_months) FILTER (is_repeater), 0.0) AS avg_repeater_tenure
+FROM user_ltv""", periods),
+        "active_user_count": with_customers(f"""
+SELECT count(*) AS users FROM (
+  SELECT coalesce(email, '') AS email, max(valid_to) AS last_end FROM billing_clean
+  WHERE tier IS DISTINCT FROM 'VPN' GROUP BY 1) x WHERE last_end >= {b['S']}""", periods),
+        "active_users_by_plan": with_customers(f"""
+SELECT CAST(CASE label {short_pos} END AS INTEGER) AS position, label, count(*) AS users FROM (
+  SELECT c.category || '・' || CASE WHEN a.tier IN ('ベーシック', 'プレミアム') THEN a.tier ELSE '不明' END AS label
+  FROM (SELECT coalesce(email, '') AS email, arg_max(tier, row_id) AS tier FROM billing_clean
+        WHERE CAST(valid_to AS TIMESTAMP) >= {_as_of_sql()} AND tier IS NOT NULL AND tier <> 'VPN' GROUP BY 1) a
+  JOIN cat c USING (email) WHERE c.category <> 'その他') x
+GROUP BY label""", periods),
+        "plan_ltv_comparison": with_customers(plan_cmp, periods),
+        "plan_retention_summary": with_customers(
+            f"SELECT plan, users, avg_ltv, repeat_pct, avg_repeater_tenure FROM ({plan_cmp}) x", periods
+        ),
+        "order_count_histogram": with_customers("""
+SELECT CASE WHEN order_count >= 11 THEN '11+' ELSE CAST(order_count AS VARCHAR) END AS bucket,
+       CAST(least(order_count, 11) AS INTEGER) AS sort, count(*) AS users
+FROM user_ltv GROUP BY 1, 2""", periods),
+        "plan_order_count_histogram": with_customers("""
+SELECT plan, CASE WHEN order_count >= 11 THEN '11+' ELSE CAST(order_count AS VARCHAR) END AS bucket,
+       CAST(least(order_count, 11) AS INTEGER) AS sort, count(*) AS users
+FROM plan_user_stats GROUP BY 1, 2, 3""", periods),
+        "period_churn": with_customers("""
+SELECT p.period,
+       count(*) FILTER (c.last_validity_end BETWEEN p.ps AND p.pe) AS churned,
+       coalesce(avg(c.tenure_months) FILTER (c.last_validity_end BETWEEN p.ps AND p.pe), 0.0) AS avg_tenure,
+       CASE WHEN count(*) FILTER (c.last_validity_end BETWEEN p.ps AND p.pe) > 0
+            THEN CAST(sum(c.ltv) FILTER (c.last_validity_end BETWEEN p.ps AND p.pe) AS DOUBLE)
+                 / count(*) FILTER (c.last_validity_end BETWEEN p.ps AND p.pe) ELSE 0.0 END AS avg_ltv,
+       count(*) FILTER (c.last_validity_end >= p.ps) AS base,
+       CASE WHEN count(*) FILTER (c.last_validity_end >= p.ps) > 0
+            THEN 100.0 * count(*) FILTER (c.last_validity_end BETWEEN p.ps AND p.pe) / count(*) FILTER (c.last_validity_end >= p.ps)
+            ELSE 0.0 END AS churn_rate
+FROM periods p LEFT JOIN churn_base c ON true GROUP BY p.period""", periods),
+        "churn_by_plan": with_customers("""
+SELECT plan, count(*) AS churned FROM churned_now WHERE plan <> '不明' GROUP BY plan ORDER BY churned DESC, plan LIMIT 8""", periods),
+        "churn_by_country": with_customers("""
+SELECT country, churned FROM (
+  SELECT country, count(*) AS churned FROM churned_now GROUP BY country ORDER BY churned DESC, country LIMIT 10) x
+WHERE country <> '不明'""", periods),
+        "churn_by_channel": with_customers("SELECT channel, count(*) AS churned FROM churned_now GROUP BY channel", periods),
+        "churn_tenure_histogram": with_customers(f"""
+SELECT CAST(l.position AS INTEGER) AS position, l.band, coalesce(c.churned, 0) AS churned
+FROM (VALUES {tenure_labels}) l(position, band)
+LEFT JOIN (SELECT CASE {tenure_case} ELSE {len(rules.TENURE_BANDS)} END AS position, count(*) AS churned
+           FROM churned_now GROUP BY 1) c USING (position)""", periods),
+        "resubscription_summary": with_customers("""
+SELECT count(*) AS events, count(DISTINCT email) AS users, coalesce(avg(gap_days), 0.0) AS avg_gap,
+       coalesce(median(CAST(gap_days AS DOUBLE)), 0.0) AS median_gap,
+       CASE WHEN (SELECT count_if(is_churned) FROM user_ltv) > 0
+            THEN 100.0 * count(DISTINCT email) / (SELECT count_if(is_churned) FROM user_ltv) ELSE 0.0 END AS rate
+FROM resub""", periods),
+        "resubscription_by_gap": with_customers(f"""
+SELECT CAST(l.position AS INTEGER) AS position, l.band, coalesce(c.events, 0) AS events
+FROM (VALUES {gap_labels}) l(position, band)
+LEFT JOIN (SELECT CASE {gap_case} ELSE {len(rules.GAP_BANDS)} END AS position, count(*) AS events
+           FROM resub GROUP BY 1) c USING (position)""", periods),
+        "resubscription_by_plan": with_customers("""
+SELECT plan, count(*) AS events FROM (
+  SELECT coalesce(u.plan, '不明') AS plan FROM resub r LEFT JOIN user_ltv u USING (email)) x
+WHERE plan <> '不明' GROUP BY plan ORDER BY events DESC, plan LIMIT 8""", periods),
+        "net_user_change": None,
+    }
+
+
+RETENTION_SQL = {k: v for k, v in _reference_sql().items() if v is not None}
