@@ -77,3 +77,39 @@ def approx_country_users(billing: DataFrame, rsd: float = 0.01) -> DataFrame:
         .agg(F.approx_count_distinct(user_key(F.col("email")), rsd).alias("users"))
         .filter(F.col("country") != DROPPED_COUNTRY)
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _reference_sql() -> dict[str, str]:
+    from subpulse.operators.customers import _as_of_sql, with_customers
+    from subpulse.plans.periods import sql_bounds
+
+    b = sql_bounds(Period.of())
+    iso = ", ".join(f"('{c}', '{i}')" for c, i in rules.ISO3_CODES.items())
+    ctes = f"""
+users_c AS (SELECT country, count(DISTINCT coalesce(email, '')) AS users FROM billing_clean
+            WHERE valid_from BETWEEN {b['S']} AND {b['E']} GROUP BY country),
+trials_c AS (SELECT country, count(*) AS trials FROM trials_clean
+             WHERE created_at >= {b['S']} AND created_at < {b['E1']} GROUP BY country),
+active_c AS (SELECT country, count(DISTINCT coalesce(email, '')) AS users FROM billing_clean
+             WHERE CAST(valid_to AS TIMESTAMP) >= {_as_of_sql()} AND tier IS NOT NULL AND tier <> 'VPN'
+             GROUP BY country HAVING country <> '0'),
+iso(country, iso3) AS (VALUES {iso})
+"""
+    return {
+        "country_summary": with_customers("""
+SELECT u.country, u.users, coalesce(t.trials, 0) AS trials FROM users_c u LEFT JOIN trials_c t USING (country)
+WHERE u.country <> '0'""", ctes),
+        "country_summary_with_trial_only": with_customers("""
+SELECT country, coalesce(u.users, 0) AS users, coalesce(t.trials, 0) AS trials FROM users_c u FULL JOIN trials_c t USING (country)
+WHERE country <> '0'""", ctes),
+        "us_region_breakdown": with_customers(f"""
+SELECT us_region, count(DISTINCT coalesce(email, '')) AS users FROM billing_clean
+WHERE valid_from BETWEEN {b['S']} AND {b['E']} AND country = 'アメリカ' GROUP BY us_region""", ctes),
+        "active_users_by_country": with_customers("SELECT country, users FROM active_c", ctes),
+        "active_country_iso": with_customers("SELECT country, iso3, users FROM active_c JOIN iso USING (country)", ctes),
+    }
+
+
+GEOGRAPHY_SQL = _reference_sql()

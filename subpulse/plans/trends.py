@@ -187,3 +187,73 @@ def monthly_kpi_history(
         "ordering_users", "new_users", "churned",
         pct(F.col("churned"), F.col("base")).alias("churn_rate"),
     ).orderBy("month")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _reference_sql() -> dict[str, str]:
+    from subpulse.operators.customers import with_customers
+    from subpulse.operators.revenue import MRR_BY_MONTH_SQL
+    from subpulse.plans.periods import sql_bounds
+
+    b = sql_bounds(Period.of())
+
+    def filled(agg_sql: str, cols: dict[str, str]) -> str:
+        zero = ", ".join(f"CAST(coalesce(a.{c}, 0) AS {t}) AS {c}" for c, t in cols.items())
+        return f"""(WITH a AS ({agg_sql}),
+  spine AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM a)
+  SELECT spine.month, {zero} FROM spine LEFT JOIN a USING (month))"""
+
+    win_day = f"BETWEEN {b['YS']} AND {b['E']}"
+    ads_m = filled(
+        f"""SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(impressions) AS impressions, sum(clicks) AS clicks,
+                   sum(cost) AS cost FROM ads_clean WHERE date {win_day} GROUP BY 1""",
+        {"impressions": "BIGINT", "clicks": "BIGINT", "cost": "DECIMAL(28,2)"},
+    )
+
+    def sessions_m(pt: str, prefix: str) -> str:
+        return filled(
+            f"""SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(sessions) AS {prefix}_sessions,
+                       sum(engaged_sessions) AS {prefix}_engaged FROM web_clean
+                WHERE date {win_day} AND page_type = '{pt}' GROUP BY 1""",
+            {f"{prefix}_sessions": "BIGINT", f"{prefix}_engaged": "BIGINT"},
+        )
+
+    trials_m = filled(
+        f"""SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS trials FROM trials_clean
+            WHERE created_at >= {b['YS']} AND created_at < {b['E1']} GROUP BY 1""",
+        {"trials": "BIGINT"},
+    )
+    orders_m = filled(
+        f"""SELECT CAST(date_trunc('month', valid_from) AS DATE) AS month, count(*) AS order_rows FROM billing_clean
+            WHERE valid_from {win_day} GROUP BY 1""",
+        {"order_rows": "BIGINT"},
+    )
+    lump_m = filled(
+        f"""SELECT CAST(date_trunc('month', valid_from) AS DATE) AS month, sum(amount) AS lump_sum FROM billing_clean
+            WHERE valid_from {win_day} GROUP BY 1""",
+        {"lump_sum": "DECIMAL(28,2)"},
+    )
+    mrr_inner = MRR_BY_MONTH_SQL.strip()
+    return {
+        "monthly_ads": with_customers(f"SELECT * FROM {ads_m} x"),
+        "monthly_sessions": with_customers(f"""
+SELECT month, coalesce(lp_sessions, 0) AS lp_sessions, coalesce(lp_engaged, 0) AS lp_engaged,
+       coalesce(other_sessions, 0) AS other_sessions, coalesce(other_engaged, 0) AS other_engaged
+FROM {sessions_m('LP', 'lp')} l FULL JOIN {sessions_m('Other', 'other')} o USING (month)"""),
+        "monthly_trials": with_customers(f"SELECT * FROM {trials_m} x"),
+        "monthly_orders": with_customers(f"SELECT * FROM {orders_m} x"),
+        "mrr_vs_lump_sum": f"""
+SELECT month, coalesce(m.mrr, 0.0) AS mrr, CAST(coalesce(l.lump_sum, 0) AS DECIMAL(28,2)) AS lump_sum
+FROM (SELECT month, round_even(mrr * 10, 0) / 10 AS mrr FROM ({mrr_inner}) r
+      WHERE month >= {b['YS']} AND month <= {b['E']}) m
+FULL JOIN ({with_customers(f"SELECT * FROM {lump_m} x")}) l USING (month)""",
+        "data_freshness": with_customers("""
+SELECT 'daily' AS feed, max(t) AS latest FROM (SELECT CAST(date AS TIMESTAMP) AS t FROM ads_clean
+                                             UNION ALL SELECT CAST(date AS TIMESTAMP) FROM web_clean)
+UNION ALL
+SELECT 'weekly', max(t) FROM (SELECT ordered_at AS t FROM billing_clean UNION ALL SELECT created_at FROM trials_clean)"""),
+    }
+
+
+TRENDS_SQL = _reference_sql()
