@@ -369,3 +369,74 @@ def period_order_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end)
 
 def period_trial_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
     return board.period_trial_details(_ws(spark, folder).trials, _p(start, end))
+
+
+# ---------------------------------------------------------------- writing jobs and streams
+# These jobs write under the shared folder named by spark.checkpoint.dir,
+# in a sub-folder per input folder, and return what they wrote.
+
+def _work(spark: SparkSession, job: str, folder: str) -> str:
+    import hashlib
+
+    from subpulse.sources.storage import work_folder
+
+    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return work_folder(spark, "subpulse", job, tag)
+
+
+def ingest_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+    from subpulse.sources.raw import TABLES, export_path, ingest_raw_exports as ingest
+
+    inputs = {t: export_path(folder, t) for t in TABLES}
+    return ingest(spark, inputs, _work(spark, "landed", folder))
+
+
+def build_snapshot(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    from subpulse.plans import snapshot
+
+    return snapshot.build_snapshot(spark, _ws(spark, folder, as_of), _work(spark, "snapshot", folder), as_of)
+
+
+def period_report_bundle(
+    spark: SparkSession, folder: str, start=DEFAULTS.start, end=DEFAULTS.end, as_of=DEFAULTS.as_of, fx=DEFAULTS.fx
+) -> DataFrame:
+    from subpulse.plans import snapshot
+
+    ws = _ws(spark, folder, as_of)
+    return snapshot.period_report_bundle(spark, ws, _work(spark, "reports", folder), _p(start, end), as_of, fx)
+
+
+def stream_trial_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from subpulse.streaming import feeds
+
+    return feeds.stream_trial_ingest(spark, folder, _work(spark, "stream_trial_ingest", folder))
+
+
+def stream_billing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from subpulse.streaming import feeds
+
+    return feeds.stream_billing_ingest(spark, folder, _work(spark, "stream_billing_ingest", folder))
+
+
+def stream_daily_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    from subpulse.streaming import feeds
+
+    return feeds.stream_daily_feeds(spark, folder, _work(spark, "stream_daily_feeds", folder))
+
+
+def stream_monthly_trials(spark: SparkSession, folder: str) -> DataFrame:
+    from subpulse.streaming import feeds
+
+    return feeds.stream_monthly_trials(spark, folder, _work(spark, "stream_monthly_trials", folder))
+
+
+def stream_mrr_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from subpulse.streaming import feeds
+
+    return feeds.stream_mrr_by_month(spark, folder, _work(spark, "stream_mrr_by_month", folder))
+
+
+def stream_trial_conversions(spark: SparkSession, folder: str, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
+    from subpulse.streaming import feeds
+
+    return feeds.stream_trial_conversions(spark, folder, _work(spark, "stream_trial_conversions", folder), _p(start, end))
