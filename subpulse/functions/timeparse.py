@@ -24,13 +24,21 @@ DATE_WITH_OPTIONAL_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ]\d{1,2}:\d{2}(?::
 ISO_DATE_ANYWHERE = r"(\d{4}-\d{2}-\d{2})"
 
 
+def _fields(t: Column, separators: str) -> Column:
+    """Split on '-' and the given separators, all mapped to '-' first.
+
+    Splitting on one literal character avoids compiling a pattern per row.
+    """
+    return F.split(F.translate(t, separators, "-" * len(separators)), "-")
+
+
 def _part(parts: Column, i: int) -> Column:
     return F.get(parts, i).try_cast("int")
 
 
 def parse_timestamp_stripped(t: Column) -> Column:
     """parse_timestamp for text that is already stripped."""
-    parts = F.split(t, r"[-/T :]")
+    parts = _fields(t, "/T :")
     ts = F.try_make_timestamp_ntz(
         _part(parts, 0),
         _part(parts, 1),
@@ -54,7 +62,7 @@ def _make_date(y: Column, m: Column, d: Column) -> Column:
 def parse_ymd_date(col: Column) -> Column:
     """Parse a trimmed year-month-day date with '-' or '/' separators."""
     t = ustrip(col)
-    parts = F.split(t, r"[-/]")
+    parts = _fields(t, "/")
     return F.when(t.rlike(YMD_DATE), _make_date(_part(parts, 0), _part(parts, 1), _part(parts, 2)))
 
 
@@ -67,7 +75,7 @@ def parse_iso_date(col: Column) -> Column:
 def validity_start_stripped(t: Column) -> Column:
     """validity_start for a validity cell that is already stripped."""
     head = ustrip(F.substring_index(t, "-", 3))
-    parts = F.split(head, r"[-T ]")
+    parts = _fields(head, "T ")
     return F.when(
         head.rlike(DATE_WITH_OPTIONAL_TIME),
         _make_date(_part(parts, 0), _part(parts, 1), _part(parts, 2)),
