@@ -456,3 +456,46 @@ ORDER_CHANNEL_ATTRIBUTION_SQL = with_clean("""
 SELECT e.user_key AS email, coalesce(f.channel, 'サポートサイト') AS channel
 FROM (SELECT DISTINCT coalesce(email, '') AS user_key FROM billing_orders) e LEFT JOIN first_trial f USING (user_key)
 """)
+
+
+def _quality_sql() -> str:
+    def blank(c: str) -> str:
+        return f"({c} IS NULL OR trim({c}, {_WS}) = '')"
+
+    def part(table: str, field: str, source: str, parsed: str, drops: bool) -> str:
+        dropped = f"count(*) FILTER ({parsed} IS NULL)" if drops else "0"
+        return (
+            f"SELECT '{table}' AS \"table\", '{field}' AS field, count(*) AS rows, "
+            f"count(*) FILTER ({blank(source)}) AS blank, "
+            f"count(*) FILTER (NOT {blank(source)} AND {parsed} IS NULL) AS unreadable, "
+            f"CAST({dropped} AS BIGINT) AS dropped FROM {table}_parsed"
+        )
+
+    ctes = f"""
+billing_orders_parsed AS (
+  SELECT b.validity, b.ordered_at, b.amount, t.valid_from, t.valid_to, t.ordered_at AS ordered_ts, t.amount AS amount_dec
+  FROM billing_orders b JOIN billing_typed t USING (row_id)
+),
+trial_signups_parsed AS (
+  SELECT created_at, {_ts_sql(f"trim(created_at, {_WS})")} AS created_ts FROM trial_signups
+),
+ad_daily_parsed AS (
+  SELECT date, {_ymd_sql(f"trim(date, {_WS})", '[-/]', '^(\\d{4})[-/](\\d{1,2})[-/](\\d{1,2})$')} AS d FROM ad_daily
+),
+site_traffic_parsed AS (
+  SELECT date, CASE WHEN regexp_matches(trim(date, {_WS}), '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN TRY_CAST(trim(date, {_WS}) AS DATE) END AS d
+  FROM site_traffic
+)"""
+    selects = " UNION ALL ".join([
+        part("billing_orders", "valid_from", "validity", "valid_from", True),
+        part("billing_orders", "valid_to", "validity", "valid_to", False),
+        part("billing_orders", "ordered_at", "ordered_at", "ordered_ts", False),
+        part("billing_orders", "amount", "amount", "amount_dec", False),
+        part("trial_signups", "created_at", "created_at", "created_ts", True),
+        part("ad_daily", "date", "date", "d", True),
+        part("site_traffic", "date", "date", "d", True),
+    ])
+    return with_clean(selects, ctes)
+
+
+LOAD_QUALITY_REPORT_SQL = _quality_sql()

@@ -440,3 +440,45 @@ rated AS (
 
 
 ACQUISITION_SQL = _reference_sql()
+
+
+def _more_sql() -> dict[str, str]:
+    from subpulse.operators.customers import with_customers
+    from subpulse.plans import retention
+    from subpulse.plans.periods import sql_bounds
+
+    b = sql_bounds(Period.of())
+    funnel = ACQUISITION_SQL["monetization_funnel"]
+    churn = retention.RETENTION_SQL["period_churn"]
+    summary = retention.RETENTION_SQL["ltv_summary"]
+    return {
+        "net_user_change": f"""
+SELECT f.period, f.new_users, c.churned, f.new_users - c.churned AS net
+FROM ({funnel}) f JOIN ({churn}) c USING (period)""",
+        "cac_vs_ltv": f"""
+WITH inputs AS (
+  SELECT (SELECT CAST(coalesce(sum(cost), 0) AS DOUBLE) FROM ({ACQUISITION_SQL['ad_efficiency']}) a WHERE period = 'current') AS cost,
+         (SELECT new_users FROM ({funnel}) f WHERE period = 'current') AS new_users,
+         (SELECT avg_ltv FROM ({summary}) s) AS avg_ltv,
+         (SELECT avg_repeater_tenure FROM ({summary}) s) AS avg_tenure
+), cac AS (
+  SELECT *, CASE WHEN new_users > 0 THEN cost / new_users ELSE 0.0 END AS cac_jpy FROM inputs
+), cac2 AS (
+  SELECT *, cac_jpy / {float(DEFAULTS.fx)} AS cac_usd FROM cac
+), r AS (
+  SELECT *, CASE WHEN cac_usd > 0 THEN avg_ltv / cac_usd ELSE 0.0 END AS ratio,
+         avg_ltv / greatest(avg_tenure, 1.0) AS monthly_value FROM cac2
+)
+SELECT cac_jpy, cac_usd, avg_ltv, ratio,
+       CASE WHEN ratio >= 3 THEN 'good' WHEN ratio >= 1 THEN 'acceptable' ELSE 'poor' END AS grade,
+       CASE WHEN monthly_value > 0 THEN cac_usd / monthly_value ELSE 0.0 END AS payback_months
+FROM r""",
+        "channel_profile": with_customers("""
+SELECT * FROM (SELECT 'agent_top' AS kind, agent AS value, count(*) AS rows FROM trials_clean
+               GROUP BY agent ORDER BY rows DESC, value ASC NULLS FIRST LIMIT 20)
+UNION ALL SELECT 'trial_channel', channel, count(*) FROM trials_clean GROUP BY channel
+UNION ALL SELECT 'order_channel', channel, count(*) FROM billing_clean GROUP BY channel"""),
+    }
+
+
+ACQUISITION_SQL.update(_more_sql())

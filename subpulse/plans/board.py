@@ -94,3 +94,23 @@ def period_trial_details(trials: DataFrame, period: Period) -> DataFrame:
     return trials.filter(period.has_time(F.col("created_at"))).select(*TRIAL_DETAIL_COLUMNS).orderBy(
         F.desc("created_at"), F.desc("row_id")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _reference_sql() -> dict[str, str]:
+    from subpulse.operators.customers import with_customers
+    from subpulse.plans.periods import sql_bounds
+
+    b = sql_bounds(Period.of())
+    return {
+        "period_order_details": with_customers(f"""
+SELECT row_id, email, package_name, valid_from, valid_to, ordered_at, amount, order_type, city FROM billing_clean
+WHERE valid_from BETWEEN {b['S']} AND {b['E']}"""),
+        "period_trial_details": with_customers(f"""
+SELECT row_id, email, created_at, agent, channel, city FROM trials_clean
+WHERE created_at >= {b['S']} AND created_at < {b['E1']}"""),
+    }
+
+
+BOARD_SQL = _reference_sql()

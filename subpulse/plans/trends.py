@@ -257,3 +257,53 @@ SELECT 'weekly', max(t) FROM (SELECT ordered_at AS t FROM billing_clean UNION AL
 
 
 TRENDS_SQL = _reference_sql()
+
+
+def _history_sql() -> str:
+    from subpulse.operators.customers import with_customers
+
+    ctes = """
+months AS (
+  SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS month FROM (
+    SELECT date_trunc('month', date) AS m FROM ads_clean
+    UNION ALL SELECT date_trunc('month', created_at) FROM trials_clean
+    UNION ALL SELECT date_trunc('month', valid_from) FROM billing_clean)
+),
+ad_m AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, sum(impressions) AS impressions, sum(clicks) AS clicks,
+                sum(cost) AS cost FROM ads_clean GROUP BY 1),
+tr_m AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS trials FROM trials_clean GROUP BY 1),
+or_m AS (SELECT CAST(date_trunc('month', valid_from) AS DATE) AS month, count(*) AS order_rows FROM billing_clean GROUP BY 1),
+pay AS (
+  SELECT CAST(date_trunc('month', ordered_at) AS DATE) AS month, coalesce(email, '') AS user_key,
+         arg_min(ordered_at, row_id) AS ordered_at
+  FROM billing_clean WHERE ordered_at IS NOT NULL GROUP BY 1, 2
+),
+pay_m AS (
+  SELECT p.month, count(*) AS ordering_users,
+         count(*) FILTER (f.trial_created_at >= p.ordered_at - INTERVAL 30 DAY AND f.trial_created_at <= p.ordered_at) AS new_users
+  FROM pay p LEFT JOIN first_trial f USING (user_key) GROUP BY 1
+),
+kpi AS (
+  SELECT m.month,
+         CAST(coalesce(a.impressions, 0) AS BIGINT) AS impressions, CAST(coalesce(a.clicks, 0) AS BIGINT) AS clicks,
+         CAST(coalesce(a.cost, 0) AS DECIMAL(28,2)) AS cost,
+         coalesce(t.trials, 0) AS trials, coalesce(o.order_rows, 0) AS order_rows,
+         coalesce(p.ordering_users, 0) AS ordering_users, coalesce(p.new_users, 0) AS new_users,
+         (SELECT count(*) FROM churn_base c WHERE date_trunc('month', c.last_validity_end) = m.month) AS churned,
+         (SELECT count(*) FROM churn_base c WHERE c.last_validity_end >= m.month) AS base
+  FROM months m LEFT JOIN ad_m a USING (month) LEFT JOIN tr_m t USING (month) LEFT JOIN or_m o USING (month)
+  LEFT JOIN pay_m p USING (month)
+)"""
+    return with_customers("""
+SELECT month, impressions, clicks, cost,
+       CASE WHEN impressions > 0 THEN 100.0 * clicks / impressions ELSE 0.0 END AS ctr,
+       CASE WHEN clicks > 0 THEN CAST(cost AS DOUBLE) / clicks ELSE 0.0 END AS cpc,
+       trials, order_rows,
+       CASE WHEN clicks > 0 THEN 100.0 * trials / clicks ELSE 0.0 END AS cvr,
+       CASE WHEN trials > 0 THEN CAST(cost AS DOUBLE) / trials ELSE 0.0 END AS cpa,
+       ordering_users, new_users, churned,
+       CASE WHEN base > 0 THEN 100.0 * churned / base ELSE 0.0 END AS churn_rate
+FROM kpi""", ctes)
+
+
+TRENDS_SQL["monthly_kpi_history"] = _history_sql()

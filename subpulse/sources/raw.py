@@ -137,3 +137,9 @@ def ingest_raw_exports(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# DuckDB statement: the landed row count of every export.
+INGEST_RAW_EXPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS rows FROM {t}" for t in TABLES
+)

@@ -100,11 +100,16 @@ def read_latest(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFra
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared directory named by spark.checkpoint.dir."""
+    """A folder under the shared directory named by spark.checkpoint.dir.
+
+    When no checkpoint directory is configured, the cluster's warehouse
+    directory (spark.sql.warehouse.dir) is used instead; both name storage
+    that every executor shares.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; streaming and snapshot jobs need a shared folder")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/subpulse_work"
     return "/".join([base.rstrip("/"), *parts])

@@ -235,3 +235,34 @@ def stream_trial_conversions(
 
     _run(upsert_stream(state, f"{work}/trial_conversions", ["email"], f"{work}/_checkpoints/trial_conversions", finish))
     return _read_table(spark, f"{work}/trial_conversions", CONVERSION_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL
+# Once every row has arrived, each stream equals a batch statement.
+
+def _reference_sql() -> dict[str, str]:
+    from subpulse.operators.cleaning import with_clean
+    from subpulse.operators.revenue import MRR_BY_MONTH_SQL
+    from subpulse.plans.acquisition import ACQUISITION_SQL
+
+    return {
+        "stream_trial_ingest": with_clean(f"SELECT {', '.join(TRIAL_INGEST_COLUMNS)} FROM trials_clean_own"),
+        "stream_billing_ingest": with_clean(
+            f"SELECT {', '.join(BILLING_INGEST_COLUMNS)} FROM billing_typed WHERE valid_from IS NOT NULL"
+        ),
+        "stream_monthly_trials": with_clean(
+            "SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS trials FROM trials_clean GROUP BY 1"
+        ),
+        "stream_mrr_by_month": MRR_BY_MONTH_SQL,
+        "stream_trial_conversions": ACQUISITION_SQL["trial_conversions"],
+        "stream_daily_feeds": with_clean("""
+SELECT date, CAST(coalesce(a.impressions, 0) AS BIGINT) AS impressions, CAST(coalesce(a.clicks, 0) AS BIGINT) AS clicks,
+       CAST(coalesce(a.cost, 0) AS DECIMAL(28,2)) AS cost, CAST(coalesce(w.sessions, 0) AS BIGINT) AS sessions,
+       CAST(coalesce(w.lp_sessions, 0) AS BIGINT) AS lp_sessions
+FROM (SELECT date, sum(impressions) AS impressions, sum(clicks) AS clicks, sum(cost) AS cost FROM ads_clean GROUP BY date) a
+FULL JOIN (SELECT date, sum(sessions) AS sessions, sum(sessions) FILTER (page_type = 'LP') AS lp_sessions
+           FROM web_clean GROUP BY date) w USING (date)"""),
+    }
+
+
+STREAM_SQL = _reference_sql()

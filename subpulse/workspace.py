@@ -12,10 +12,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subpulse.operators import cleaning, customers, revenue, winback
-from subpulse.sources.raw import ADS, BILLING, TRIALS, WEB, read_exports
+from subpulse.sources.raw import ADS, BILLING, TABLES, TRIALS, WEB, export_path, read_export
 from subpulse.settings import DEFAULTS
 
 
+class LazyExports(dict):
+    """The raw exports of a folder, each read when first used."""
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str):
+        super().__init__()
+        self._spark, self._folder, self._fmt = spark, folder, fmt
+
+    def __missing__(self, table: str) -> DataFrame:
+        if table not in TABLES:
+            raise KeyError(table)
+        df = read_export(self._spark, export_path(self._folder, table, self._fmt), table, self._fmt)
+        self[table] = df
+        return df
+
+
 class Workspace:
     """Raw exports read from a folder, and everything derived from them."""
 
@@ -23,7 +38,7 @@ class Workspace:
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
-        self.raw = read_exports(spark, folder, fmt)
+        self.raw = LazyExports(spark, folder, fmt)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, raw: dict[str, DataFrame], as_of=DEFAULTS.as_of) -> "Workspace":
