@@ -30,7 +30,7 @@ def test_exact_median_small(spark, values):
 
 def test_exact_median_random(spark):
     rnd = random.Random(7)
-    values = [round(rnd.choice([0, 12, 15, 27.36, 45]) * rnd.randint(1, 40), 2) for _ in range(5001)]
+    values = [float(round(rnd.choice([0, 12, 15, 27.36, 45]) * rnd.randint(1, 40), 2)) for _ in range(5001)]
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
     assert exact_median(df, "v").first()["median"] == pytest.approx(float(np.median(values)))
 

@@ -6,7 +6,9 @@ import pytest
 
 from subpulse import jobs
 from subpulse.operators import cleaning, customers, revenue, winback
-from subpulse.plans import acquisition, geography, retention, trends
+from subpulse.plans import acquisition, board, geography, retention, trends
+from subpulse.sources import raw
+from subpulse.streaming import feeds
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -30,6 +32,10 @@ REFERENCE_SQL = {
     "mrr_by_month": revenue.MRR_BY_MONTH_SQL,
     "mrr_by_month_conserved": revenue.MRR_BY_MONTH_CONSERVED_SQL,
     "resubscriptions": winback.RESUBSCRIPTIONS_SQL,
+    "load_quality_report": cleaning.LOAD_QUALITY_REPORT_SQL,
+    "ingest_raw_exports": raw.INGEST_RAW_EXPORTS_SQL,
+    **board.BOARD_SQL,
+    **feeds.STREAM_SQL,
     **acquisition.ACQUISITION_SQL,
     **retention.RETENTION_SQL,
     **geography.GEOGRAPHY_SQL,
