@@ -314,7 +314,8 @@ def mrr_vs_lump_sum(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> Da
 
 
 def monthly_kpi_history(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
-    ws = _ws(spark, folder, as_of)
+    # Many monthly series over the same orders and trials: clean them once.
+    ws = _ws(spark, folder, as_of).written(_work(spark, "shared", folder))
     return trends.monthly_kpi_history(ws.ads, ws.trials, ws.billing, ws.churn_base)
 
 
@@ -359,7 +360,8 @@ def period_reports(ws: Workspace, period: Period, fx: float = DEFAULTS.fx) -> di
 
 
 def period_kpi_board(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end, as_of=DEFAULTS.as_of) -> DataFrame:
-    ws = _ws(spark, folder, as_of)
+    # Seven period reports over the same orders and trials: clean them once.
+    ws = _ws(spark, folder, as_of).written(_work(spark, "shared", folder))
     return period_reports(ws, _p(start, end))["period_kpi_board"]
 
 

@@ -1,8 +1,10 @@
 """A folder of raw exports with its cleaned tables and customer models.
 
 The cleaned tables are lazy DataFrames built once per Workspace and shared
-by the reports, so one job plans them once; Spark reuses identical shuffle
-stages inside a plan.
+by the reports, so one job plans them once.  A job that runs many reports
+over the same tables calls `written()` first: each report's own period
+filter would otherwise be pushed into its own scan of the raw export, so
+every report re-read and re-parsed the orders.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subpulse.operators import cleaning, customers, revenue, winback
 from subpulse.sources.raw import ADS, BILLING, TABLES, TRIALS, WEB, export_path, read_export
+from subpulse.sources.storage import write_version
 from subpulse.settings import DEFAULTS
 
 
@@ -46,6 +49,25 @@ class Workspace:
         ws.spark, ws.folder, ws.as_of, ws.raw = spark, None, as_of, raw
         return ws
 
+    def written(self, base: str, names=("trials", "billing")) -> "Workspace":
+        """Write the named cleaned tables once under base and read them back.
+
+        Each table becomes a new Parquet version under base/<name>, written
+        in order, so a later table (billing needs trials for its channel) is
+        built from the written earlier one.  The reports of the job then
+        read typed columns with column pruning and row-group pruning on the
+        parsed times, instead of each re-reading and re-parsing the raw
+        export, and a lost executor costs a re-read of Parquet files.  base
+        should lie in storage every executor shares (see jobs: the folder
+        named by spark.checkpoint.dir).
+        """
+        for name in names:
+            if name not in ("trials", "billing", "ads", "web"):
+                raise ValueError(f"not a cleaned table: {name}")
+            path = write_version(self.spark, getattr(self, name), f"{base.rstrip('/')}/{name}")
+            self.__dict__[name] = self.spark.read.parquet(path)
+        return self
+
     @cached_property
     def trials(self) -> DataFrame:
         return cleaning.trials_clean(self.raw[TRIALS])
