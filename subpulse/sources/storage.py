@@ -79,6 +79,22 @@ def latest_version(spark: SparkSession, base: str, marker: str = SUCCESS) -> str
     return versions[-1] if versions else None
 
 
+def latest_parts(spark: SparkSession, base: str, marker: str = SUCCESS) -> dict[str, str]:
+    """The newest copy of every part folder (`name=value`) across finished versions.
+
+    For tables whose versions each rewrite only some parts (see
+    streaming.feeds.upsert_into): the table is the union of these folders.
+    """
+    jvm, fs, _ = _fs(spark, base)
+    newest = {}
+    for version in finished_versions(spark, base, marker):
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version)):
+            name = status.getPath().getName()
+            if status.isDirectory() and "=" in name:
+                newest[name] = status.getPath().toString()
+    return newest
+
+
 def write_version(
     spark: SparkSession, df: DataFrame, base: str, partition_by: list[str] | None = None, fmt: str = "parquet"
 ) -> str:

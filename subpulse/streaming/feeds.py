@@ -7,9 +7,12 @@ the keys a micro-batch changed into a versioned result table.  No
 watermark is set: late rows update their own day, month or customer
 whenever they arrive, so nothing bearing on a result is dropped.
 
-An upsert rewrites the result table as a new version (old rows whose keys
-did not change plus the changed rows); a replayed micro-batch produces the
-same version again, so restarts never double count.
+A result table is split into a fixed number of hash buckets of its key.
+An upsert writes a new version holding only the buckets a micro-batch
+touched (their old rows whose keys did not change, plus the changed rows),
+and readers take the newest copy of every bucket.  So a micro-batch costs
+the size of the buckets it touches, not of the whole table, and a replayed
+micro-batch writes the same buckets again: restarts never double count.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from subpulse.operators.customers import is_paid
 from subpulse.operators.revenue import mrr_shares
 from subpulse.plans.periods import Period
 from subpulse.sources.raw import ADS, BILLING, RAW_SCHEMAS, TRIALS, WEB, conform_schema
-from subpulse.sources.storage import latest_version, read_latest, write_version
+from subpulse.sources.storage import latest_parts, write_version
 
 
 def raw_schema(table: str) -> T.StructType:
@@ -51,37 +54,67 @@ def append_files(df: DataFrame, out: str, checkpoint: str, available_now: bool =
     return writer.start()
 
 
-def upsert_into(table_base: str, keys: list[str], finish=None):
-    """foreachBatch function that upserts a micro-batch's rows by key."""
+UPSERT_BUCKET = "upsert_bucket"
+# Buckets of a per-customer result table; time-keyed tables (days, months) use fewer.
+CUSTOMER_BUCKETS = 64
+TIME_BUCKETS = 4
+
+
+def bucket_of(keys: list[str], buckets: int):
+    """Hash bucket of a row's key, stable across runs and Spark versions."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert_into(table_base: str, keys: list[str], finish=None, buckets: int = CUSTOMER_BUCKETS):
+    """foreachBatch function that upserts a micro-batch's rows by key.
+
+    Only the buckets the changed keys fall in are read and rewritten; the
+    list of touched buckets sent to the driver has at most `buckets` ids.
+    """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        changed = finish(batch) if finish else batch
-        current = latest_version(spark, table_base)
-        if current is None:
+        changed = (finish(batch) if finish else batch).withColumn(UPSERT_BUCKET, bucket_of(keys, buckets)).persist()
+        try:
+            touched = [r[0] for r in changed.select(UPSERT_BUCKET).distinct().collect()]
+            if not touched:
+                return
+            parts = latest_parts(spark, table_base)
+            old_paths = sorted(parts[f"{UPSERT_BUCKET}={b}"] for b in touched if f"{UPSERT_BUCKET}={b}" in parts)
+            columns = [c for c in changed.columns if c != UPSERT_BUCKET]
             new = changed
-        else:
-            old = spark.read.parquet(current)
-            new = old.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-        write_version(spark, new, table_base)
+            if old_paths:
+                old = spark.read.parquet(*old_paths).select(*columns).withColumn(UPSERT_BUCKET, bucket_of(keys, buckets))
+                changed_keys = changed.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
+                same_key = [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in keys]
+                new = old.join(changed_keys, same_key, "left_anti").unionByName(changed)
+            write_version(spark, new, table_base, partition_by=[UPSERT_BUCKET])
+        finally:
+            changed.unpersist()
 
     return apply
 
 
-def upsert_stream(df: DataFrame, table_base: str, keys: list[str], checkpoint: str, finish=None, available_now: bool = True):
+def upsert_stream(
+    df: DataFrame, table_base: str, keys: list[str], checkpoint: str, finish=None, available_now: bool = True,
+    buckets: int = CUSTOMER_BUCKETS,
+):
     writer = (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_into(table_base, keys, finish))
+        .foreachBatch(upsert_into(table_base, keys, finish, buckets))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def _read_table(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    if latest_version(spark, base) is None:
+    """The current rows of an upserted table: the newest copy of every bucket."""
+    parts = latest_parts(spark, base)
+    if not parts:
         return spark.createDataFrame([], schema)
-    return read_latest(spark, base)
+    names = [f.name for f in T._parse_datatype_string(schema).fields]
+    return spark.read.parquet(*sorted(parts.values())).select(*names)
 
 
 def _read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -157,7 +190,7 @@ def stream_daily_feeds(spark: SparkSession, source: str, work: str) -> DataFrame
         )
 
     queries = [
-        upsert_stream(daily, f"{work}/daily", ["date"], f"{work}/_checkpoints/daily", finish),
+        upsert_stream(daily, f"{work}/daily", ["date"], f"{work}/_checkpoints/daily", finish, buckets=TIME_BUCKETS),
         append_files(cleaning.ads_quarantine(ads_raw), f"{work}/ads_quarantine", f"{work}/_checkpoints/ads_quarantine"),
         append_files(cleaning.web_quarantine(web_raw), f"{work}/web_quarantine", f"{work}/_checkpoints/web_quarantine"),
     ]
@@ -170,7 +203,7 @@ def stream_monthly_trials(spark: SparkSession, source: str, work: str) -> DataFr
     """Monthly trial counts kept current; late sign-ups update their own month."""
     trials = cleaning.trials_clean(read_stream(spark, source, TRIALS))
     monthly = trials.groupBy(F.trunc("created_at", "month").alias("month")).agg(F.count(F.lit(1)).alias("trials"))
-    _run(upsert_stream(monthly, f"{work}/monthly_trials", ["month"], f"{work}/_checkpoints/monthly_trials"))
+    _run(upsert_stream(monthly, f"{work}/monthly_trials", ["month"], f"{work}/_checkpoints/monthly_trials", buckets=TIME_BUCKETS))
     return _read_table(spark, f"{work}/monthly_trials", "month DATE, trials BIGINT")
 
 
@@ -182,7 +215,7 @@ def stream_mrr_by_month(spark: SparkSession, source: str, work: str) -> DataFram
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select("month", F.col("share_sum").cast("double").alias("mrr"))
 
-    _run(upsert_stream(monthly, f"{work}/mrr_by_month", ["month"], f"{work}/_checkpoints/mrr_by_month", finish))
+    _run(upsert_stream(monthly, f"{work}/mrr_by_month", ["month"], f"{work}/_checkpoints/mrr_by_month", finish, buckets=TIME_BUCKETS))
     return _read_table(spark, f"{work}/mrr_by_month", "month DATE, mrr DOUBLE")
 
 

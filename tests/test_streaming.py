@@ -60,3 +60,24 @@ def test_streams_restart_and_match_batch(spark, arriving, scratch_dir):
     monthly = ws_trials.groupBy(F.trunc("created_at", "month").alias("month")).agg(F.count(F.lit(1)).alias("trials"))
     assert rows(results["monthly"].collect()) == rows(monthly.collect())
     assert results["daily"].count() > 0
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    from subpulse.sources.storage import finished_versions, latest_parts
+
+    base = f"{scratch_dir}/upserted"
+    apply = feeds.upsert_into(base, ["k"], buckets=16)
+    first = spark.createDataFrame([(f"key{i}", i) for i in range(200)] + [(None, -1)], "k string, v int")
+    apply(first, 0)
+    assert len(latest_parts(spark, base)) == 16
+    change = spark.createDataFrame([("key7", 700), ("new", 1), (None, -2)], "k string, v int")
+    apply(change, 1)
+    apply(change, 1)  # a replayed micro-batch
+    versions = finished_versions(spark, base)
+    touched = spark.createDataFrame([("key7",), ("new",), (None,)], "k string").select(feeds.bucket_of(["k"], 16)).distinct().count()
+    newest = [p for p in latest_parts(spark, base).values() if p.startswith(versions[-1])]
+    assert len(newest) == touched
+    got = feeds._read_table(spark, base, "k STRING, v INT")
+    want = {(f"key{i}", i) for i in range(200) if i != 7} | {("key7", 700), ("new", 1), (None, -2)}
+    assert got.count() == len(want)
+    assert {(r.k, r.v) for r in got.collect()} == want
