@@ -373,6 +373,14 @@ def period_trial_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end)
     return board.period_trial_details(_ws(spark, folder).trials, _p(start, end))
 
 
+def period_ad_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
+    return board.period_ad_details(_ws(spark, folder).ads, _p(start, end))
+
+
+def period_traffic_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
+    return board.period_traffic_details(_ws(spark, folder).web, _p(start, end))
+
+
 # ---------------------------------------------------------------- writing jobs and streams
 # These jobs write under the shared folder named by spark.checkpoint.dir,
 # in a sub-folder per input folder, and return what they wrote.

@@ -80,6 +80,11 @@ def period_kpi_board(
 
 ORDER_DETAIL_COLUMNS = ["row_id", "email", "package_name", "valid_from", "valid_to", "ordered_at", "amount", "order_type", "city"]
 TRIAL_DETAIL_COLUMNS = ["row_id", "email", "created_at", "agent", "channel", "city"]
+AD_DETAIL_COLUMNS = ["row_id", "date", "campaign", "impressions", "clicks", "cost"]
+TRAFFIC_DETAIL_COLUMNS = [
+    "row_id", "date", "page_type", "device", "landing_page", "sessions", "engaged_sessions",
+    "engagement_rate", "avg_session_duration", "form_cta_clicks",
+]
 
 
 def period_order_details(billing: DataFrame, period: Period) -> DataFrame:
@@ -96,6 +101,18 @@ def period_trial_details(trials: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def period_ad_details(ads: DataFrame, period: Period) -> DataFrame:
+    """Daily ad rows of the period, newest day first."""
+    return ads.filter(period.has_day(F.col("date"))).select(*AD_DETAIL_COLUMNS).orderBy(F.desc("date"), F.desc("row_id"))
+
+
+def period_traffic_details(web: DataFrame, period: Period) -> DataFrame:
+    """Daily site traffic rows of the period, newest day first."""
+    return web.filter(period.has_day(F.col("date"))).select(*TRAFFIC_DETAIL_COLUMNS).orderBy(
+        F.desc("date"), F.desc("row_id")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _reference_sql() -> dict[str, str]:
@@ -110,6 +127,12 @@ WHERE valid_from BETWEEN {b['S']} AND {b['E']}"""),
         "period_trial_details": with_customers(f"""
 SELECT row_id, email, created_at, agent, channel, city FROM trials_clean
 WHERE created_at >= {b['S']} AND created_at < {b['E1']}"""),
+        "period_ad_details": with_customers(f"""
+SELECT {', '.join(AD_DETAIL_COLUMNS)} FROM ads_clean
+WHERE date BETWEEN {b['S']} AND {b['E']}"""),
+        "period_traffic_details": with_customers(f"""
+SELECT {', '.join(TRAFFIC_DETAIL_COLUMNS)} FROM web_clean
+WHERE date BETWEEN {b['S']} AND {b['E']}"""),
     }
 
 
