@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from subpulse.operators import customers, revenue
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS, as_datetime
-from subpulse.sources.storage import COMPLETE, latest_version, new_stamp, write_marker
+from subpulse.sources.storage import COMPLETE, latest_version, new_stamp, read_marker, write_marker
 from subpulse.workspace import Workspace
 
 SNAPSHOT_TABLES = [
@@ -74,6 +74,31 @@ def latest_snapshot(spark: SparkSession, out_base: str) -> dict[str, DataFrame]:
     return {n: _read(spark, f"{root}/{n}") for n in SNAPSHOT_TABLES}
 
 
+def snapshot_workspace(spark: SparkSession, out_base: str) -> Workspace:
+    """A Workspace over the newest complete snapshot, for reports between refreshes.
+
+    The cleaned tables and customer models are read from the written
+    Parquet files instead of being rebuilt from the raw exports, with the
+    as_of the snapshot was built for.  Period filters on the typed time
+    columns are pushed into the scans and skip row groups by their min/max
+    statistics; the month folders keep each file to one month.  The raw
+    exports are not part of a snapshot, so the load checks and rule
+    listings still run on a folder of exports.
+    """
+    root = latest_version(spark, out_base, COMPLETE)
+    if root is None:
+        raise FileNotFoundError(f"no complete snapshot under {out_base}")
+    params = json.loads(read_marker(spark, f"{root}/{COMPLETE}"))
+    ws = Workspace.from_tables(spark, {}, as_of=as_datetime(params["as_of"]))
+    built = {
+        "billing": "billing_clean", "trials": "trials_clean", "ads": "ads_clean", "web": "web_clean",
+        "users": "user_ltv", "churn_base": "churn_base", "plan_users": "plan_user_stats", "mrr": "mrr_by_month",
+    }
+    for attr, table in built.items():
+        ws.__dict__[attr] = _read(spark, f"{root}/{table}")
+    return ws
+
+
 def period_report_bundle(
     spark: SparkSession, ws: Workspace, out_base: str, period: Period, as_of=DEFAULTS.as_of, fx: float = DEFAULTS.fx
 ) -> DataFrame:
