@@ -407,6 +407,13 @@ def build_snapshot(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> Da
     return snapshot.build_snapshot(spark, _ws(spark, folder, as_of), _work(spark, "snapshot", folder), as_of)
 
 
+def snapshot_workspace(spark: SparkSession, folder: str) -> Workspace:
+    """The newest complete snapshot that build_snapshot wrote for a folder of exports."""
+    from subpulse.plans import snapshot
+
+    return snapshot.snapshot_workspace(spark, _work(spark, "snapshot", folder))
+
+
 def period_report_bundle(
     spark: SparkSession, folder: str, start=DEFAULTS.start, end=DEFAULTS.end, as_of=DEFAULTS.as_of, fx=DEFAULTS.fx
 ) -> DataFrame:

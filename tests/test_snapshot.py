@@ -12,13 +12,15 @@ from tests.conftest import data_root
 
 def test_reports_over_snapshot_match_raw(spark, scratch_dir):
     folder = os.path.join(data_root(), "odd")
-    out = f"{scratch_dir}/snapshots"
-    counts = snapshot.build_snapshot(spark, Workspace(spark, folder), out)
+    counts = jobs.build_snapshot(spark, folder)
     assert {r["table"] for r in counts.collect()} == set(snapshot.SNAPSHOT_TABLES)
     # A later run that stops before its completion marker is never read.
+    out = f"{scratch_dir}/snapshots"
+    snapshot.build_snapshot(spark, Workspace(spark, folder), out)
     os.makedirs(f"{out}/v=99999999999999999999-unfinished/billing_clean")
+    assert snapshot.snapshot_workspace(spark, out).billing.count() == Workspace(spark, folder).billing.count()
 
-    snap = snapshot.snapshot_workspace(spark, out)
+    snap = jobs.snapshot_workspace(spark, folder)
     raw = Workspace(spark, folder)
     period = Period.of()
     got = jobs.period_reports(snap, period)
