@@ -326,16 +326,35 @@ def data_freshness(spark, folder) -> DataFrame:
 
 # ---------------------------------------------------------------- board and listings
 
-def period_reports(ws: Workspace, period: Period, fx: float = DEFAULTS.fx) -> dict[str, DataFrame]:
-    """Every period report of one period, keyed by report name."""
+def board_inputs(ws: Workspace, period: Period) -> dict[str, DataFrame]:
+    """The seven period reports whose metrics the KPI board compares."""
     spark = ws.spark
-    ad_eff = acq.ad_efficiency(spark, ws.ads, period)
-    site = acq.site_performance(spark, ws.web, period)
-    conv = acq.conversion_kpis(spark, ws.ads, ws.trials, ws.billing, period)
-    own = acq.own_vs_agency(spark, ws.trials, ws.billing, period)
     funnel = acq.monetization_funnel(spark, ws.billing, ws.trials, period)
     churn = retention.period_churn(ws.churn_base, period)
-    net = retention.net_user_change(funnel, churn)
+    return {
+        "ad_efficiency": acq.ad_efficiency(spark, ws.ads, period),
+        "site_performance": acq.site_performance(spark, ws.web, period),
+        "conversion_kpis": acq.conversion_kpis(spark, ws.ads, ws.trials, ws.billing, period),
+        "own_vs_agency": acq.own_vs_agency(spark, ws.trials, ws.billing, period),
+        "monetization_funnel": funnel,
+        "period_churn": churn,
+        "net_user_change": retention.net_user_change(funnel, churn),
+    }
+
+
+def _board(period: Period, inputs: dict[str, DataFrame]) -> DataFrame:
+    return board.period_kpi_board(
+        period, inputs["ad_efficiency"], inputs["site_performance"], inputs["conversion_kpis"],
+        inputs["own_vs_agency"], inputs["monetization_funnel"], inputs["period_churn"], inputs["net_user_change"],
+    )
+
+
+def period_reports(ws: Workspace, period: Period, fx: float = DEFAULTS.fx) -> dict[str, DataFrame]:
+    """Every period report of one period, keyed by report name."""
+    spark = ws.spark
+    inputs = board_inputs(ws, period)
+    ad_eff, site, conv, own = (inputs[k] for k in ("ad_efficiency", "site_performance", "conversion_kpis", "own_vs_agency"))
+    funnel, churn, net = (inputs[k] for k in ("monetization_funnel", "period_churn", "net_user_change"))
     return {
         "ad_efficiency": ad_eff,
         "site_performance": site,
@@ -355,14 +374,16 @@ def period_reports(ws: Workspace, period: Period, fx: float = DEFAULTS.fx) -> di
         "churn_tenure_histogram": retention.churn_tenure_histogram(spark, ws.churn_base, period),
         "country_summary": geography.country_summary(ws.billing, ws.trials, period),
         "us_region_breakdown": geography.us_region_breakdown(ws.billing, period),
-        "period_kpi_board": board.period_kpi_board(period, ad_eff, site, conv, own, funnel, churn, net),
+        "period_kpi_board": _board(period, inputs),
     }
 
 
 def period_kpi_board(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end, as_of=DEFAULTS.as_of) -> DataFrame:
-    # Seven period reports over the same orders and trials: clean them once.
+    # Seven period reports over the same orders and trials: clean them once,
+    # and build only the reports the board compares.
     ws = _ws(spark, folder, as_of).written(_work(spark, "shared", folder))
-    return period_reports(ws, _p(start, end))["period_kpi_board"]
+    period = _p(start, end)
+    return _board(period, board_inputs(ws, period))
 
 
 def period_order_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
