@@ -156,10 +156,8 @@ def predict(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text_colum
     """
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     kind = T.StructType([T.StructField(id_column, rows.schema["id"].dataType), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    field_ = docs.sparkSession.sparkContext.broadcast(chain)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain = field_.value
         for batch in batches:
             names = np.full(batch.num_rows, UNKNOWN, object)
             scores = np.zeros(batch.num_rows)

@@ -50,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
         .withColumn("open", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
         .withColumn("level", F.col("left") / F.col("open"))
         # Sources fill up in order of ratio; the first that does not sets the level for the rest.
-        .withColumn("level", F.min(F.when(F.col("level") < F.col("ratio"), F.col("level"))).over(everything))
+        .withColumn("level", F.min(F.when(F.col("level") < F.col("ratio"), F.struct("ratio", "level"))).over(everything)["level"])
         .select("source", "source_size", F.least("limit", F.coalesce(F.col("level") * F.col("weight"), "limit")).alias("target"))
     )
 
