@@ -55,30 +55,30 @@ def blocks(patterns: DataFrame) -> Iterator[DataFrame]:
         yield patterns if count == 1 else patterns.where(F.pmod(F.xxhash64("words"), F.lit(count)) == i)
 
 
-def contained(rows: DataFrame, patterns: DataFrame, ordered: bool) -> DataFrame:
-    """Stretches of rows (place, words) that contain a pattern of patterns (words, need, ...).
+def contained(rows: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Stretches of rows (place, words) that contain a pattern of patterns (words, need, exact, ...).
 
-    A stretch is as long as the pattern.  If `ordered`, it must equal the pattern; else at least `need` of the pattern's
-    distinct words must be in it.  Returns place, start, length, overlap (distinct words found) and the other columns of
+    A stretch is as long as the pattern.  If `exact`, it must equal the pattern; else at least `need` of the pattern's
+    distinct words must be in it.  Returns place, start, length, share (of the distinct words) and the other columns of
     patterns.  A stretch that several prefix words lead to is returned once for each.
     """
     # An outer explode, as the filter that Spark derives from an inner one would split every text a second time.
+    others = [c for c in patterns.columns if c not in ("words", "need", "exact")]
     found = None
     for block in blocks(patterns):
         prefixed = with_prefixes(block, rows).withColumnRenamed("words", "pattern_words")
         start = F.col("at") - F.col("offset")
         stretch = F.slice("words", start + 1, F.size("pattern_words"))
         fits = (F.col("at") >= F.col("offset")) & (start + F.size("pattern_words") <= F.size("words"))
-        overlap = F.size("pattern_words") if ordered else F.size(F.array_intersect("pattern_words", stretch))
-        enough = stretch == F.col("pattern_words") if ordered else overlap >= F.col("need")
-        others = [c for c in patterns.columns if c not in ("words", "need")]
+        overlap = F.size(F.array_intersect("pattern_words", stretch))
+        enough = F.when(F.col("exact"), stretch == F.col("pattern_words")).otherwise(overlap >= F.col("need"))
+        share = F.when(F.col("exact"), 1.0).otherwise(overlap / F.size(F.array_distinct("pattern_words")))
         hits = (
             rows.select("place", "words", F.posexplode_outer("words").alias("at", "token")).join(_small(prefixed), "token")
             .where(F.when(fits, enough).otherwise(False))
-            .select("place", start.cast("long").alias("start"), F.size("pattern_words").alias("length"), overlap.alias("overlap"), *others)
+            .select("place", start.cast("long").alias("start"), F.size("pattern_words").alias("length"), share.alias("share"), *others)
         )
         found = hits if found is None else found.unionByName(hits)
     if found is None:
-        empty = patterns.limit(0).select(*[c for c in patterns.columns if c not in ("words", "need")])
-        found = empty.select(F.lit(0).cast("long").alias("place"), F.lit(0).cast("long").alias("start"), F.lit(0).alias("length"), F.lit(0).alias("overlap"), "*")
+        found = patterns.limit(0).select(F.lit(0).cast("long").alias("place"), F.lit(0).cast("long").alias("start"), F.lit(0).alias("length"), F.lit(0.0).alias("share"), *others)
     return found

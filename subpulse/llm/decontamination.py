@@ -14,17 +14,19 @@ from subpulse.llm.tables import table
 
 
 def item_windows(items: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
-    """words, need and items (ids) of every distinct window of `size` words; shorter items are one window, empty ones none."""
+    """words and items (ids) of every distinct window of `size` words; shorter items are one window, empty ones none."""
     rows = items.select(items[id_column].cast("string").alias("item"), latin_words(items[text_column]).alias("all"))
     last = F.greatest(F.size("all") - size, F.lit(0))
     windows = rows.where(F.size("all") > 0).select("item", F.explode(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("all", i + 1, size))).alias("words"))
-    return windows.groupBy("words").agg(F.collect_set("item").alias("items")).withColumn("need", F.size(F.array_distinct("words")))
+    return windows.groupBy("words").agg(F.collect_set("item").alias("items")).select(
+        "words", "items", F.size(F.array_distinct("words")).alias("need"), F.lit(True).alias("exact")
+    )
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text", size: int = 10) -> DataFrame:
     """place, n_hit (words inside any benchmark window) and items (sorted ids) of the rows of docs (place, text) with hits."""
     rows = docs.select("place", latin_words(docs[text_column]).alias("words"))
-    hits = contained(rows, item_windows(items, item_column, item_text_column, size), ordered=True)
+    hits = contained(rows, item_windows(items, item_column, item_text_column, size))
     end, begin = F.col("start") + F.col("length"), F.col("start")
     covered = F.aggregate(
         F.sort_array(F.collect_set(F.struct(begin.alias("begin"), end.alias("end")))),

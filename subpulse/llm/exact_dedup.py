@@ -16,10 +16,12 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subpulse.llm.tables import table
+
 #: Text bytes that one table may hold before it is emptied (while folding) or split into files (while grouping).
 TABLE_BYTES = 96 << 20
 FAN_OUT_BITS = 4
@@ -182,3 +184,8 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     kept = surviving_rows(_placed(docs, id_column, text_column)).select("keep_place")
     rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"))
     return rows.join(kept, F.col("place") == F.col("keep_place"), "left_semi").select("doc.*")
+
+
+def copy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts of every row of the `documents` table."""
+    return copy_groups(table(spark, folder, "documents"))

@@ -17,11 +17,11 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subpulse.llm.tables import text_slices
+from subpulse.llm.tables import table, text_slices
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -197,7 +197,7 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     )
 
 
-def keep_identified(docs: DataFrame, least: float = 0.5, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+def keep_identified(docs: DataFrame, least: float = 0.4, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
     """The documents whose language is recognised with at least that score, all their columns unchanged.
 
     `docs` must be a table that reads the same way twice, for its rows are known by their position.
@@ -206,3 +206,8 @@ def keep_identified(docs: DataFrame, least: float = 0.5, id_column: str = "doc_i
     rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
     known = predict(rows, chain, "place").where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
     return rows.join(known.select("place"), "place", "left_semi").select("doc.*")
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted language of every row of the `documents` table."""
+    return identify(table(spark, folder, "documents"))

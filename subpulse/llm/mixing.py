@@ -10,9 +10,11 @@ task sorts a whole source, even if one source holds most of the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from subpulse.llm.tables import table
+
 #: Slices of the key range in which a source's running total is taken.
 SLICES = 4096
 
@@ -110,3 +112,8 @@ def mixed(docs: DataFrame, text_column: str = "text", source_column: str = "sour
     rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"), docs[source_column].alias("source"))
     taken = mixture(rows, "place", "text", "source", **options).where("copies > 0").select("place", "copies")
     return rows.join(taken, "place").select("doc.*", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
+
+
+def mixture_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from every row of the `documents` table."""
+    return mixture(table(spark, folder, "documents"))

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subpulse.llm.tables import cut_lineage
+from subpulse.llm.tables import cut_lineage, table
 
 #: Fingerprints in one bucket beyond which the bucket is divided again.
 CROWDED = 8192
@@ -152,3 +152,8 @@ def drop_near_copies(docs: DataFrame, text_column: str = "text", shingle: int =
     rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
     found = near_copies(rows, "place", "text", shingle, seed, radius)
     return rows.join(found.where("place = component_id").select("place"), "place", "left_semi").select("doc.*")
+
+
+def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and group of near copies of every row of the `documents` table."""
+    return near_copies(table(spark, folder, "documents"))

@@ -6,8 +6,7 @@ import tempfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 #: Text bytes that one NumPy step works on; bounds a worker's memory whatever a batch holds.
 SLICE_BYTES = 4 << 20
@@ -18,21 +17,21 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write df to the shared checkpoint folder and go on from there, so that a lost executor loses nothing.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that Spark's driver and all executors share: the one in spark.checkpoint.dir.
 
-    The folder is the one in spark.checkpoint.dir; only a session without one gets a temporary folder.
+    Only a session without that setting gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
 
 
-def content_key(text: Column) -> Column:
-    """A compact key of a text: rows with equal texts share it, whatever their other columns hold."""
-    return F.struct(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("bytes"))
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write df to the shared folder and go on from there, so that a lost executor loses nothing."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, list[bytes]]]:
