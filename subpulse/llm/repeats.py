@@ -115,7 +115,8 @@ def repeated(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[Keys]],
         blobs = [np.stack([first[a:b], second[a:b], mark[a:b]]).tobytes() for a, b in zip(cuts[full], cuts[full + 1])]
         yield pa.record_batch([pa.array(full, pa.int32()), pa.array([chunk] * len(full), pa.int64()), pa.array(blobs, pa.binary())], ["part", "chunk", "found"])
         if len(known):
-            yield pa.record_batch([pa.array([-1 - chunk % 1024], pa.int32()), pa.array([chunk], pa.int64()), pa.array([known.tobytes()], pa.binary())], ["part", "chunk", "found"])
+            # Nothing to compare; any range passes these on.
+            yield pa.record_batch([pa.array([-1 - (chunk + (chunk >> 33)) % 1024], pa.int32()), pa.array([chunk], pa.int64()), pa.array([known.tobytes()], pa.binary())], ["part", "chunk", "found"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in _by_value(batches, "part"):
