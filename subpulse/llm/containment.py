@@ -25,6 +25,12 @@ def latin_words(text: Column) -> Column:
     return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
 
 
+def word_total(text: Column) -> Column:
+    """Number of latin_words; case does not matter for it."""
+    parts = F.split(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+    return F.coalesce(F.size(F.array_remove(parts, "")), F.lit(0)).cast("long")
+
+
 def with_prefixes(patterns: DataFrame, rows: DataFrame) -> DataFrame:
     """patterns (words, need, ...) with a row for each prefix word: `token` and `offset`, its place in the pattern.
 

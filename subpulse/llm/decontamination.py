@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.llm.containment import contained, latin_words
+from subpulse.llm.containment import contained, latin_words, word_total
 from subpulse.llm.tables import table
 
 
@@ -50,7 +50,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     """
     rows = docs.select(docs[id_column].alias("id"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
     hits = benchmark_hits(rows.select("place", "text"), items, size=size)
-    sizes = rows.select("id", "place", F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long").alias("n_words"))
+    sizes = rows.select("id", "place", word_total(F.col("text")).alias("n_words"))
     return sizes.join(hits, "place", "left").select(
         F.col("id").alias(id_column),
         "n_words",

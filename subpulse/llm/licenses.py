@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.llm.containment import contained, latin_words
+from subpulse.llm.containment import contained, latin_words, word_total
 from subpulse.llm.tables import table
 
 #: Phrases that always count, and their labels.
@@ -88,7 +88,7 @@ def license_labels(
         F.max("share").alias("score"),
     )
     none = F.array().cast("array<string>")
-    sizes = rows.select("id", "place", F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long").alias("n_words"))
+    sizes = rows.select("id", "place", word_total(F.col("text")).alias("n_words"))
     return sizes.join(by_document, "place", "left").select(
         F.col("id").alias(id_column),
         "n_words",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subpulse.llm.tables import table
+from subpulse.llm.tables import cut_lineage, table
 
 #: Slices of the key range in which a source's running total is taken.
 SLICES = 4096
@@ -21,7 +21,7 @@ SLICES = 4096
 
 def word_count(text: Column) -> Column:
     """Words between ASCII white space; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.size(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")), F.lit(0)).cast("long")
 
 
 def quality(text: Column) -> Column:
@@ -77,12 +77,14 @@ def mixture(
     text = docs[text_column]
     draw = F.xxhash64(docs[id_column], text, F.lit(seed))
     uniform = (F.shiftrightunsigned(draw, 11) + 0.5) / float(1 << 53)
+    # Without their texts the rows are small; three steps below read them.
     rows = docs.select(
         docs[id_column].alias("id"),
         docs[source_column].alias("source"),
         word_count(text).alias("size"),
         (-F.log(uniform) / quality(text)).alias("key"),
     ).withColumn("slice", F.floor(SLICES * (1 - F.exp(-F.col("key")))))
+    rows = cut_lineage(rows)
     targets = source_targets(rows.select("source", "size"), weights, share, most)
     in_order = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     budgets = (
