@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.llm.repeats import EVEN, Keys, repeated, unpacked
-from subpulse.llm.tables import table
+from subpulse.llm.tables import cut_lineage, table
 
 #: Bytes that a token of the text spans, and suffixes among which a stretch picks its anchor.
 TOKEN, REACH = 8, 128
@@ -189,9 +189,10 @@ def without_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_co
         raise ValueError(f"size must exceed {REACH + 2 * TOKEN}")
     rows = docs.select(F.monotonically_increasing_id().alias("place"), docs[id_column].alias("id"), docs[text_column].alias("text"))
     splitters = sampled_splitters(rows.select("text"), size, ranges)
-    outlines = repeated(rows.select("place", "text"), _outlined(size), splitters)
+    outlines = cut_lineage(repeated(rows.select("place", "text"), _outlined(size), splitters))
+    # Both uses of this join keep all of its columns, so Spark sends the texts once.
     outlined = rows.join(outlines, "place", "left")
-    single = repeated(outlined.where("ids is not null").select("place", "text", "ids"), _each(size), splitters)
+    single = repeated(outlined, _each(size), splitters)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -215,7 +216,7 @@ def without_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_co
 
     kind = f"id {docs.schema[id_column].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
     marked = outlined.join(single.withColumnRenamed("ids", "single"), "place", "left")
-    return marked.select("id", "text", "ids", "single").mapInArrow(cut, kind).withColumnRenamed("id", id_column)
+    return marked.mapInArrow(cut, kind).withColumnRenamed("id", id_column)
 
 
 def string_report(spark: SparkSession, folder: str) -> DataFrame:
