@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 
 #: Keys of one chunk; bounds a worker's memory.
 CHUNK_KEYS = 1 << 20
-#: Rows that a chunk may span and values that an id may take, in bits of one 64-bit mark.
-ROW_BITS, ID_BITS = 24, 40
-HELD_ELSEWHERE = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: A place of a key is a 64-bit number of the row within its chunk and, in the lowest bits, the id.
+ID_BITS = 40
+#: Stands for the number of a key in its chunk where the chunk already knows that the key repeats.
+KNOWN = np.uint32(0xFFFFFFFF)
 
 EVEN = np.uint64(0xFFFFFFFFFFFFFFFE)
 
@@ -71,34 +72,44 @@ def _by_value(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[
         yield value, held
 
 
+def _packed(first: np.ndarray, second: np.ndarray, number: np.ndarray) -> bytes:
+    return first.tobytes() + second.tobytes() + number.tobytes()
+
+
+def _opened(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    size = len(blob) // 20
+    return np.frombuffer(blob, np.uint64, size), np.frombuffer(blob, np.uint64, size, 8 * size), np.frombuffer(blob, np.uint32, size, 16 * size)
+
+
 def repeated(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[Keys]], splitters: np.ndarray) -> DataFrame:
     """place and ids (see unpacked) of the keys that occur at least twice in rows.
 
-    rows has a column `place` that rises by less than 2^24 within 2^20 keys; keys() names what a batch holds.
+    rows has a unique column `place`; keys() names what a batch holds, row by row, with ids below 2^40.
     """
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        size, chunk = 0, None
+        held: list[tuple[np.ndarray, ...]] = []
+        places: list[int] = []
+        size = 0
         for batch in batches:
-            places = batch.column("place").to_numpy()
+            column = batch.column("place").to_numpy()
             for row, id_, first, second in keys(batch):
                 if not len(row):
                     continue
-                at = places[row]
-                if chunk is not None and (size + len(row) > CHUNK_KEYS or at[-1] - chunk >= 1 << ROW_BITS):
-                    yield from _chunk(chunk, held)
-                    held, size, chunk = [], 0, None
-                chunk = int(at[0]) if chunk is None else chunk
-                held.append(np.stack([first, second, ((at - chunk) << ID_BITS | id_).astype(np.uint64)]))
+                if size + len(row) > CHUNK_KEYS and places and column[row[0]] != places[-1]:
+                    yield from _chunk(held, places)
+                    held, places, size = [], [], 0
+                new = np.r_[not places or column[row[0]] != places[-1], row[1:] != row[:-1]]
+                held.append((first, second, (np.cumsum(new) + len(places) - 1) << ID_BITS | id_))
+                places.extend(column[row[new]].tolist())
                 size += len(row)
         if held:
-            yield from _chunk(chunk, held)
+            yield from _chunk(held, places)
 
-    def _chunk(chunk: int, held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        first, second, mark = np.concatenate(held, axis=1)
-        order = multikey_order(first, second)
-        first, second, mark = first[order], second[order], mark[order]
+    def _chunk(held: list[tuple[np.ndarray, ...]], places: list[int]) -> Iterator[pa.RecordBatch]:
+        first, second, at = (np.concatenate(x) for x in zip(*held))
+        number = multikey_order(first, second)
+        first, second, number = first[number], second[number], number.astype(np.uint32)
         starts = np.flatnonzero(_changes(first) | _changes(second))
         sizes = np.diff(np.r_[starts, len(first)])
         first, second = first[starts], second[starts]
@@ -106,53 +117,66 @@ def repeated(rows: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[Keys]],
         last = np.r_[new[1:], True]
         several = variant & ~(new & last)
         often = ~variant & (sizes > 1)
-        known = np.r_[mark[np.repeat(often, sizes)], mark[starts][several]]
+        known = np.r_[number[np.repeat(often, sizes)], number[starts][several]]
         # Two variants of a key are enough to show others that there are several.
         kept = ~several | new | last
-        first, second, mark = first[kept], second[kept], np.where(often | several, HELD_ELSEWHERE, mark[starts])[kept]
+        first, second, number = first[kept], second[kept], np.where(often | several, KNOWN, number[starts])[kept]
         cuts = _cuts(first, second, splitters)
         full = np.flatnonzero(np.diff(cuts))
-        blobs = [np.stack([first[a:b], second[a:b], mark[a:b]]).tobytes() for a, b in zip(cuts[full], cuts[full + 1])]
-        yield pa.record_batch([pa.array(full, pa.int32()), pa.array([chunk] * len(full), pa.int64()), pa.array(blobs, pa.binary())], ["part", "chunk", "found"])
-        if len(known):
-            # Nothing to compare; any range passes these on.
-            yield pa.record_batch([pa.array([-1 - (chunk + (chunk >> 33)) % 1024], pa.int32()), pa.array([chunk], pa.int64()), pa.array([known.tobytes()], pa.binary())], ["part", "chunk", "found"])
+        blobs = [_packed(first[a:b], second[a:b], number[a:b]) for a, b in zip(cuts[full], cuts[full + 1])]
+        # Nothing to compare in what the chunk only needs to have back; any range passes it on.
+        own = -1 - (places[0] + (places[0] >> 33)) % 1024
+        yield pa.record_batch(
+            [
+                pa.array([*full, own, own], pa.int32()),
+                pa.array([places[0]] * (len(full) + 2), pa.int64()),
+                pa.array([*blobs, known.tobytes(), np.diff(at, prepend=0).tobytes()], pa.binary()),
+                pa.array([None] * (len(full) + 1) + [np.array(places, np.int64).tobytes()], pa.binary()),
+            ],
+            ["part", "chunk", "found", "places"],
+        )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, rows in _by_value(batches, "part"):
             if part < 0:
-                yield pa.record_batch([pa.array([r["chunk"] for r in rows]), pa.array([r["found"] for r in rows], pa.binary())], ["chunk", "found"])
+                yield pa.record_batch([pa.array([r[c] for r in rows], t) for c, t in (("chunk", pa.int64()), ("found", pa.binary()), ("places", pa.binary()))], ["chunk", "found", "places"])
                 continue
-            blobs = [np.frombuffer(r["found"], np.uint64).reshape(3, -1) for r in rows]
-            first, second, mark = np.concatenate(blobs, axis=1)
-            sender = np.repeat(np.arange(len(rows)), [b.shape[1] for b in blobs])
+            blobs = [_opened(r["found"]) for r in rows]
+            first, second, number = (np.concatenate(x) for x in zip(*blobs))
+            sender = np.repeat(np.arange(len(rows)), [len(b[0]) for b in blobs])
             order = multikey_order(first, second)
             first, second = first[order], second[order]
             variant = (first & np.uint64(1)).astype(bool)
             starts = np.flatnonzero(_changes(first) | ~variant & _changes(second))
             ends = np.r_[starts[1:], len(order)]
             sizes = ends - starts
-            often = np.where(variant[starts], second[starts] != second[ends - 1], (sizes > 1) | (mark[order][starts] == HELD_ELSEWHERE))
+            often = np.where(variant[starts], second[starts] != second[ends - 1], (sizes > 1) | (number[order][starts] == KNOWN))
             again = np.sort(order[np.repeat(often, sizes)])
-            again = again[mark[again] != HELD_ELSEWHERE]
-            ends = np.searchsorted(sender[again], np.arange(len(rows) + 1))
-            full = np.flatnonzero(np.diff(ends))
+            again = again[number[again] != KNOWN]
+            limits = np.searchsorted(sender[again], np.arange(len(rows) + 1))
+            full = np.flatnonzero(np.diff(limits))
+            found = [number[again[limits[i] : limits[i + 1]]].tobytes() for i in full]
             yield pa.record_batch(
-                [pa.array([rows[i]["chunk"] for i in full], pa.int64()), pa.array([mark[again[ends[i] : ends[i + 1]]].tobytes() for i in full], pa.binary())],
-                ["chunk", "found"],
+                [pa.array([rows[i]["chunk"] for i in full], pa.int64()), pa.array(found, pa.binary()), pa.nulls(len(full), pa.binary())],
+                ["chunk", "found", "places"],
             )
 
     def returned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, rows in _by_value(batches, "chunk"):
-            marks = np.sort(np.concatenate([np.frombuffer(r["found"], np.uint64) for r in rows])).astype(np.int64)
-            row = marks >> ID_BITS
-            starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-            ids = np.split(marks & ((1 << ID_BITS) - 1), starts[1:])
-            yield pa.record_batch([pa.array(chunk + row[starts]), pa.array([np.diff(x, prepend=0).tobytes() for x in ids], pa.binary())], ["place", "ids"])
+        for _, rows in _by_value(batches, "chunk"):
+            own = next(r for r in rows if r["places"] is not None)
+            number = np.concatenate([np.frombuffer(r["found"], np.uint32) for r in rows if r["places"] is None])
+            if not len(number):
+                continue
+            at = np.sort(unpacked(own["found"])[number])
+            row = at >> ID_BITS
+            starts = np.flatnonzero(_changes(row))
+            ids = np.split(at & ((1 << ID_BITS) - 1), starts[1:])
+            places = np.frombuffer(own["places"], np.int64)[row[starts]]
+            yield pa.record_batch([pa.array(places), pa.array([np.diff(x, prepend=0).tobytes() for x in ids], pa.binary())], ["place", "ids"])
 
     return (
-        rows.mapInArrow(sent, "part int, chunk long, found binary").repartition("part").sortWithinPartitions("part")
-        .mapInArrow(compared, "chunk long, found binary").repartition("chunk").sortWithinPartitions("chunk")
+        rows.mapInArrow(sent, "part int, chunk long, found binary, places binary").repartition("part").sortWithinPartitions("part")
+        .mapInArrow(compared, "chunk long, found binary, places binary").repartition("chunk").sortWithinPartitions("chunk")
         .mapInArrow(returned, "place long, ids binary")
     )
 
