@@ -177,10 +177,12 @@ def predict(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text_colum
 
 
 def fit_on_sample(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", most_texts: int = 3000, most_chars: int = 8000) -> Chain:
-    """Fit on at most `most_texts` labelled texts of 1 to `most_chars` characters, chosen by a hash of the text."""
+    """Fit on about `most_texts` labelled texts of 1 to `most_chars` characters, drawn from the whole table."""
     rows = labelled.select(labelled[text_column].alias("text"), labelled[lang_column].alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.length("text").between(1, most_chars))
-    chosen = rows.orderBy(F.xxhash64("text"), "lang").limit(most_texts).collect()
+    # Thinned out first, so that the tasks together send little more than what is taken.
+    drawn = rows.withColumn("draw", F.rand(seed=5)).where(F.col("draw") * rows.count() < 1.2 * most_texts)
+    chosen = drawn.orderBy("draw").limit(most_texts).collect()
     return fit([(row.text, row.lang) for row in chosen])
 
 
