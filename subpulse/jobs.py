@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subpulse.operators import cleaning, customers, revenue, winback
 from subpulse.plans import acquisition as acq
-from subpulse.plans import board, geography, retention, trends
+from subpulse.plans import board, geography, retention, snapshot, trends
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS
-from subpulse.sources.raw import BILLING, TRIALS
+from subpulse.sources.raw import ADS, BILLING, TRIALS, WEB
+from subpulse.sources.storage import work_folder, write_cleaned
 from subpulse.workspace import Workspace
 
 
@@ -29,20 +30,28 @@ def _p(start, end) -> Period:
 
 # ---------------------------------------------------------------- cleaning and rules
 
+# The four cleaning jobs write the typed table and the rejected raw rows with
+# the reason, and return the typed table as written.
+
 def billing_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return _ws(spark, folder).billing
+    ws = _ws(spark, folder)
+    rejected = cleaning.billing_quarantine(ws.raw[BILLING])
+    return write_cleaned(spark, ws.billing, rejected, _work(spark, "billing_clean", folder), "valid_from")
 
 
 def trials_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return _ws(spark, folder).trials
+    ws = _ws(spark, folder)
+    return write_cleaned(spark, ws.trials, cleaning.trials_quarantine(ws.raw[TRIALS]), _work(spark, "trials_clean", folder))
 
 
 def ads_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return _ws(spark, folder).ads
+    ws = _ws(spark, folder)
+    return write_cleaned(spark, ws.ads, cleaning.ads_quarantine(ws.raw[ADS]), _work(spark, "ads_clean", folder), "date")
 
 
 def web_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return _ws(spark, folder).web
+    ws = _ws(spark, folder)
+    return write_cleaned(spark, ws.web, cleaning.web_quarantine(ws.raw[WEB]), _work(spark, "web_clean", folder), "date")
 
 
 def package_classification(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,19 +396,23 @@ def period_kpi_board(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end, as_o
 
 
 def period_order_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
-    return board.period_order_details(_ws(spark, folder).billing, _p(start, end))
+    listing = board.period_order_details(_ws(spark, folder).billing, _p(start, end))
+    return snapshot.write_report(listing, _work(spark, "period_order_details", folder), board.newest_first("valid_from"))
 
 
 def period_trial_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
-    return board.period_trial_details(_ws(spark, folder).trials, _p(start, end))
+    listing = board.period_trial_details(_ws(spark, folder).trials, _p(start, end))
+    return snapshot.write_report(listing, _work(spark, "period_trial_details", folder), board.newest_first("created_at"))
 
 
 def period_ad_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
-    return board.period_ad_details(_ws(spark, folder).ads, _p(start, end))
+    listing = board.period_ad_details(_ws(spark, folder).ads, _p(start, end))
+    return snapshot.write_report(listing, _work(spark, "period_ad_details", folder), board.newest_first("date"))
 
 
 def period_traffic_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
-    return board.period_traffic_details(_ws(spark, folder).web, _p(start, end))
+    listing = board.period_traffic_details(_ws(spark, folder).web, _p(start, end))
+    return snapshot.write_report(listing, _work(spark, "period_traffic_details", folder), board.newest_first("date"))
 
 
 # ---------------------------------------------------------------- writing jobs and streams
@@ -409,8 +422,6 @@ def period_traffic_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end
 def _work(spark: SparkSession, job: str, folder: str) -> str:
     import hashlib
 
-    from subpulse.sources.storage import work_folder
-
     tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return work_folder(spark, "subpulse", job, tag)
 
@@ -423,23 +434,17 @@ def ingest_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_snapshot(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
-    from subpulse.plans import snapshot
-
     return snapshot.build_snapshot(spark, _ws(spark, folder, as_of), _work(spark, "snapshot", folder), as_of)
 
 
 def snapshot_workspace(spark: SparkSession, folder: str) -> Workspace:
     """The newest complete snapshot that build_snapshot wrote for a folder of exports."""
-    from subpulse.plans import snapshot
-
     return snapshot.snapshot_workspace(spark, _work(spark, "snapshot", folder))
 
 
 def period_report_bundle(
     spark: SparkSession, folder: str, start=DEFAULTS.start, end=DEFAULTS.end, as_of=DEFAULTS.as_of, fx=DEFAULTS.fx
 ) -> DataFrame:
-    from subpulse.plans import snapshot
-
     ws = _ws(spark, folder, as_of)
     return snapshot.period_report_bundle(spark, ws, _work(spark, "reports", folder), _p(start, end), as_of, fx)
 

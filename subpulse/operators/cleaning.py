@@ -99,7 +99,7 @@ def _billing_parsed(billing_raw: DataFrame) -> DataFrame:
     )
     return staged.select(
         "row_id",
-        "email",
+        user_key(F.col("email")).alias("email"),
         "package_name",
         "business_name",
         validity_start_stripped(F.col("_validity")).alias("valid_from"),
@@ -136,8 +136,8 @@ def billing_clean(billing_raw: DataFrame, trials: DataFrame) -> DataFrame:
     joined on the customer key; adaptive execution broadcasts it when its
     measured size allows and splits a hot email's partition otherwise.
     """
-    typed = billing_typed(billing_raw).withColumn("user_key", user_key(F.col("email")))
-    joined = typed.join(first_trial_channel(trials), "user_key", "left").withColumn(
+    channels = first_trial_channel(trials).withColumnRenamed("user_key", "email")
+    joined = billing_typed(billing_raw).join(channels, "email", "left").withColumn(
         "channel", F.coalesce(F.col("channel"), F.lit(rules.SUPPORT_SITE))
     )
     return joined.select(*BILLING_CLEAN_COLUMNS)
@@ -161,7 +161,7 @@ def ads_clean(ads_raw: DataFrame) -> DataFrame:
         "campaign",
         F.col("impressions").cast("bigint").alias("impressions"),
         F.col("clicks").cast("bigint").alias("clicks"),
-        F.col("cost").cast("decimal(18,2)").alias("cost"),
+        F.col("cost").try_cast("decimal(18,2)").alias("cost"),
     ).filter(F.col("date").isNotNull())
 
 
@@ -386,7 +386,7 @@ first_trial AS (
   FROM trials_clean GROUP BY 1
 ),
 billing_typed AS (
-  SELECT row_id, email, package_name, business_name,
+  SELECT row_id, coalesce(email, '') AS email, package_name, business_name,
     {_ymd_sql('_head', '[-T ]', '^(\\d{4})-(\\d{1,2})-(\\d{1,2})(?:[T ]\\d{1,2}:\\d{2}(?::\\d{2})?)?$')} AS valid_from,
     TRY_CAST(regexp_extract_all(validity, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1)[2] AS DATE) AS valid_to,
     {_ts_sql('_o')} AS ordered_at,
@@ -400,7 +400,7 @@ billing_clean AS (
   SELECT b.row_id, b.email, b.package_name, b.business_name, b.valid_from, b.valid_to, b.ordered_at, b.amount,
          b.order_type, b.is_renewal, b.tier, b.term, b.order_category,
          coalesce(f.channel, 'サポートサイト') AS channel, b.city, b.country, b.us_region
-  FROM billing_typed b LEFT JOIN first_trial f ON coalesce(b.email, '') = f.user_key
+  FROM billing_typed b LEFT JOIN first_trial f ON b.email = f.user_key
   WHERE b.valid_from IS NOT NULL
 ),
 ads_clean AS (

@@ -8,14 +8,12 @@ a hot email combines map-side instead of forming one oversized group.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subpulse.functions import rules
 from subpulse.functions.mathx import whole_days
-from subpulse.operators.cleaning import user_key
+from subpulse.operators.cleaning import first_trial_channel, user_key
 from subpulse.settings import DEFAULTS, as_datetime
 
 
@@ -71,7 +69,6 @@ def customer_facts(billing: DataFrame, as_of=DEFAULTS.as_of, days_per_month: flo
             F.when(paid, _latest_key(F.col("ordered_at"), F.col("row_id"))),
         ).alias("latest_paid"),
         F.max_by("country", "row_id").alias("last_country"),
-        F.max("channel").alias("channel"),
     )
     category = rules.lifetime_category(F.col("has_tv"), F.col("has_mobile"))
     a = F.lit(as_datetime(as_of)).cast("timestamp_ntz")
@@ -137,37 +134,42 @@ CHURN_BASE_COLUMNS = [
 ]
 
 
-def churn_base(billing: DataFrame, as_of=DEFAULTS.as_of, facts: DataFrame | None = None) -> DataFrame:
-    """user_ltv rows with the country of the last order row and the trial channel."""
-    facts = customer_facts(billing, as_of) if facts is None else facts
-    return facts.filter(F.col("order_count") > 0).select(
+def churn_base(facts: DataFrame, trials: DataFrame) -> DataFrame:
+    """user_ltv rows with the country of the last order row and the trial channel.
+
+    The channel is joined to one row per customer, never to the order rows.
+    """
+    channels = first_trial_channel(trials).withColumnRenamed("user_key", "email")
+    return facts.filter(F.col("order_count") > 0).join(channels, "email", "left").select(
         "email",
         F.col("ltv").cast("decimal(28,2)").alias("ltv"),
         "order_count", "last_validity_end", "tenure_months", "is_repeater", "is_churned", "plan",
         F.coalesce(F.col("last_country"), F.lit(rules.UNKNOWN)).alias("country"),
-        F.coalesce(F.col("channel"), F.lit(rules.UNKNOWN)).alias("channel"),
+        F.coalesce(F.col("channel"), F.lit(rules.SUPPORT_SITE)).alias("channel"),
     )
 
 
 def plan_user_stats(billing: DataFrame, days_per_month: float = DEFAULTS.days_per_month) -> DataFrame:
     """Per named plan and customer: orders merged by day, value, first and last order.
 
-    The customer's lifetime category is joined back to the paid rows on the
-    customer key; both sides are keyed by email, so the join reuses the
-    aggregation's partitioning.  The day merge and the per-customer roll-up
-    are grouped aggregations that combine map-side.
+    Paid rows are first merged per customer, tier, term and day, which
+    combines map-side.  So the join with the lifetime category meets a few
+    rows per day even for a customer who holds a large share of all orders.
     """
     cats = user_category(billing).withColumnRenamed("email", "user_key")
-    paid = (
+    days = (
         paid_orders(billing)
         .filter(F.col("ordered_at").isNotNull())
-        .withColumn("user_key", user_key(F.col("email")))
-        .join(cats, "user_key", "left")
+        .groupBy(user_key(F.col("email")).alias("user_key"), "tier", "term", F.to_date("ordered_at").alias("day"))
+        .agg(F.min_by("ordered_at", "row_id").alias("order_time"), F.min("row_id").alias("row_id"), F.sum("amount").alias("amount"))
+    )
+    paid = (
+        days.join(cats, "user_key", "left")
         .withColumn("plan", rules.full_plan(F.col("category"), F.col("tier"), F.col("term")))
         .filter(F.col("plan").isin(rules.NAMED_PLANS))
     )
-    merged = paid.groupBy("plan", "user_key", F.to_date("ordered_at").alias("day")).agg(
-        F.min_by("ordered_at", "row_id").alias("order_time"),
+    merged = paid.groupBy("plan", "user_key", "day").agg(
+        F.min_by("order_time", "row_id").alias("order_time"),
         F.sum("amount").alias("amount"),
     )
     per_user = merged.groupBy("plan", "user_key").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subpulse.plans.periods import CURRENT, PREVIOUS, Period
@@ -87,30 +87,29 @@ TRAFFIC_DETAIL_COLUMNS = [
 ]
 
 
+def newest_first(time_column: str) -> list[Column]:
+    """The order of the listings: newest time first, later sheet rows first within it."""
+    return [F.desc(time_column), F.desc("row_id")]
+
+
 def period_order_details(billing: DataFrame, period: Period) -> DataFrame:
-    """Orders starting in the period, newest first."""
-    return billing.filter(period.has_day(F.col("valid_from"))).select(*ORDER_DETAIL_COLUMNS).orderBy(
-        F.desc("valid_from"), F.desc("row_id")
-    )
+    """Orders starting in the period."""
+    return billing.filter(period.has_day(F.col("valid_from"))).select(*ORDER_DETAIL_COLUMNS)
 
 
 def period_trial_details(trials: DataFrame, period: Period) -> DataFrame:
-    """Trial sign-ups in the period, newest first."""
-    return trials.filter(period.has_time(F.col("created_at"))).select(*TRIAL_DETAIL_COLUMNS).orderBy(
-        F.desc("created_at"), F.desc("row_id")
-    )
+    """Trial sign-ups in the period."""
+    return trials.filter(period.has_time(F.col("created_at"))).select(*TRIAL_DETAIL_COLUMNS)
 
 
 def period_ad_details(ads: DataFrame, period: Period) -> DataFrame:
-    """Daily ad rows of the period, newest day first."""
-    return ads.filter(period.has_day(F.col("date"))).select(*AD_DETAIL_COLUMNS).orderBy(F.desc("date"), F.desc("row_id"))
+    """Daily ad rows of the period."""
+    return ads.filter(period.has_day(F.col("date"))).select(*AD_DETAIL_COLUMNS)
 
 
 def period_traffic_details(web: DataFrame, period: Period) -> DataFrame:
-    """Daily site traffic rows of the period, newest day first."""
-    return web.filter(period.has_day(F.col("date"))).select(*TRAFFIC_DETAIL_COLUMNS).orderBy(
-        F.desc("date"), F.desc("row_id")
-    )
+    """Daily site traffic rows of the period."""
+    return web.filter(period.has_day(F.col("date"))).select(*TRAFFIC_DETAIL_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL

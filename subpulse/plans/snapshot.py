@@ -14,26 +14,26 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.operators import customers, revenue
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS, as_datetime
-from subpulse.sources.storage import COMPLETE, latest_version, new_stamp, read_marker, write_marker
+from subpulse.sources.storage import (
+    COMPLETE, MONTH_PARTITION, latest_version, new_stamp, read_marker, write_marker, write_months,
+    write_version,
+)
 from subpulse.workspace import Workspace
 
 SNAPSHOT_TABLES = [
     "billing_clean", "trials_clean", "ads_clean", "web_clean", "user_ltv", "churn_base", "plan_user_stats", "mrr_by_month",
 ]
-MONTH_PARTITION = "month_part"
 
 
 def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
     if partition is not None:
-        df = df.withColumn(MONTH_PARTITION, F.trunc(F.col(partition), "month"))
-        df.write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(path)
+        write_months(df, path, partition)
     else:
         df.write.mode("errorifexists").parquet(path)
 
@@ -56,24 +56,16 @@ def build_snapshot(spark: SparkSession, ws: Workspace, out_base: str, as_of=DEFA
     _write(ws.ads, f"{root}/ads_clean", "date")
     _write(ws.web, f"{root}/web_clean", "date")
     billing = _read(spark, f"{root}/billing_clean")
-    facts = customers.customer_facts(billing, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    _write(customers.customer_facts(billing, as_of), f"{root}/customer_facts")
+    facts = _read(spark, f"{root}/customer_facts")
     _write(customers.user_ltv(billing, as_of, facts=facts), f"{root}/user_ltv")
-    _write(customers.churn_base(billing, as_of, facts=facts), f"{root}/churn_base")
-    facts.unpersist()
+    _write(customers.churn_base(facts, _read(spark, f"{root}/trials_clean")), f"{root}/churn_base")
     _write(customers.plan_user_stats(billing), f"{root}/plan_user_stats")
     _write(revenue.mrr_by_month(billing), f"{root}/mrr_by_month")
     write_marker(spark, f"{root}/{COMPLETE}", json.dumps({"as_of": as_datetime(as_of).isoformat()}))
     return _counts(spark, root, SNAPSHOT_TABLES, "table")
 
 
-def latest_snapshot(spark: SparkSession, out_base: str) -> dict[str, DataFrame]:
-    """The tables of the newest complete snapshot."""
-    root = latest_version(spark, out_base, COMPLETE)
-    if root is None:
-        raise FileNotFoundError(f"no complete snapshot under {out_base}")
-    return {n: _read(spark, f"{root}/{n}") for n in SNAPSHOT_TABLES}
-
-
 def snapshot_workspace(spark: SparkSession, out_base: str) -> Workspace:
     """A Workspace over the newest complete snapshot, for reports between refreshes.
 
@@ -112,24 +104,16 @@ def period_report_bundle(
 
     params = {"start": period.start.isoformat(), "end": period.end.isoformat(),
               "as_of": as_datetime(as_of).isoformat(), "fx": fx}
-    folder = f"{out_base.rstrip('/')}/start={params['start']}_end={params['end']}_asof={params['as_of'].replace(':', '')}"
+    folder = f"{out_base.rstrip('/')}/start={params['start']}_end={params['end']}_asof={params['as_of'].replace(':', '')}_fx={fx:g}"
     root = f"{folder}/{new_stamp()}"
-    shared = [ws.billing, ws.trials, ws.ads, ws.web, ws.facts]
-    for df in shared:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        reports = period_reports(ws, period, fx)
-        for name, df in reports.items():
-            df.write.mode("errorifexists").parquet(f"{root}/{name}")
-    finally:
-        for df in shared:
-            df.unpersist()
+    reports = period_reports(ws.written(f"{root}/shared", ("trials", "billing", "ads", "web", "facts")), period, fx)
+    for name, df in reports.items():
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
     write_marker(spark, f"{root}/{COMPLETE}", json.dumps(params))
     return _counts(spark, root, list(reports), "report")
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write one report as a new version under path and return its folder."""
-    from subpulse.sources.storage import write_version
-
-    return write_version(df.sparkSession, df, path, fmt=fmt)
+def write_report(report: DataFrame, path: str, order: list[Column], fmt: str = "parquet") -> DataFrame:
+    """Write a report in the given order as a new version under path, and return it as written, in that order."""
+    written = write_version(report.sparkSession, report.orderBy(*order), path, fmt=fmt)
+    return report.sparkSession.read.schema(report.schema).format(fmt).load(written).orderBy(*order)

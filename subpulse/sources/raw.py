@@ -88,26 +88,19 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols, *extras)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV cells exactly as typed: quoted commas, doubled quotes and line breaks stay, and a blank cell is ''.
 
-    A single export file with one row group is read by one task; parsing
-    then runs on one core.  Inputs with enough splits (the normal case for
-    large folders of files) are left untouched, so no shuffle is added.
+    Cells may hold line breaks, so Spark reads each file in one task: large exports should come as many files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    cells = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
+    return cells.na.fill("")
 
 
 def read_export(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one export file (parquet, or CSV with a header row, all text)."""
-    if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        raw = spark.read.format(fmt).load(path)
-    return conform_schema(spread(raw), table)
+    """Read one export, a file or a folder of files (parquet, or CSV with a header row, all text)."""
+    raw = read_csv(spark, path) if fmt == "csv" else spark.read.format(fmt).load(path)
+    return conform_schema(raw, table)
 
 
 def export_path(folder: str, table: str, fmt: str = "parquet") -> str:

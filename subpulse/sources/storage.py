@@ -10,13 +10,16 @@ operator's retention policy.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 COMPLETE = "_COMPLETE"
+MONTH_PARTITION = "month_part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a path pattern."""
+    _, fs, hpath = _fs(spark, pattern)
+    return bool(fs.globStatus(hpath))
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small new text file (never overwrites)."""
     _, fs, hpath = _fs(spark, path)
@@ -107,25 +116,42 @@ def write_version(
     return target
 
 
-def read_latest(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
-    """Read the newest finished version under base."""
-    path = latest_version(spark, base)
-    if path is None:
-        raise FileNotFoundError(f"no finished version under {base}")
-    return spark.read.format(fmt).load(path)
+def write_months(df: DataFrame, path: str, date_column: str) -> None:
+    """Write df with one folder per month of date_column.
+
+    Rows are gathered by month first, in pieces of bounded size, so a month has few files and a large month still
+    has several writers.
+    """
+    months = df.withColumn(MONTH_PARTITION, F.trunc(F.col(date_column), "month")).hint("rebalance", MONTH_PARTITION)
+    months.write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(path)
+
+
+def write_cleaned(spark: SparkSession, clean: DataFrame, rejected: DataFrame, base: str, month_of: str | None = None) -> DataFrame:
+    """Write a cleaned table beside the raw rows that it leaves out, and return the cleaned table as written.
+
+    Both lie in one version folder, as `clean` and `quarantine`, which is marked complete at the end.  A rerun makes a
+    new version, so it never doubles rows.
+    """
+    root = f"{base.rstrip('/')}/{new_stamp()}"
+    rejected.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    if month_of:
+        write_months(clean, f"{root}/clean", month_of)
+    else:
+        clean.write.mode("errorifexists").parquet(f"{root}/clean")
+    write_marker(spark, f"{root}/{COMPLETE}", "")
+    return spark.read.parquet(f"{root}/clean").select(*clean.columns)
 
 
 def work_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared directory named by spark.checkpoint.dir.
+    """A folder under the directory that all executors share, named by spark.checkpoint.dir.
 
-    When no checkpoint directory is configured, the cluster's warehouse
-    directory (spark.sql.warehouse.dir) is used instead; both name storage
-    that every executor shares.
+    Only a local session without that setting gets a temporary folder; on a cluster the setting is required.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        base = jdir.get() if jdir.isDefined() else None
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/subpulse_work"
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+        base = context.getCheckpointDir()
     return "/".join([base.rstrip("/"), *parts])

@@ -26,7 +26,7 @@ from subpulse.operators.customers import is_paid
 from subpulse.operators.revenue import mrr_shares
 from subpulse.plans.periods import Period
 from subpulse.sources.raw import ADS, BILLING, RAW_SCHEMAS, TRIALS, WEB, conform_schema
-from subpulse.sources.storage import latest_parts, write_version
+from subpulse.sources.storage import latest_parts, matches, write_version
 
 
 def raw_schema(table: str) -> T.StructType:
@@ -34,11 +34,14 @@ def raw_schema(table: str) -> T.StructType:
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """Stream the export files of a table (named <table>*.parquet) from a folder."""
-    reader = spark.readStream.schema(raw_schema(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream an export from a folder: <table>*.parquet, each a file or a folder of part files."""
+    exports = f"{folder.rstrip('/')}/{table}*"
+    if not matches(spark, exports):
+        raise FileNotFoundError(f"no export matches {exports}")
+    reader = spark.readStream.schema(raw_schema(table)).option("pathGlobFilter", "*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return conform_schema(reader.parquet(folder), table)
+    return conform_schema(reader.parquet(exports), table)
 
 
 def _run(query) -> None:

@@ -50,7 +50,7 @@ class Workspace:
         return ws
 
     def written(self, base: str, names=("trials", "billing")) -> "Workspace":
-        """Write the named cleaned tables once under base and read them back.
+        """Write the named shared tables once under base and read them back.
 
         Each table becomes a new Parquet version under base/<name>, written
         in order, so a later table (billing needs trials for its channel) is
@@ -62,8 +62,8 @@ class Workspace:
         named by spark.checkpoint.dir).
         """
         for name in names:
-            if name not in ("trials", "billing", "ads", "web"):
-                raise ValueError(f"not a cleaned table: {name}")
+            if name not in ("trials", "billing", "ads", "web", "facts"):
+                raise ValueError(f"not a shared table: {name}")
             path = write_version(self.spark, getattr(self, name), f"{base.rstrip('/')}/{name}")
             self.__dict__[name] = self.spark.read.parquet(path)
         return self
@@ -94,7 +94,7 @@ class Workspace:
 
     @cached_property
     def churn_base(self) -> DataFrame:
-        return customers.churn_base(self.billing, self.as_of, facts=self.facts)
+        return customers.churn_base(self.facts, self.trials)
 
     @cached_property
     def plan_users(self) -> DataFrame:
