@@ -9,10 +9,11 @@ and site_traffic as <name>.parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subpulse.operators import cleaning, customers, revenue, winback
 from subpulse.plans import acquisition as acq
-from subpulse.plans import board, geography, retention, snapshot, trends
+from subpulse.plans import board, corrections, geography, movement, retention, snapshot, trends
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS
 from subpulse.sources.raw import ADS, BILLING, TRIALS, WEB
@@ -333,8 +334,31 @@ def data_freshness(spark, folder) -> DataFrame:
     return trends.data_freshness(spark, ws.ads, ws.web, ws.billing, ws.trials)
 
 
+def revenue_movement(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
+    return movement.revenue_movement(_ws(spark, folder).billing, as_of)
+
+
+def mrr_by_plan_month(spark, folder) -> DataFrame:
+    return movement.mrr_by_plan_month(_ws(spark, folder).billing)
+
+
+def cohort_retention(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
+    return movement.cohort_retention(_ws(spark, folder).billing, as_of)
+
+
+def month_progress(spark, folder, as_of=DEFAULTS.as_of, offset: int = 0) -> DataFrame:
+    ws = _ws(spark, folder)
+    return movement.month_progress(spark, ws.ads, ws.trials, ws.billing, as_of, offset)
+
+
 # ---------------------------------------------------------------- board and listings
 
+def sheet_corrections(spark, folder) -> DataFrame:
+    raw = _ws(spark, folder).raw
+    faults = corrections.sheet_corrections(raw)
+    return snapshot.write_report(faults, _work(spark, "sheet_corrections", folder), [F.col("table"), F.col("row_id"), F.col("fault")])
+
+
 def board_inputs(ws: Workspace, period: Period) -> dict[str, DataFrame]:
     """The seven period reports whose metrics the KPI board compares."""
     spark = ws.spark

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 SHARE_TYPE = "decimal(38,12)"
 
 
-def mrr_shares(billing: DataFrame, conserve: bool = False) -> DataFrame:
-    """One row per order and overlapped month with that month's share."""
+def mrr_shares(billing: DataFrame, conserve: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per order and overlapped month with that month's share, and the order's columns named in keep."""
     eligible = billing.filter(
         (F.col("amount") > 0) & F.col("valid_to").isNotNull() & (F.col("valid_to") > F.col("valid_from"))
-    ).select("row_id", "valid_from", "valid_to", "amount")
+    ).select("row_id", "valid_from", "valid_to", "amount", *keep)
     last_day_counted = F.date_sub(F.col("valid_to"), 1) if conserve else F.col("valid_to")
     months = eligible.withColumn(
         "month",
@@ -28,7 +28,7 @@ def mrr_shares(billing: DataFrame, conserve: bool = False) -> DataFrame:
     n = F.datediff(F.col("valid_to"), F.col("valid_from"))
     days = F.datediff(F.least(F.last_day("month"), last_day_counted), F.greatest(F.col("month"), F.col("valid_from"))) + 1
     share = (F.col("amount").cast("double") * days.cast("double") / n.cast("double")).cast(SHARE_TYPE)
-    return months.select("row_id", "month", days.alias("days"), share.alias("share")).filter(F.col("days") > 0)
+    return months.select("row_id", "month", days.alias("days"), share.alias("share"), *keep).filter(F.col("days") > 0)
 
 
 def mrr_by_month(billing: DataFrame, conserve: bool = False) -> DataFrame:
@@ -46,21 +46,25 @@ def mrr_by_month(billing: DataFrame, conserve: bool = False) -> DataFrame:
     )
 
 
-def _mrr_sql(conserve: bool) -> str:
-    from subpulse.operators.cleaning import with_clean
-
+def mrr_shares_sql(conserve: bool = False) -> str:
     last = "valid_to - INTERVAL 1 DAY" if conserve else "valid_to"
-    return with_clean(f"""
-SELECT month, CAST(sum(share) AS DOUBLE) AS mrr FROM (
-  SELECT CAST(m AS DATE) AS month,
+    return f"""
+SELECT * FROM (
+  SELECT email, tier, term, CAST(m AS DATE) AS month,
          CAST(CAST(amount AS DOUBLE)
               * CAST(date_diff('day', greatest(CAST(m AS DATE), valid_from), least(last_day(CAST(m AS DATE)), CAST({last} AS DATE))) + 1 AS DOUBLE)
               / CAST(date_diff('day', valid_from, valid_to) AS DOUBLE) AS DECIMAL(38,12)) AS share,
          date_diff('day', greatest(CAST(m AS DATE), valid_from), least(last_day(CAST(m AS DATE)), CAST({last} AS DATE))) + 1 AS days
   FROM (SELECT *, unnest(generate_series(date_trunc('month', valid_from), date_trunc('month', CAST({last} AS DATE)), INTERVAL 1 MONTH)) AS m
         FROM billing_clean WHERE amount > 0 AND valid_to IS NOT NULL AND valid_to > valid_from) e
-) s WHERE days > 0 GROUP BY month
-""")
+) s WHERE days > 0
+"""
+
+
+def _mrr_sql(conserve: bool) -> str:
+    from subpulse.operators.cleaning import with_clean
+
+    return with_clean(f"SELECT month, CAST(sum(share) AS DOUBLE) AS mrr FROM ({mrr_shares_sql(conserve)}) GROUP BY month")
 
 
 MRR_BY_MONTH_SQL = _mrr_sql(False)

@@ -21,6 +21,11 @@ CURRENT = "current"
 PREVIOUS = "previous"
 
 
+def _first_of_month(day: dt.date, offset: int) -> dt.date:
+    year, month = divmod(day.year * 12 + day.month - 1 + offset, 12)
+    return dt.date(year, month + 1, 1)
+
+
 @dataclass(frozen=True)
 class Period:
     start: dt.date
@@ -30,6 +35,13 @@ class Period:
     def of(cls, start=DEFAULTS.start, end=DEFAULTS.end) -> "Period":
         return cls(as_date(start), as_date(end))
 
+    @classmethod
+    def month(cls, as_of=DEFAULTS.as_of, offset: int = 0) -> "Period":
+        """The calendar month `offset` months from as_of's, cut at as_of's day; a month still to come has no days."""
+        today = as_date(as_of)
+        first, following = (_first_of_month(today, offset + n) for n in (0, 1))
+        return cls(first, min(following - dt.timedelta(days=1), max(today, first - dt.timedelta(days=1))))
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1

@@ -6,7 +6,7 @@ import pytest
 
 from subpulse import jobs
 from subpulse.operators import cleaning, customers, revenue, winback
-from subpulse.plans import acquisition, board, geography, retention, trends
+from subpulse.plans import acquisition, board, corrections, geography, movement, retention, trends
 from subpulse.sources import raw
 from subpulse.streaming import feeds
 from tests.compare import assert_same, duck
@@ -34,6 +34,8 @@ REFERENCE_SQL = {
     "resubscriptions": winback.RESUBSCRIPTIONS_SQL,
     "load_quality_report": cleaning.LOAD_QUALITY_REPORT_SQL,
     "ingest_raw_exports": raw.INGEST_RAW_EXPORTS_SQL,
+    "sheet_corrections": corrections.SHEET_CORRECTIONS_SQL,
+    **movement.MOVEMENT_SQL,
     **board.BOARD_SQL,
     **feeds.STREAM_SQL,
     **acquisition.ACQUISITION_SQL,
