@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subpulse.operators import cleaning, customers, revenue, winback
 from subpulse.plans import acquisition as acq
-from subpulse.plans import board, corrections, geography, movement, retention, snapshot, trends
+from subpulse.plans import board, corrections, geography, movement, renewals, retention, snapshot, trends
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS
 from subpulse.sources.raw import ADS, BILLING, TRIALS, WEB
@@ -338,6 +338,10 @@ def revenue_movement(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
     return movement.revenue_movement(_ws(spark, folder).billing, as_of)
 
 
+def renewal_risk(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
+    return renewals.renewal_risk(_ws(spark, folder).billing, as_of)
+
+
 def mrr_by_plan_month(spark, folder) -> DataFrame:
     return movement.mrr_by_plan_month(_ws(spark, folder).billing)
 
