@@ -24,11 +24,16 @@ def _one_month():
 
 
 def fill_months(agg: DataFrame, zeros: dict) -> DataFrame:
-    """Zero-fill the months between the first and last month of agg."""
-    spine = agg.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", _one_month())).alias("month")
+    """Zero-fill the months between the first and last month of agg, which has one row per month.
+
+    Each row also stands for the empty months up to the next one, so agg is computed once.
+    """
+    following = F.lead("month").over(Window.partitionBy(F.lit(0)).orderBy("month"))
+    gaps = agg.filter(F.col("month").isNotNull()).withColumn("last", F.coalesce(F.add_months(following, -1), F.col("month")))
+    known = [F.when(F.col("gap") == 0, F.col(c)).alias(c) for c in agg.columns if c != "month"]
+    out = gaps.select("*", F.posexplode(F.sequence("month", "last", _one_month())).alias("gap", "filled")).select(
+        F.col("filled").alias("month"), *known
     )
-    out = spine.join(agg, "month", "left")
     types = dict(agg.dtypes)
     for name, zero in zeros.items():
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(zero).cast(types[name])))
