@@ -25,28 +25,34 @@ def _mean(sum_col, count_col):
 
 def ltv_summary(spark: SparkSession, users: DataFrame, approximate: bool = False) -> DataFrame:
     """Headline figures over paying customers (one row; zeros when empty)."""
-    agg = users.agg(
-        F.count(F.lit(1)).alias("users"),
-        F.sum("ltv").alias("ltv_sum"),
-        F.sum("order_count").alias("orders_sum"),
-        F.count_if("is_repeater").alias("repeaters"),
-        F.count_if("is_churned").alias("churned"),
-        F.avg(F.when(F.col("is_repeater"), F.col("tenure_months"))).alias("rep_tenure"),
-        *([F.percentile_approx(F.col("ltv").cast("double"), 0.5, ACCURACY).alias("approx_median")] if approximate else []),
-    )
+    repeater_tenure = F.when(F.col("is_repeater"), F.col("tenure_months"))
+    totals = {
+        "users": F.count(F.lit(1)),
+        "ltv_sum": F.sum("ltv"),
+        "orders_sum": F.sum("order_count"),
+        "repeaters": F.count_if("is_repeater"),
+        "churned": F.count_if("is_churned"),
+        "tenure": F.sum(repeater_tenure),
+        "tenures": F.count(repeater_tenure),
+    }
+    named = [total.alias(name) for name, total in totals.items()]
+    value = F.col("ltv").cast("double")
     if approximate:
-        median = agg.select("approx_median").scalar()
+        agg = users.agg(*named, F.percentile_approx(value, 0.5, ACCURACY).alias("median"))
     else:
-        median = exact_median(users, "ltv").select("median").scalar()
+        # Totals per distinct value first: the percentile and the sums then come from one pass over the customers.
+        median = F.percentile(value, F.lit(0.5), F.col("users")).alias("median")
+        agg = users.groupBy("ltv").agg(*named).agg(*[F.sum(name).alias(name) for name in totals], median)
+    agg = agg.na.fill(0, ["users", "repeaters", "churned", "tenures"])
     n = F.col("users")
     return agg.select(
         "users",
         _mean(F.col("ltv_sum"), n).alias("avg_ltv"),
-        F.coalesce(median, F.lit(0.0)).alias("median_ltv"),
+        F.coalesce(F.col("median"), F.lit(0.0)).alias("median_ltv"),
         _mean(F.col("orders_sum"), n).alias("avg_orders"),
         pct(F.col("repeaters"), n).alias("repeater_pct"),
         pct(F.col("churned"), n).alias("churned_pct"),
-        F.coalesce(F.col("rep_tenure"), F.lit(0.0)).alias("avg_repeater_tenure"),
+        _mean(F.col("tenure"), F.col("tenures")).alias("avg_repeater_tenure"),
     )
 
 
