@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.llm.tables import shared_folder, table
+from subpulse.llm.tables import row_place, shared_folder, table
 
 #: Payloads below this size are stored in full however often they occur.
 LEAST_REVISIT_BYTES = 1000
@@ -38,7 +38,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str, url: Column, p
     `urn:capture:ID:PLACE`, with an empty ID for null.
     """
     rows = pages.select(
-        pages[id_column].alias("id"), F.monotonically_increasing_id().alias("place"), url.alias("url"),
+        pages[id_column].alias("id"), row_place(pages).alias("place"), url.alias("url"),
         F.coalesce(payload, F.lit("")).alias("payload"), captured_at.alias("at"),
     ).withColumns({"bytes": F.octet_length("payload"), "digest": F.sha1("payload")})
     record = F.concat(F.lit("<urn:capture:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(":"), F.col("place"), F.lit(">"))

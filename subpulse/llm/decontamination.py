@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.llm.containment import contained, latin_words, word_total
-from subpulse.llm.tables import table
+from subpulse.llm.tables import row_place, table
 
 
 def item_windows(items: DataFrame, id_column: str, text_column: str, size: int) -> DataFrame:
@@ -48,7 +48,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     extra columns are ignored.  `docs` must be a table that reads the same way twice, for its rows are known by their
     position.
     """
-    rows = docs.select(docs[id_column].alias("id"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
+    rows = docs.select(docs[id_column].alias("id"), row_place(docs).alias("place"), docs[text_column].alias("text"))
     hits = benchmark_hits(rows.select("place", "text"), items, size=size)
     sizes = rows.select("id", "place", word_total(F.col("text")).alias("n_words"))
     return sizes.join(hits, "place", "left").select(
@@ -61,7 +61,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text_column: str = "text", size: int = 10) -> DataFrame:
     """The documents without any benchmark window, all their columns unchanged."""
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), row_place(docs).alias("place"), docs[text_column].alias("text"))
     return rows.join(benchmark_hits(rows.select("place", "text"), items, size=size), "place", "left_anti").select("doc.*")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subpulse.llm.tables import table
+from subpulse.llm.tables import row_place, table
 
 #: Text bytes that one table may hold before it is emptied (while folding) or split into files (while grouping).
 TABLE_BYTES = 96 << 20
@@ -156,7 +156,7 @@ def _placed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """id, place and text of each row; the place tells rows with equal ids apart."""
     return docs.select(
         docs[id_column].alias("id"),
-        F.monotonically_increasing_id().alias("place"),
+        row_place(docs).alias("place"),
         F.coalesce(docs[text_column], F.lit("")).alias("text"),
     )
 
@@ -182,7 +182,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without exact copies, all their columns unchanged; which row stays is as in copy_groups."""
     kept = surviving_rows(_placed(docs, id_column, text_column)).select("keep_place")
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"))
+    rows = docs.select(F.struct("*").alias("doc"), row_place(docs).alias("place"))
     return rows.join(kept, F.col("place") == F.col("keep_place"), "left_semi").select("doc.*")
 
 

@@ -10,6 +10,7 @@ The model is fitted on a bounded sample of labelled texts on Spark's driver and
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subpulse.llm.tables import table, text_slices
+from subpulse.llm.tables import row_place, table, text_slices
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -149,6 +150,17 @@ def fit(texts: list[tuple[str, str]], rounds: int = 6, length: int = 48, most_wo
     return chain
 
 
+def _labelled(batch: pa.RecordBatch, chain: Chain) -> Iterator[tuple[np.ndarray, list[list[str]], np.ndarray, np.ndarray]]:
+    """Rows of the batch that have words, the words, where each row's begin, and every word's language probabilities."""
+    for start, texts in text_slices(batch):
+        split = [WORD.findall(text.decode("utf-8", "replace")) for text in texts]
+        lengths = np.array([len(words) for words in split])
+        full = np.flatnonzero(lengths)
+        if len(full) and chain.languages:
+            found = marginals(chain.emissions([w for words in split for w in words]), lengths[full], chain.transitions)
+            yield start + full, [split[i] for i in full], np.cumsum(lengths[full]) - lengths[full], found
+
+
 def predict(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """id column, lang_pred and score (its mean probability over all words) of every whole text.
 
@@ -161,21 +173,39 @@ def predict(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text_colum
         for batch in batches:
             names = np.full(batch.num_rows, UNKNOWN, object)
             scores = np.zeros(batch.num_rows)
-            for start, texts in text_slices(batch):
-                split = [WORD.findall(text.decode("utf-8", "replace")) for text in texts]
-                lengths = np.array([len(words) for words in split])
-                full = np.flatnonzero(lengths)
-                if not len(full) or not chain.languages:
-                    continue
-                found = marginals(chain.emissions([w for words in split for w in words]), lengths[full], chain.transitions)
-                means = np.add.reduceat(found, np.cumsum(lengths[full]) - lengths[full], dtype=np.float64) / lengths[full, None]
-                names[start + full] = np.array(chain.languages, object)[means.argmax(1)]
-                scores[start + full] = means.max(1).clip(0, 1)
+            for at, words, starts, found in _labelled(batch, chain):
+                means = np.add.reduceat(found, starts, dtype=np.float64) / np.array([len(w) for w in words])[:, None]
+                names[at] = np.array(chain.languages, object)[means.argmax(1)]
+                scores[at] = means.max(1).clip(0, 1)
             yield pa.record_batch([batch.column("id"), pa.array(names, pa.string()), pa.array(scores)], names=kind.names)
 
     return rows.mapInArrow(label, kind)
 
 
+def language_runs(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """id column and runs: the stretches of words in one language (`lang`, `words`) of every whole text, in order.
+
+    Each word has its most probable language.  Texts that are null or have no letters have no runs.
+    """
+    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
+    run = T.StructType([T.StructField("lang", T.StringType()), T.StructField("words", T.LongType())])
+    kind = T.StructType([T.StructField(id_column, rows.schema["id"].dataType), T.StructField("runs", T.ArrayType(run))])
+    run_type = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int64())]))
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            for at, words, starts, found in _labelled(batch, chain):
+                best = found.argmax(1)
+                for row, start, text in zip(at, starts, words):
+                    own = best[start : start + len(text)]
+                    edges = np.r_[0, np.flatnonzero(np.diff(own)) + 1, len(own)]
+                    runs[row] = [{"lang": chain.languages[own[a]], "words": int(b - a)} for a, b in itertools.pairwise(edges)]
+            yield pa.record_batch([batch.column("id"), pa.array(runs, run_type)], names=kind.names)
+
+    return rows.mapInArrow(label, kind)
+
+
 def fit_on_sample(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", most_texts: int = 3000, most_chars: int = 8000) -> Chain:
     """Fit on about `most_texts` labelled texts of 1 to `most_chars` characters, drawn from the whole table."""
     rows = labelled.select(labelled[text_column].alias("text"), labelled[lang_column].alias("lang"))
@@ -205,7 +235,7 @@ def keep_identified(docs: DataFrame, least: float = 0.4, id_column: str = "doc_i
     `docs` must be a table that reads the same way twice, for its rows are known by their position.
     """
     chain = fit_on_sample(docs.where(~held_out(docs[id_column])), text_column, lang_column)
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), row_place(docs).alias("place"), docs[text_column].alias("text"))
     known = predict(rows, chain, "place").where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
     return rows.join(known.select("place"), "place", "left_semi").select("doc.*")
 

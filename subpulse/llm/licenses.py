@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.llm.containment import contained, latin_words, word_total
-from subpulse.llm.tables import table
+from subpulse.llm.tables import row_place, table
 
 #: Phrases that always count, and their labels.
 BASE_PHRASES = {
@@ -76,7 +76,7 @@ def license_labels(
     Repeated rows are reported one by one; extra columns are ignored.  `docs` must be a table that reads the same way
     twice, for its rows are known by their position.
     """
-    rows = docs.select(docs[id_column].alias("id"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
+    rows = docs.select(docs[id_column].alias("id"), row_place(docs).alias("place"), docs[text_column].alias("text"))
     patterns = license_patterns(docs.sparkSession, base, names, notices, least)
     hits = contained(rows.select("place", latin_words(F.col("text")).alias("words")), patterns)
     by_document = hits.groupBy("place").agg(

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subpulse.llm.tables import cut_lineage, table
+from subpulse.llm.tables import cut_lineage, row_place, table
 
 #: Slices of the key range in which a source's running total is taken.
 SLICES = 4096
@@ -83,7 +83,10 @@ def mixture(
         docs[source_column].alias("source"),
         word_count(text).alias("size"),
         (-F.log(uniform) / quality(text)).alias("key"),
-    ).withColumn("slice", F.floor(SLICES * (1 - F.exp(-F.col("key")))))
+    )
+    # exp(-key) is u for the best texts and u^4 for the worst; the mean of it and its fourth root spreads both evenly.
+    spread = (F.exp(-F.col("key")) + F.exp(-F.col("key") / 4)) / 2
+    rows = rows.withColumn("slice", F.floor(SLICES * (1 - spread)))
     rows = cut_lineage(rows)
     targets = source_targets(rows.select("source", "size"), weights, share, most)
     in_order = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -107,11 +110,13 @@ def mixture(
 
 
 def mixed(docs: DataFrame, text_column: str = "text", source_column: str = "source", **options) -> DataFrame:
-    """The mix itself: every row of docs as often as it is taken, numbered by the added column `epoch` from 1.
+    """The mix itself: every row of docs as often as it is taken, numbered by the column `epoch` from 1.
 
+    An `epoch` that docs already has, from an earlier mix, is replaced.
     `docs` must be a table that reads the same way twice, for its rows are known by their position.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"), docs[source_column].alias("source"))
+    docs = docs.drop("epoch")
+    rows = docs.select(F.struct("*").alias("doc"), row_place(docs).alias("place"), docs[text_column].alias("text"), docs[source_column].alias("source"))
     taken = mixture(rows, "place", "text", "source", **options).where("copies > 0").select("place", "copies")
     return rows.join(taken, "place").select("doc.*", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.llm.repeats import EVEN, Keys, even_splitters, repeated, unpacked
-from subpulse.llm.tables import table, text_slices
+from subpulse.llm.tables import row_place, table, text_slices
 
 #: Each of the sketch's two rows has 2^CELL_BITS counters.  Merged, a counter is one bit (2 or more): 32 MB in all.
 #: When a corpus fills the sketch, more windows reach the exact count; results stay the same.
@@ -144,7 +144,7 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     words and stay empty; repeated rows are copies of each other; extra columns are ignored.  `docs` must be a table
     that reads the same way twice, for its rows are known by their position.
     """
-    rows = docs.select(docs[id_column].alias("id"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
+    rows = docs.select(docs[id_column].alias("id"), row_place(docs).alias("place"), docs[text_column].alias("text"))
     found = repeated_windows(rows.select("place", "text"), size)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

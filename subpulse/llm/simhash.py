@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subpulse.llm.tables import cut_lineage, table
+from subpulse.llm.tables import cut_lineage, row_place, table
 
 #: Fingerprints in one bucket beyond which the bucket is divided again.
 CROWDED = 8192
@@ -149,7 +149,7 @@ def drop_near_copies(docs: DataFrame, text_column: str = "text", shingle: int =
 
     `docs` must be a table that reads the same way twice, for its rows are known by their position.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("place"), docs[text_column].alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), row_place(docs).alias("place"), docs[text_column].alias("text"))
     found = near_copies(rows, "place", "text", shingle, seed, radius)
     return rows.join(found.where("place = component_id").select("place"), "place", "left_semi").select("doc.*")
 

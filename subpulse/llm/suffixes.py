@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.llm.repeats import EVEN, Keys, repeated, unpacked
-from subpulse.llm.tables import cut_lineage, table
+from subpulse.llm.tables import cut_lineage, row_place, table
 
 #: Bytes that a token of the text spans, and suffixes among which a stretch picks its anchor.
 TOKEN, REACH = 8, 128
@@ -187,7 +187,7 @@ def without_repeated_strings(docs: DataFrame, id_column: str = "doc_id", text_co
     """
     if size <= REACH + 2 * TOKEN:
         raise ValueError(f"size must exceed {REACH + 2 * TOKEN}")
-    rows = docs.select(F.monotonically_increasing_id().alias("place"), docs[id_column].alias("id"), docs[text_column].alias("text"))
+    rows = docs.select(row_place(docs).alias("place"), docs[id_column].alias("id"), docs[text_column].alias("text"))
     splitters = sampled_splitters(rows.select("text"), size, ranges)
     outlines = cut_lineage(repeated(rows.select("place", "text"), _outlined(size), splitters))
     # Both uses of this join keep all of its columns, so Spark sends the texts once.

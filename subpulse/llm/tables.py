@@ -6,7 +6,8 @@ import tempfile
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Text bytes that one NumPy step works on; bounds a worker's memory whatever a batch holds.
 SLICE_BYTES = 4 << 20
@@ -34,6 +35,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def row_place(docs: DataFrame) -> Column:
+    """A number for each row of a stored table, the same whenever the table is read again in this session.
+
+    Spark cuts a table into parts by the number of cores, which changes as executors come and go between two reads.  So
+    the number that counts for it is set once.
+    """
+    spark = docs.sparkSession
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    return F.monotonically_increasing_id()
+
+
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, list[bytes]]]:
     """(first row, texts as UTF-8) of consecutive rows that hold about SLICE_BYTES; null counts as empty."""
     texts = batch.column(column).cast(pa.binary())

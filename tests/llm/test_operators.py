@@ -2,12 +2,17 @@
 
 import collections
 import hashlib
+import itertools
 import random
+import re
+import string
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from subpulse.llm import archives, decontamination, exact_dedup, language, licenses, mixing, passages, simhash, suffixes, urls
+from subpulse.llm import archives, decontamination, exact_dedup, language, licenses, mixing, passages, simhash, suffixes, tables, urls
+from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, place string, words string"
 
@@ -107,6 +112,31 @@ def test_benchmark_windows_and_short_items(spark, docs):
     assert got[1].n_words == 0
 
 
+def test_benchmark_hits_match_brute_force(spark, docs):
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+
+    texts = made_up_texts()
+    # Parts of documents, one word of the last part changed, and items shorter than a window.
+    parts = [" ".join(texts[i].split()[a : a + n]) for i, a, n in ((6, 3, 40), (8, 10, 12), (5, 8000, 500), (9, 0, 9), (10, 5, 10))]
+    items = dict(enumerate([*parts, " ".join(texts[11].split()[:15]).replace(texts[11].split()[7], "zzz"), "one", ""]))
+    windows = {i: {tuple(w[k : k + 10]) for k in range(max(1, len(w) - 9))} for i, t in items.items() if (w := words(t))}
+    want = []
+    for id_, text in texts_of(docs):
+        own, hit, found = words(text), set(), set()
+        for item, patterns in windows.items():
+            for pattern in patterns:
+                for k in range(len(own) - len(pattern) + 1):
+                    if own[k] == pattern[0] and tuple(own[k : k + len(pattern)]) == pattern:
+                        hit.update(range(k, k + len(pattern)))
+                        found.add(str(item))
+        want.append((id_, len(own), len(hit), sorted(found)))
+    got = decontamination.contamination(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert in_order(got.collect()) == in_order(want)
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert kept.columns == docs.columns and in_order(r.doc_id for r in kept.select(F.struct("doc_id").alias("doc_id")).collect()) == in_order((w[0],) for w in want if not w[2])
+
+
 def test_license_phrases_and_reworded_notice(spark):
     notice = next(iter(licenses.NOTICES)).replace("compliance", "line")
     rows = [(1, "CC BY 4.0, all rights reserved. CC-BY"), (2, f"x {notice} y"), (3, None), (4, "general license public")]
@@ -152,9 +182,59 @@ def test_mixture_meets_targets(docs):
     assert sum({r.source: r.target for r in got}.values()) == pytest.approx(1.5 * total)
 
 
-def test_language_follows_the_words():
-    chain = language.fit([("the cat and the dog were there", "en"), ("der hund und die katze waren da", "de")] * 40)
-    assert chain.languages == ["de", "en"]
+def test_word_probabilities_match_all_paths():
+    draw = np.random.default_rng(5)
+    lengths, transitions = np.array([1, 5, 3]), draw.normal(size=(3, 3))
+    emissions = draw.normal(size=(lengths.sum(), 3))
+    want, start = np.zeros((lengths.sum(), 3)), 0
+    for n in lengths:
+        for path in itertools.product(range(3), repeat=int(n)):
+            weight = np.exp(sum(emissions[start + i, x] for i, x in enumerate(path)) + sum(transitions[a, b] for a, b in itertools.pairwise(path)))
+            for i, x in enumerate(path):
+                want[start + i, x] += weight
+        start += n
+    assert np.allclose(language.marginals(emissions, lengths, transitions), want / want.sum(1, keepdims=True))
+
+
+def test_runs_of_a_text_that_switches_languages(spark):
+    english, german = "the cat and the dog were there with the old man", "der hund und die katze waren da mit dem alten mann"
+    chain = language.fit([(english, "en"), (german, "de")] * 60)
+    texts = spark.createDataFrame([(1, f"{english}, {german}!"), (2, "12 ?"), (3, None)], "doc_id int, text string")
+    got = {r.doc_id: [tuple(run) for run in r.runs] for r in language.language_runs(texts, chain).collect()}
+    assert got == {1: [("en", 11), ("de", 11)], 2: [], 3: []}
+
+
+def test_language_of_held_out_documents(spark):
+    docs = spark.read.parquet(f"{data_root()}/sf0.01/documents.parquet")
+    known = language.identify(docs).join(docs.select("doc_id", "lang", "text"), "doc_id").where("held_out and lang is not null and text rlike '[a-z]'")
+    right, total = known.agg(F.count_if(F.col("lang") == F.col("lang_pred")), F.count("*")).first()
+    assert total > 100 and right / total > 0.9
+
+
+def test_trees_judge_urls_without_a_rule(spark):
+    # Made-up addresses: blocked hosts have long paths full of digits.
+    rows = [f"http://h{i}.{'bad' if i % 2 else 'good'}/{'9' * 20 if i % 2 else 'page'}{i}" for i in range(400)]
+    rows += [f"http://new{i}.net/{'9' * 20 if i % 2 else 'page'}{i}" for i in range(50)]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string").withColumn("host", F.lit("clash"))
+    got = urls.judged(pages, {"bad/": "block", "good/": "allow"}).where("rule is null").collect()
+    assert len(got) == 50 and all((r.verdict == "block") == (r.page_id % 2 == 1) for r in got)
+
+
+def test_places_stay_when_the_number_of_cores_changes(spark, scratch_dir):
+    spark.range(600).repartition(12).write.parquet(f"{scratch_dir}/t")
+    stored = spark.read.parquet(f"{scratch_dir}/t")
+    before = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    found = []
+    for cores in (2, 7):
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+        found.append(in_order(stored.select("id", tables.row_place(stored)).collect()))
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism") if before is None else spark.conf.set("spark.sql.leafNodeDefaultParallelism", before)
+    assert found[0] == found[1]
+
+
+def test_a_mix_can_be_mixed_again(docs):
+    again = mixing.mixed(mixing.mixed(docs))
+    assert again.columns == [*docs.columns, "epoch"] and again.count() > 0
 
 
 @pytest.mark.parametrize("operator", [
