@@ -77,7 +77,8 @@ def device_sessions(web: DataFrame, period: Period) -> DataFrame:
     """LP sessions per device in the period with each device's share."""
     lp = web.filter((F.col("page_type") == "LP") & period.has_day(F.col("date")))
     per_device = lp.groupBy("device").agg(_sum0("sessions").alias("sessions"))
-    total = lp.agg(_sum0("sessions")).scalar()
+    # A handful of devices is left, so one task can total them.
+    total = F.sum("sessions").over(Window.partitionBy())
     return per_device.select("device", "sessions", pct(F.col("sessions"), total).alias("share"))
 
 
@@ -185,24 +186,69 @@ def monetization_funnel(
     )
 
 
-def channel_performance(trials: DataFrame, billing: DataFrame, period: Period) -> DataFrame:
-    """Per channel: trial rows, paying customers, revenue and conversion rate."""
-    t = trials.filter(period.has_time(F.col("created_at"))).groupBy("channel").agg(F.count(F.lit(1)).alias("trials"))
-    p = (
-        paid_orders(billing).filter(period.has_day(F.col("valid_from")))
-        .groupBy("channel")
-        .agg(F.count_distinct(user_key(F.col("email"))).alias("payers"), F.sum("amount").alias("revenue"))
+def _channel_share(channel, trials=0, payers=0, revenue=0, first_trials=0, converted=0):
+    """What one customer adds to a channel."""
+    counts = {"trials": trials, "payers": payers, "first_trials": first_trials, "converted": converted}
+    columns = [(F.lit(x) if isinstance(x, int) else x).cast("bigint").alias(name) for name, x in counts.items()]
+    money = (F.lit(revenue) if isinstance(revenue, int) else revenue).cast("decimal(28,2)")
+    return F.struct(channel.alias("channel"), *columns, money.alias("revenue"))
+
+
+def channel_performance(
+    trials: DataFrame, billing: DataFrame, period: Period, window_days: int = DEFAULTS.conversion_window_days
+) -> DataFrame:
+    """Per channel: trial rows, paying customers, revenue and conversion rate.
+
+    Each table is read once and brought to one row per customer.  Only then do orders meet the customer's channel, that
+    of the first trial row of all time; a conversion counts for the channel of the first trial row in the period.
+    """
+    signed_up = period.has_time(F.col("created_at"))
+    signups = (
+        trials.groupBy(user_key(F.col("email")).alias("email"), "channel")
+        .agg(
+            F.min("row_id").alias("row_id"),
+            F.count_if(signed_up).alias("trials"),
+            F.min(F.when(signed_up, F.col("row_id"))).alias("period_row"),
+            F.min_by("created_at", F.when(signed_up, F.col("row_id"))).alias("created_at"),
+        )
+        .groupBy("email")
+        .agg(F.sort_array(F.collect_list(F.struct("row_id", "channel", "trials", "period_row", "created_at"))).alias("signups"))
     )
-    c = trial_conversions(trials, billing, period).groupBy("channel").agg(
-        (F.count_if("converted") / F.count(F.lit(1)) * F.lit(100.0)).alias("conversion_rate")
+    valid, ordered = period.has_day(F.col("valid_from")), period.has_time(F.col("ordered_at"))
+    payments = (
+        paid_orders(billing).filter(valid | ordered)
+        .groupBy(user_key(F.col("email")).alias("email"))
+        .agg(
+            F.max(F.when(valid, 1).otherwise(0)).alias("payers"),
+            F.sum(F.when(valid, F.col("amount"))).alias("revenue"),
+            F.min(F.when(ordered, F.col("ordered_at"))).alias("paid_at"),
+        )
     )
-    joined = t.join(p, "channel", "full").join(c, "channel", "full")
-    return joined.select(
-        "channel",
-        F.coalesce(F.col("trials"), F.lit(0).cast("bigint")).alias("trials"),
-        F.coalesce(F.col("payers"), F.lit(0).cast("bigint")).alias("payers"),
-        round1(F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))).alias("revenue"),
-        round1(F.coalesce(F.col("conversion_rate"), F.lit(0.0))).alias("conversion_rate"),
+    first = F.array_min(F.transform("signups", lambda s: F.when(
+        s["period_row"].isNotNull(), F.struct(s["period_row"], s["created_at"].alias("at"), s["channel"].alias("channel"))
+    )))
+    in_time = (F.col("paid_at") >= first["at"]) & (F.col("paid_at") <= first["at"] + _window_days(window_days))
+    shares = F.concat(
+        F.coalesce(F.transform("signups", lambda s: _channel_share(s["channel"], trials=s["trials"])), F.array()),
+        F.array(
+            _channel_share(
+                F.coalesce(F.get("signups", F.lit(0))["channel"], F.lit(rules.SUPPORT_SITE)),
+                payers=F.coalesce("payers", F.lit(0)), revenue=F.coalesce("revenue", F.lit(0)),
+            ),
+            _channel_share(
+                first["channel"], first_trials=first.isNotNull().cast("int"), converted=F.coalesce(in_time, F.lit(False)).cast("int")
+            ),
+        ),
+    )
+    totals = (
+        signups.join(payments, "email", "full").select(F.inline(shares))
+        .filter((F.col("trials") > 0) | (F.col("payers") > 0) | (F.col("first_trials") > 0))
+        .groupBy("channel").agg(*[F.sum(c).alias(c) for c in ("trials", "payers", "revenue", "first_trials", "converted")])
+    )
+    return totals.select(
+        "channel", "trials", "payers",
+        round1(F.col("revenue").cast("double")).alias("revenue"),
+        round1(F.coalesce(pct(F.col("converted"), F.col("first_trials")), F.lit(0.0))).alias("conversion_rate"),
     ).orderBy(F.desc("trials"), F.asc("channel"))
 
 

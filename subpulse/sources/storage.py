@@ -10,6 +10,7 @@ operator's retention policy.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import time
 import uuid
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 COMPLETE = "_COMPLETE"
+PARTS = "_PARTS"
 MONTH_PARTITION = "month_part"
 
 
@@ -68,40 +70,37 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-def finished_versions(spark: SparkSession, base: str, marker: str = SUCCESS) -> list[str]:
-    """Version folders under base that carry the marker, oldest first."""
+def latest_version(spark: SparkSession, base: str, marker: str = SUCCESS) -> str | None:
+    """The newest version folder under base that carries the marker."""
     jvm, fs, hbase = _fs(spark, base)
-    if not fs.exists(hbase):
-        return []
-    out = []
-    for status in fs.listStatus(hbase):
-        p = status.getPath()
-        name = p.getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(p, marker)):
-                out.append(p.toString())
-    return sorted(out)
+    found = sorted((s.getPath().toString() for s in fs.listStatus(hbase)), reverse=True) if fs.exists(hbase) else []
+    versions = (path for path in found if path.rpartition("/")[2].startswith("v="))
+    return next((v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(v, marker))), None)
 
 
-def latest_version(spark: SparkSession, base: str, marker: str = SUCCESS) -> str | None:
-    versions = finished_versions(spark, base, marker)
-    return versions[-1] if versions else None
+def latest_parts(spark: SparkSession, base: str) -> dict[str, str]:
+    """The newest copy of every part folder (`name=value`) of a table written by write_parts."""
+    jvm, fs, hbase = _fs(spark, base)
+    days = [s.getPath().toString() for s in fs.listStatus(hbase)] if fs.exists(hbase) else []
+    for day in sorted(days, reverse=True):
+        if version := latest_version(spark, day, PARTS):
+            return {name: f"{base}/{path}" for name, path in json.loads(read_marker(spark, f"{version}/{PARTS}")).items()}
+    return {}
 
 
-def latest_parts(spark: SparkSession, base: str, marker: str = SUCCESS) -> dict[str, str]:
-    """The newest copy of every part folder (`name=value`) across finished versions.
+def write_parts(spark: SparkSession, df: DataFrame, base: str, part_column: str, current: dict[str, str]) -> None:
+    """Write the parts in df as a new version, beside the `current` ones of latest_parts that it leaves as they are.
 
-    For tables whose versions each rewrite only some parts (see
-    streaming.feeds.upsert_into): the table is the union of these folders.
+    The version lists where every part of the table now lies, and versions are kept by day.  So finding the current
+    parts takes the list of days, that of the last day and one small file, however long the table has been growing.
     """
-    jvm, fs, _ = _fs(spark, base)
-    newest = {}
-    for version in finished_versions(spark, base, marker):
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version)):
-            name = status.getPath().getName()
-            if status.isDirectory() and "=" in name:
-                newest[name] = status.getPath().toString()
-    return newest
+    day = f"day={time.strftime('%Y-%m-%d', time.gmtime())}"
+    version = write_version(spark, df, f"{base}/{day}", [part_column])
+    jvm, fs, hversion = _fs(spark, version)
+    names = [s.getPath().getName() for s in fs.listStatus(hversion) if s.isDirectory()]
+    kept = {name: path.removeprefix(f"{base}/") for name, path in current.items()}
+    written = {name: f"{day}/{version.rpartition('/')[2]}/{name}" for name in names}
+    write_marker(spark, f"{version}/{PARTS}", json.dumps(kept | written))
 
 
 def write_version(

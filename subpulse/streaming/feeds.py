@@ -9,8 +9,8 @@ whenever they arrive, so nothing bearing on a result is dropped.
 
 A result table is split into a fixed number of hash buckets of its key.
 An upsert writes a new version holding only the buckets a micro-batch
-touched (their old rows whose keys did not change, plus the changed rows),
-and readers take the newest copy of every bucket.  So a micro-batch costs
+touched (their old rows whose keys did not change, plus the changed rows)
+and a list of where the newest copy of every bucket lies, which readers follow.  So a micro-batch costs
 the size of the buckets it touches, not of the whole table, and a replayed
 micro-batch writes the same buckets again: restarts never double count.
 """
@@ -26,7 +26,7 @@ from subpulse.operators.customers import is_paid
 from subpulse.operators.revenue import mrr_shares
 from subpulse.plans.periods import Period
 from subpulse.sources.raw import ADS, BILLING, RAW_SCHEMAS, TRIALS, WEB, conform_schema
-from subpulse.sources.storage import latest_parts, matches, write_version
+from subpulse.sources.storage import latest_parts, matches, write_parts
 
 
 def raw_schema(table: str) -> T.StructType:
@@ -91,7 +91,7 @@ def upsert_into(table_base: str, keys: list[str], finish=None, buckets: int = CU
                 changed_keys = changed.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
                 same_key = [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in keys]
                 new = old.join(changed_keys, same_key, "left_anti").unionByName(changed)
-            write_version(spark, new, table_base, partition_by=[UPSERT_BUCKET])
+            write_parts(spark, new, table_base, UPSERT_BUCKET, parts)
         finally:
             changed.unpersist()
 

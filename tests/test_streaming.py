@@ -1,5 +1,6 @@
 """Streams restart without losing or doubling rows and end equal to the batch reports."""
 
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -63,7 +64,7 @@ def test_streams_restart_and_match_batch(spark, arriving, scratch_dir):
 
 
 def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
-    from subpulse.sources.storage import finished_versions, latest_parts
+    from subpulse.sources.storage import latest_parts
 
     base = f"{scratch_dir}/upserted"
     apply = feeds.upsert_into(base, ["k"], buckets=16)
@@ -71,13 +72,26 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
     apply(first, 0)
     assert len(latest_parts(spark, base)) == 16
     change = spark.createDataFrame([("key7", 700), ("new", 1), (None, -2)], "k string, v int")
+    before = latest_parts(spark, base)
     apply(change, 1)
-    apply(change, 1)  # a replayed micro-batch
-    versions = finished_versions(spark, base)
     touched = spark.createDataFrame([("key7",), ("new",), (None,)], "k string").select(feeds.bucket_of(["k"], 16)).distinct().count()
-    newest = [p for p in latest_parts(spark, base).values() if p.startswith(versions[-1])]
-    assert len(newest) == touched
+    assert len(set(latest_parts(spark, base).values()) - set(before.values())) == touched
+    apply(change, 1)  # a replayed micro-batch
     got = feeds._read_table(spark, base, "k STRING, v INT")
     want = {(f"key{i}", i) for i in range(200) if i != 7} | {("key7", 700), ("new", 1), (None, -2)}
     assert got.count() == len(want)
     assert {(r.k, r.v) for r in got.collect()} == want
+
+
+def test_current_parts_come_from_one_list(spark, scratch_dir):
+    """A version names every current part, so earlier versions are never opened again."""
+    base = f"{scratch_dir}/listed"
+    apply = feeds.upsert_into(base, ["k"], buckets=4)
+    for epoch in range(4):
+        apply(spark.createDataFrame([(f"key{i}", epoch) for i in range(40 if epoch == 0 else 1)], "k string, v int"), epoch)
+    versions = sorted(glob.glob(f"{base}/day=*/v=*"))
+    assert len(versions) == 4
+    for version in versions[:-1]:
+        os.rename(f"{version}/_PARTS", f"{version}/_unlisted")
+    got = feeds._read_table(spark, base, "k STRING, v INT")
+    assert {(r.k, r.v) for r in got.collect()} == {(f"key{i}", 0 if i else 3) for i in range(40)}
