@@ -1,8 +1,8 @@
 """Lenient but declared parsing of the time and date formats staff type.
 
 Accepted shapes are explicit regular expressions; anything else is null,
-never a guess.  Components are assembled with try_make_* functions so an
-impossible calendar day is null rather than an error.
+never a guess.  What fits is cast in one step, in which an impossible
+calendar day becomes null rather than an error.
 """
 
 from __future__ import annotations
@@ -24,30 +24,9 @@ DATE_WITH_OPTIONAL_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ]\d{1,2}:\d{2}(?::
 ISO_DATE_ANYWHERE = r"(\d{4}-\d{2}-\d{2})"
 
 
-def _fields(t: Column, separators: str) -> Column:
-    """Split on '-' and the given separators, all mapped to '-' first.
-
-    Splitting on one literal character avoids compiling a pattern per row.
-    """
-    return F.split(F.translate(t, separators, "-" * len(separators)), "-")
-
-
-def _part(parts: Column, i: int) -> Column:
-    return F.get(parts, i).try_cast("int")
-
-
 def parse_timestamp_stripped(t: Column) -> Column:
     """parse_timestamp for text that is already stripped."""
-    parts = _fields(t, "/T :")
-    ts = F.try_make_timestamp_ntz(
-        _part(parts, 0),
-        _part(parts, 1),
-        _part(parts, 2),
-        F.coalesce(_part(parts, 3), F.lit(0)),
-        F.coalesce(_part(parts, 4), F.lit(0)),
-        F.coalesce(_part(parts, 5), F.lit(0)).cast("decimal(16,6)"),
-    )
-    return F.when(t.rlike(YMD_TIME), ts)
+    return F.when(t.rlike(YMD_TIME), F.replace(t, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz"))
 
 
 def parse_timestamp(col: Column) -> Column:
@@ -55,15 +34,10 @@ def parse_timestamp(col: Column) -> Column:
     return parse_timestamp_stripped(ustrip(col))
 
 
-def _make_date(y: Column, m: Column, d: Column) -> Column:
-    return F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)")).cast("date")
-
-
 def parse_ymd_date(col: Column) -> Column:
     """Parse a trimmed year-month-day date with '-' or '/' separators."""
     t = ustrip(col)
-    parts = _fields(t, "/")
-    return F.when(t.rlike(YMD_DATE), _make_date(_part(parts, 0), _part(parts, 1), _part(parts, 2)))
+    return F.when(t.rlike(YMD_DATE), F.replace(t, F.lit("/"), F.lit("-")).try_cast("date"))
 
 
 def parse_iso_date(col: Column) -> Column:
@@ -75,11 +49,7 @@ def parse_iso_date(col: Column) -> Column:
 def validity_start_stripped(t: Column) -> Column:
     """validity_start for a validity cell that is already stripped."""
     head = ustrip(F.substring_index(t, "-", 3))
-    parts = _fields(head, "T ")
-    return F.when(
-        head.rlike(DATE_WITH_OPTIONAL_TIME),
-        _make_date(_part(parts, 0), _part(parts, 1), _part(parts, 2)),
-    )
+    return F.when(head.rlike(DATE_WITH_OPTIONAL_TIME), head.try_cast("date"))
 
 
 def validity_start(col: Column) -> Column:
