@@ -1,8 +1,9 @@
 """Finding stretches of documents that contain given word patterns, by a prefix-filtered set join.
 
 A stretch can only contain enough of a pattern's words if it holds one of the pattern's rarest words.  So only these,
-the pattern's prefix, are joined with the words of the documents.  The word's position in the pattern says where the
-stretch would have to start; what does not fit into the document is dropped, and what fits is compared in full.
+the pattern's prefix, are joined with the words of the documents.  Where a pattern must stand word by word, the word's
+position in it says where the stretch starts.  Otherwise words may be missing or moved, so all stretches around the word
+are compared.
 """
 
 from __future__ import annotations
@@ -64,25 +65,42 @@ def blocks(patterns: DataFrame) -> Iterator[DataFrame]:
 def contained(rows: DataFrame, patterns: DataFrame) -> DataFrame:
     """Stretches of rows (place, words) that contain a pattern of patterns (words, need, exact, ...).
 
-    A stretch is as long as the pattern.  If `exact`, it must equal the pattern; else at least `need` of the pattern's
-    distinct words must be in it.  Returns place, start, length, share (of the distinct words) and the other columns of
-    patterns.  A stretch that several prefix words lead to is returned once for each.
+    If `exact`, a stretch must equal the pattern; else at least `need` of the pattern's distinct words must be in it, in
+    any order, and it is as long as the pattern, or the whole text if that is shorter.  Returns place, start, length,
+    share (of the distinct words) and the other columns of patterns.  A stretch that several prefix words lead to is
+    returned once for each.
     """
     # An outer explode, as the filter that Spark derives from an inner one would split every text a second time.
     others = [c for c in patterns.columns if c not in ("words", "need", "exact")]
+    size, at = F.size("pattern_words"), F.col("at")
+    start = at - F.col("offset")
+    fits = (start >= 0) & (start + size <= F.size("words"))
+    equal = F.when(fits, F.slice("words", start + 1, size) == F.col("pattern_words")).otherwise(False)
+
+    def overlap(begin: Column, length: Column) -> Column:
+        return F.size(F.array_intersect("pattern_words", F.slice("words", begin + 1, length)))
+
+    # All words that a stretch around this one can reach are counted first, as that rules out nearly all places.  Only
+    # expressions that Spark compiles are used here, for others would get a copy of the whole text with each word.
+    first = F.greatest(at - size + 1, F.lit(0))
+    last = F.greatest(F.least(at, F.size("words") - size), F.lit(0))
+    near = overlap(first, at + size - first) >= F.col("need")
+    held = overlap(F.col("start"), size)
     found = None
     for block in blocks(patterns):
         prefixed = with_prefixes(block, rows).withColumnRenamed("words", "pattern_words")
-        start = F.col("at") - F.col("offset")
-        stretch = F.slice("words", start + 1, F.size("pattern_words"))
-        fits = (F.col("at") >= F.col("offset")) & (start + F.size("pattern_words") <= F.size("words"))
-        overlap = F.size(F.array_intersect("pattern_words", stretch))
-        enough = F.when(F.col("exact"), stretch == F.col("pattern_words")).otherwise(overlap >= F.col("need"))
-        share = F.when(F.col("exact"), 1.0).otherwise(overlap / F.size(F.array_distinct("pattern_words")))
         hits = (
             rows.select("place", "words", F.posexplode_outer("words").alias("at", "token")).join(_small(prefixed), "token")
-            .where(F.when(fits, enough).otherwise(False))
-            .select("place", start.cast("long").alias("start"), F.size("pattern_words").alias("length"), share.alias("share"), *others)
+            .where(F.when(F.col("exact"), equal).otherwise(near))
+            .withColumn("start", F.explode_outer(F.when(F.col("exact"), F.array(start)).otherwise(F.sequence(first, last))))
+            .where(F.col("exact") | (held >= F.col("need")))
+            .select(
+                "place",
+                F.col("start").cast("long").alias("start"),
+                F.least(size, F.size("words")).alias("length"),
+                F.when(F.col("exact"), 1.0).otherwise(held / F.size(F.array_distinct("pattern_words"))).alias("share"),
+                *others,
+            )
         )
         found = hits if found is None else found.unionByName(hits)
     if found is None:

@@ -146,6 +146,35 @@ def test_license_phrases_and_reworded_notice(spark):
     assert (got[3].labels, got[3].score, got[4].labels) == ([], 0.0, [])
 
 
+def test_shortened_and_shuffled_notices_match_brute_force(spark):
+    draw = random.Random(6)
+    fillers = ["alpha", "beta", "the", "of", "software", "license", "free", "public"]
+    texts = []
+    for notice in licenses.NOTICES:
+        words = notice.split()
+        for missing in range(6):
+            cut = words[: len(words) - missing], words[missing:], draw.sample(words, len(words) - missing)
+            texts += [" ".join(part) for own in cut for part in (own, [*draw.choices(fillers, k=5), *own], [*own, *draw.choices(fillers, k=5)])]
+        for _ in range(5):
+            mixed = list(words)
+            for _ in range(draw.randint(1, 8)):
+                mixed.insert(draw.randrange(len(mixed)), draw.choice(fillers))
+            texts.append(" ".join(mixed))
+    want = []
+    for i, text in enumerate(texts):
+        own, found = text.split(), {}
+        for notice, label in licenses.NOTICES.items():
+            words = notice.split()
+            share = max(len(set(words) & set(own[k : k + len(words)])) / len(set(words)) for k in range(len(own)))
+            if share >= 0.8:
+                found[label] = share
+        want.append((i, sorted(found), max(found.values(), default=0.0)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = licenses.license_labels(docs, base={}, names={}).select("doc_id", "labels", "score")
+    assert in_order(got.collect()) == in_order(want)
+    assert 0 < sum(not w[1] for w in want) < len(want)
+
+
 def test_url_rules_and_trees(spark):
     pages = spark.createDataFrame([(i, u) for i, u in enumerate([None, "no scheme", "http://A.example.ORG/es/1?x", "https://b.example.org/en/12", "http://c.org", "http://x.com/de/1", "http://y.net/q"])], "page_id int, url string")
     got = {r.page_id: r for r in urls.judged(pages, urls.REPORT_RULES).collect()}
