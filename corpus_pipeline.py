@@ -15,7 +15,7 @@ from subpulse.llm.tables import shared_folder, table
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose words belong to a language that the labelled ones are in."""
+    """Documents whose words belong to languages that the labelled ones are in."""
     return language.keep_identified(docs)
 
 

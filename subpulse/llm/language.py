@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from subpulse.llm.tables import row_place, table, text_slices
 
 WORD = re.compile(r"[^\W\d_]+")
+#: The characters of WORD for Spark's own functions.
+LETTER = r"[\p{L}\p{Nl}\p{No}]"
 UNKNOWN = "und"
 TABLE_SIZE = 1 << 17
 FEATURES = 16
@@ -162,22 +164,31 @@ def _labelled(batch: pa.RecordBatch, chain: Chain) -> Iterator[tuple[np.ndarray,
 
 
 def predict(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """id column, lang_pred and score (its mean probability over all words) of every whole text.
+    """id column, lang_pred, score (its mean probability over all words) and certainty of every whole text.
 
-    Texts that are null or have no letters are `und` with score 0; so is everything if the field knows no language.
+    certainty is the mean probability of each word's own most probable language, so it is high for a text in several
+    known languages too.  Texts that are null or have no letters are `und` with score and certainty 0; so is everything
+    if the field knows no language.
     """
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    kind = T.StructType([T.StructField(id_column, rows.schema["id"].dataType), T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    kind = T.StructType([
+        T.StructField(id_column, rows.schema["id"].dataType),
+        T.StructField("lang_pred", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("certainty", T.DoubleType()),
+    ])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = np.full(batch.num_rows, UNKNOWN, object)
-            scores = np.zeros(batch.num_rows)
+            scores, certainty = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
             for at, words, starts, found in _labelled(batch, chain):
-                means = np.add.reduceat(found, starts, dtype=np.float64) / np.array([len(w) for w in words])[:, None]
+                sizes = np.array([len(w) for w in words])
+                means = np.add.reduceat(found, starts, dtype=np.float64) / sizes[:, None]
                 names[at] = np.array(chain.languages, object)[means.argmax(1)]
                 scores[at] = means.max(1).clip(0, 1)
-            yield pa.record_batch([batch.column("id"), pa.array(names, pa.string()), pa.array(scores)], names=kind.names)
+                certainty[at] = (np.add.reduceat(found.max(1), starts, dtype=np.float64) / sizes).clip(0, 1)
+            yield pa.record_batch([batch.column("id"), pa.array(names, pa.string()), pa.array(scores), pa.array(certainty)], names=kind.names)
 
     return rows.mapInArrow(label, kind)
 
@@ -230,13 +241,16 @@ def identify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
 
 
 def keep_identified(docs: DataFrame, least: float = 0.4, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """The documents whose language is recognised with at least that score, all their columns unchanged.
+    """The documents whose words are recognised with at least that certainty, all their columns unchanged.
 
+    The words may be in different languages.  If no document has a label to learn from, all that have letters stay.
     `docs` must be a table that reads the same way twice, for its rows are known by their position.
     """
     chain = fit_on_sample(docs.where(~held_out(docs[id_column])), text_column, lang_column)
+    if not chain.languages:
+        return docs.where(docs[text_column].rlike(LETTER))
     rows = docs.select(F.struct("*").alias("doc"), row_place(docs).alias("place"), docs[text_column].alias("text"))
-    known = predict(rows, chain, "place").where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    known = predict(rows, chain, "place").where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= least))
     return rows.join(known.select("place"), "place", "left_semi").select("doc.*")
 
 

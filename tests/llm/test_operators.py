@@ -249,6 +249,24 @@ def test_trees_judge_urls_without_a_rule(spark):
     assert len(got) == 50 and all((r.verdict == "block") == (r.page_id % 2 == 1) for r in got)
 
 
+def test_documents_in_several_languages_are_kept(spark, scratch_dir):
+    draw = random.Random(2)
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst"}
+
+    def text(language):
+        return " ".join("".join(draw.choices(letters[language], k=5)) for _ in range(60))
+
+    rows = [(i, text(x), x) for i, x in enumerate([*letters] * 30)]
+    rows += [(200, " ".join(map(text, letters)), None), (201, "12 ?", None), (202, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{scratch_dir}/t")
+    docs = spark.read.parquet(f"{scratch_dir}/t")
+    assert {r.doc_id for r in language.keep_identified(docs).collect()} == {*range(120), 200}
+
+    docs.withColumn("lang", F.lit(None).cast("string")).write.parquet(f"{scratch_dir}/unlabelled")
+    unlabelled = spark.read.parquet(f"{scratch_dir}/unlabelled")
+    assert {r.doc_id for r in language.keep_identified(unlabelled).collect()} == {*range(120), 200}
+
+
 def test_places_stay_when_the_number_of_cores_changes(spark, scratch_dir):
     spark.range(600).repartition(12).write.parquet(f"{scratch_dir}/t")
     stored = spark.read.parquet(f"{scratch_dir}/t")
