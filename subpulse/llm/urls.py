@@ -62,33 +62,39 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
-def judged(pages: DataFrame, rules: dict[str, str], url_column: str = "url", sample: int = 20_000, trees: int = 20, seed: int = 11) -> DataFrame:
+def judged(
+    pages: DataFrame, rules: dict[str, str], url_column: str = "url", sample: int = 20_000, trees: int = 20, seed: int = 11, id_column: str = "page_id"
+) -> DataFrame:
     """pages with host, path, rule, verdict and score added; columns of these names are replaced.
 
     A rule fits its host and all subdomains if the path starts with the rule's, and its verdict holds.  Other URLs are
-    judged by trees fitted on at most `sample` URLs that rules have judged; score is their probability of a block (1 or 0
-    where a rule decides).  If rules have judged no URLs, or all alike, the others share that verdict, or are allowed.
+    judged by trees fitted on at most `sample` rows that rules have judged; score is their probability of a block (1 or 0
+    where a rule decides).  How often a host suffix or domain is blocked is counted over all such rows.  If rules have
+    judged no URLs, or all alike, the others share that verdict, or are allowed.
     A null URL has an empty host and path and is judged like any other.
     """
     host, path = host_and_path(F.col("row")[url_column])
     rows = pages.select(F.struct("*").alias("row")).select("row", F.col("row")[url_column].alias("url"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("blocked", (F.col("ruled.verdict") == BLOCK).cast("double"))
 
-    # The sample bounds the rows of these tables and so what is sent to all tasks.
-    known = lexical_features(rows.where("ruled is not null").select("url", "host", "path", "blocked").orderBy(F.xxhash64("url"), "url").limit(sample))
+    known = lexical_features(rows.where("ruled is not null").select("url", "host", "path", "blocked", F.col("row")[id_column].alias("id")))
     overall = known.agg(F.avg("blocked")).first()[0]
     if overall in (None, 0.0, 1.0):
         scored = rows.withColumn("probability", F.lit(overall or 0.0))
     else:
-        known = known.persist()
         shares = [(c, known.groupBy(c).agg((F.sum("blocked") + overall * 2) / (F.count("*") + 2)).toDF(c, f"{c}_share")) for c in ("suffix", "domain")]
 
         def features(urls: DataFrame) -> DataFrame:
             for column, share in shares:
-                urls = urls.join(F.broadcast(share), column, "left").fillna(overall, [f"{column}_share"])
+                urls = urls.join(share, column, "left").fillna(overall, [f"{column}_share"])
             return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(urls)
 
-        model = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=4, seed=seed).fit(features(known))
+        # The id is part of the hash, so that copies of a URL are drawn one by one.  Sorted again after the joins, the
+        # sample gives the same trees each time.
+        order = ["draw", "url", "id"]
+        drawn = known.withColumn("draw", F.xxhash64("url", "id")).orderBy(*order).limit(sample)
+        known = features(drawn).orderBy(*order).limit(sample).persist()
+        model = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=4, seed=seed).fit(known)
         model.setRawPredictionCol("").setProbabilityCol("chances").setPredictionCol("")
         scored = model.transform(features(lexical_features(rows))).withColumn("probability", vector_to_array("chances")[1])
     verdict = F.coalesce("ruled.verdict", F.when(F.col("probability") > 0.5, BLOCK).otherwise(ALLOW))

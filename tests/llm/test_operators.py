@@ -249,6 +249,25 @@ def test_trees_judge_urls_without_a_rule(spark):
     assert len(got) == 50 and all((r.verdict == "block") == (r.page_id % 2 == 1) for r in got)
 
 
+def test_shares_of_domains_count_all_judged_urls(spark):
+    # Made-up addresses that differ only in their domain; most are of the first two.
+    rules = {f"{name}.com/r": verdict for pair in ("ab", "de", "fg") for name, verdict in ((pair, "allow"), (pair[::-1], "block"))}
+    rows = [f"http://{rule}{k}" for i, rule in enumerate(rules) for k in range(100, 400 if i < 2 else 104)]
+    rows += [f"http://{rule[:-1]}u{k}" for rule in rules for k in range(100, 103)]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
+    got = urls.judged(pages, rules, sample=40).where("rule is null").collect()
+    assert len(got) == 18 and all(r.verdict == rules[f"{r.host}/r"] for r in got)
+
+
+def test_frequent_urls_do_not_fill_the_sample(spark):
+    # Made-up addresses: two that are repeated many times, and new ones like either of them.
+    rows = ["http://h.good/page"] * 300 + [f"http://h.bad/{'9' * 20}"] * 300
+    rows += [f"http://new.net/{'9' * 20 if i % 2 else 'page'}" for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id int, url string")
+    got = urls.judged(pages, {"bad/": "block", "good/": "allow"}, sample=100).where("rule is null").collect()
+    assert len(got) == 20 and all((r.verdict == "block") == (r.page_id % 2 == 1) for r in got)
+
+
 def test_documents_in_several_languages_are_kept(spark, scratch_dir):
     draw = random.Random(2)
     letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst"}
