@@ -47,15 +47,15 @@ def row_place(docs: DataFrame) -> Column:
     return F.monotonically_increasing_id()
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[int, list[bytes]]]:
-    """(first row, texts as UTF-8) of consecutive rows that hold about SLICE_BYTES; null counts as empty."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """(first row, texts as UTF-8) of consecutive rows that hold about `limit` bytes; null counts as empty."""
     texts = batch.column(column).cast(pa.binary())
     start, held, size = 0, [], 0
     for i in range(len(texts)):
         text = texts[i].as_py() or b""
         held.append(text)
         size += len(text)
-        if size >= SLICE_BYTES:
+        if size >= limit:
             yield start, held
             start, held, size = i + 1, [], 0
     if held:
