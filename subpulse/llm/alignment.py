@@ -15,7 +15,6 @@ import json
 import os
 import re
 import uuid
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -95,48 +94,50 @@ class Aligner:
         self.a, self.b = ByteLevel(byte_level), Pieces(pieces)
         self._sizes = [np.array([len(t) for t in v.tokens]) for v in (self.a, self.b)]
         self._spaced = [np.array([t.startswith(b" ") for t in v.tokens]) for v in (self.a, self.b)]
-        # B's ids are kept as their complement, so that a window's ids alone tell which are whose.
-        self._size = {i: len(t) for i, t in enumerate(self.a.tokens)} | {~i: len(t) for i, t in enumerate(self.b.tokens)}
-        self._seen: dict[bytes, tuple[str, bytes]] = {}
+        # Every id as text inside a group and at the end of its part of the group.
+        self._names = [f"{i}{end}".encode("ascii") for v, ends in ((self.a, ",|"), (self.b, ",;")) for i in range(len(v.tokens)) for end in ends]
+        self._starts = np.cumsum(self._sizes[1]) - self._sizes[1]
+        self._pool = np.frombuffer(b"".join(self.b.tokens), np.uint8)
+        self._seen: dict[bytes, tuple[bytes, bytes]] = {}
 
-    def encode(self, text: bytes) -> tuple[np.ndarray, list[int]] | None:
+    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         """The ids of a text in both vocabularies, or None unless both give back its bytes after a space."""
         if not text:
             return None
         plain = text.decode("utf-8")
-        a, b = self.a.encode(" " + plain), self.b.encode(plain)
+        a, b = self.a.encode(" " + plain), np.array(self.b.encode(plain), np.int32)
         # Byte-level tokens are pieces of the text, so their length is enough to know that none is missing.
-        if self._sizes[0][a].sum() != len(text) + 1 or b"".join(map(self.b.tokens.__getitem__, b)) != b" " + text:
+        sizes = self._sizes[1][b]
+        if self._sizes[0][a].sum() != len(text) + 1 or sizes.sum() != len(text) + 1:
             return None
-        return a, b
-
-    def align_window(self, window: bytes) -> tuple[str, bytes]:
-        """The groups between shared ends as text, and the overlapping pairs as packed numbers, of a window's ids."""
-        size, ids = self._size, array("i", window).tolist()
-        half = next(i for i, x in enumerate(ids) if x < 0)
-        rest_a, rest_b = iter(ids[1:half]), iter(ids[half + 1 :])
-        a, b = ids[0], ids[half]
-        ahead, text_a, text_b, groups, pairs = size[a] - size[b], str(a), str(~b), [], []
-        while True:
-            pairs.append(a << 32 | ~b)
-            if ahead < 0:
-                a = next(rest_a)
-                ahead += size[a]
-                text_a += f",{a}"
-            elif ahead > 0:
-                b = next(rest_b)
-                ahead -= size[b]
-                text_b += f",{~b}"
-            else:
-                groups.append(f"{text_a}|{text_b}")
-                a = next(rest_a, None)
-                if a is None:
-                    return ";".join(groups), array("q", pairs).tobytes()
-                b = next(rest_b)
-                ahead, text_a, text_b = size[a] - size[b], str(a), str(~b)
+        back = self._pool[np.arange(len(text) + 1) + np.repeat(self._starts[b] - np.cumsum(sizes) + sizes, sizes)]
+        return (a, b) if back.tobytes() == b" " + text else None
+
+    def align_windows(self, windows: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """For each window, its groups of tokens between shared ends as text, and the pairs of tokens that overlap as packed numbers."""
+        ids = np.frombuffer(b"".join(windows), np.int32)
+        a, b = ids[ids >= 0], ~ids[ids < 0]
+        end_a, end_b = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
+        # Between two neighbouring ends, one token of each covers the text.
+        ends = np.union1d(end_a, end_b)
+        pairs = a[np.searchsorted(end_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(end_b, ends)]
+        last_a, last_b = end_b[np.searchsorted(end_b, end_a)] == end_a, end_a[np.searchsorted(end_a, end_b)] == end_b
+        groups_a, groups_b = np.append(0, np.flatnonzero(last_a) + 1), np.append(0, np.flatnonzero(last_b) + 1)
+        # Groups in order, each with the tokens of a before those of b.
+        order = np.empty(len(ids), np.int64)
+        order[np.arange(len(a)) + np.repeat(groups_b[:-1], np.diff(groups_a))] = 2 * a.astype(np.int64) + last_a
+        order[np.arange(len(b)) + np.repeat(groups_a[1:], np.diff(groups_b))] = 2 * (b.astype(np.int64) + len(self.a.tokens)) + last_b
+        names, packed = list(map(self._names.__getitem__, order.tolist())), pairs.tobytes()
+        token_ends = np.cumsum([len(w) // 4 for w in windows])
+        bytes_to = end_a[np.cumsum(np.add.reduceat(ids >= 0, np.append(0, token_ends[:-1]), dtype=np.int64)) - 1]
+        pair_ends = 8 * np.searchsorted(ends, bytes_to, "right")
+        start = first = 0
+        for end, last in zip(token_ends.tolist(), pair_ends.tolist()):
+            yield b"".join(names[start:end]), packed[first:last]
+            start, first = end, last
 
     def windows(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        """Where windows start in a, and the ids of each window, those of a before those of b.
+        """Where windows start in a, and each window's tuple of ids in packed form: those of a, then the complements of those of b.
 
         A window starts where tokens of both that begin with a space start at the same byte.
         """
@@ -160,22 +161,20 @@ class Aligner:
         known = [ids for ids in encoded if ids]
         if not known:
             return [NO_TOKENS] * len(texts)
-        starts, windows = self.windows(np.concatenate([a for a, _ in known]), np.concatenate([np.array(b, np.int32) for _, b in known]))
+        starts, windows = self.windows(*map(np.concatenate, zip(*known)))
         if len(self._seen) > REMEMBERED:
             self._seen.clear()
-        seen = self._seen
-        for window in windows:
-            if window not in seen:
-                seen[window] = self.align_window(window)
-        ends = np.searchsorted(starts, np.cumsum([len(a) for a, _ in known])).tolist()
+        if new := [w for w in dict.fromkeys(windows) if w not in self._seen]:
+            self._seen.update(zip(new, self.align_windows(new)))
+        ends = iter(np.searchsorted(starts, np.cumsum([len(a) for a, _ in known])).tolist())
         found, start = [], 0
         for ids in encoded:
-            if not ids:
+            if ids is None:
                 found.append(NO_TOKENS)
                 continue
-            end = ends.pop(0)
-            groups, packed = zip(*map(seen.__getitem__, windows[start:end]))
-            text, links, start = ";".join(groups).encode("ascii"), np.frombuffer(b"".join(packed), np.int64), end
+            end = next(ends)
+            groups, packed = zip(*map(self._seen.__getitem__, windows[start:end]))
+            text, links, start = b"".join(groups)[:-1], np.frombuffer(b"".join(packed), np.int64), end
             counts = len(ids[0]), len(ids[1]), text.count(b"|"), len(links)
             found.append((*counts, hashlib.sha256(text).hexdigest(), *np.unique(links, return_counts=True)))
         return found
