@@ -20,23 +20,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subpulse.llm.tables import cut_lineage, table, text_slices
+from subpulse.llm.tables import stored, table, text_slices
 
 #: Shares are whole numbers out of this many.
 SCALE = 1_000_000_000
 #: Terms numbered together; bounds the groups in which terms are sorted.
 NUMBERED = 1 << 12
 #: Counted terms, or sums of pairs, that a task holds before it sends them on.
-HELD = 1 << 18
+HELD = 1 << 19
 
 #: Bytes that belong to terms stay, with A-Z in lower case; all others become spaces.
 TERM_BYTES = bytes(b if b > 0x7F or chr(b).islower() else b + 32 if chr(b).isupper() else 0x20 for b in range(256))
 
 
-def term_counts(docs: DataFrame, lang_column: str = "lang", source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """lang, source, term, n (occurrences) and documents (that hold the term), with a null term for every group.
+def term_counts(
+    docs: DataFrame, lang_column: str = "lang", source_column: str = "source", text_column: str = "text", least: int = 10
+) -> DataFrame:
+    """lang, source, term, n (occurrences) and lang_n (those in the whole language), with a null term for every group.
 
-    Terms are runs of ASCII letters and all characters beyond ASCII.
+    Terms are runs of ASCII letters and all characters beyond ASCII.  Those that fewer than `least` documents of the
+    language hold are left out.
     """
     rows = docs.select(*[F.coalesce(docs[c], F.lit("")).alias(name) for c, name in ((lang_column, "lang"), (source_column, "source"), (text_column, "text"))])
     kind = "lang string, source string, term string, n long, documents long"
@@ -62,7 +65,11 @@ def term_counts(docs: DataFrame, lang_column: str = "lang", source_column: str =
             columns = [[lang] * len(terms), [source] * len(terms), pa.array(terms, pa.binary()).cast(pa.string()), [0, *n.values()], [0, *map(documents.get, n)]]
             yield pa.record_batch([pa.array(c) for c in columns], ["lang", "source", "term", "n", "documents"])
 
-    return rows.mapInArrow(counted, kind).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    # Tasks have added up their own counts, so all sources of a term can meet at once.
+    counts = rows.mapInArrow(counted, kind).repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    in_lang = Window.partitionBy("lang", "term")
+    held = counts.select("lang", "source", "term", "n", F.sum("n").over(in_lang).alias("lang_n"), F.sum("documents").over(in_lang).alias("held"))
+    return held.where(F.col("term").isNull() | (F.col("held") >= least)).drop("held")
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -141,26 +148,25 @@ def divergence(
     Null texts, languages and sources count as ''.  Sources without terms take part, and in a language without kept
     terms all pairs have value 0.  Repeated rows count each time.  Extra columns are ignored.
     """
-    counts = cut_lineage(term_counts(docs, lang_column, source_column, text_column))
+    counts = stored(term_counts(docs, lang_column, source_column, text_column, least))
     known = counts.where("term IS NOT NULL")
-    vocabulary = known.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("documents").alias("held")).where(F.col("held") >= least)
-    langs = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    vocabulary = known.select("lang", "term", "lang_n").distinct()
+    langs = stored(vocabulary.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total")))
     # Each term gets a block and a bit in it, near terms that are about as frequent.
     near = Window.partitionBy("lang", "bucket").orderBy(F.desc("lang_n"), "term")
     numbered = (
         vocabulary.join(langs, "lang")
         .withColumn("bucket", F.expr(f"pmod(xxhash64(term), terms div {NUMBERED} + 1)"))
         .withColumn("place", F.row_number().over(near) - 1)
-        .select("lang", "term", "lang_n", F.struct("bucket", F.expr("place div 64").alias("word")).alias("block"), F.expr("shiftleft(1L, place % 64)").alias("bit"))
+        .select("lang", "term", F.struct("bucket", F.expr("place div 64").alias("word")).alias("block"), F.expr("shiftleft(1L, place % 64)").alias("bit"))
     )
-    kept = cut_lineage(known.select("lang", "source", "term", "n").join(numbered, ["lang", "term"]))
-    groups = (
+    kept = stored(known.join(numbered, ["lang", "term"]))
+    groups = stored(
         counts.where("term IS NULL").select("lang", "source")
         .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
         .join(langs, "lang", "left")
         .select("lang", "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "terms", "lang_total")])
     )
-    groups = cut_lineage(groups)
 
     level = ["lang", "block", "source", "n", "terms"]
     present = kept.groupBy("lang", "block", "source", "n").agg(F.bit_or("bit").alias("terms"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -35,6 +36,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """cut_lineage for tables that are read column by column, or whose size decides how they are joined: written as Parquet."""
+    written = f"{shared_folder(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(written)
+    return df.sparkSession.read.schema(df.schema).parquet(written)
+
+
 def row_place(docs: DataFrame) -> Column:
     """A number for each row of a stored table, the same whenever the table is read again in this session.
 
