@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subpulse.operators import cleaning, customers, revenue, winback
 from subpulse.plans import acquisition as acq
-from subpulse.plans import board, corrections, geography, movement, renewals, retention, snapshot, trends
+from subpulse.plans import board, corrections, geography, movement, outlook, renewals, retention, snapshot, subscriptions, trends
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS
 from subpulse.sources.raw import ADS, BILLING, TRIALS, WEB
@@ -355,6 +355,32 @@ def month_progress(spark, folder, as_of=DEFAULTS.as_of, offset: int = 0) -> Data
     return movement.month_progress(spark, ws.ads, ws.trials, ws.billing, as_of, offset)
 
 
+def subscription_spells(spark, folder) -> DataFrame:
+    return subscriptions.subscription_spells(_ws(spark, folder).billing)
+
+
+def survival_curve(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
+    return subscriptions.survival_curve(_ws(spark, folder, as_of).facts, as_of)
+
+
+def daily_running_orders(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
+    return subscriptions.daily_running_orders(_ws(spark, folder).billing, as_of)
+
+
+def acquisition_payback(spark, folder, as_of=DEFAULTS.as_of, fx=DEFAULTS.fx) -> DataFrame:
+    ws = _ws(spark, folder)
+    return outlook.acquisition_payback(ws.ads, ws.billing, as_of, fx)
+
+
+def revenue_forecast(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
+    return outlook.revenue_forecast(spark, _ws(spark, folder).billing, as_of)
+
+
+def kpi_anomalies(spark, folder) -> DataFrame:
+    ws = _ws(spark, folder)
+    return outlook.kpi_anomalies(ws.ads, ws.web, ws.trials, ws.billing)
+
+
 # ---------------------------------------------------------------- board and listings
 
 def sheet_corrections(spark, folder) -> DataFrame:

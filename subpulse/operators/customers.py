@@ -63,6 +63,7 @@ def customer_facts(billing: DataFrame, as_of=DEFAULTS.as_of, days_per_month: flo
         F.count_if(paid & F.col("is_renewal")).alias("renewal_count"),
         F.min(F.when(paid, F.col("ordered_at"))).alias("first_order"),
         F.max(F.when(paid, F.col("ordered_at"))).alias("last_order"),
+        F.min(F.when(paid, F.col("valid_from"))).alias("first_day"),
         F.max(F.when(paid, F.col("valid_to"))).alias("last_validity_end"),
         F.max_by(
             F.when(paid, F.struct("row_id", "tier", "term")),

@@ -6,7 +6,7 @@ import pytest
 
 from subpulse import jobs
 from subpulse.operators import cleaning, customers, revenue, winback
-from subpulse.plans import acquisition, board, corrections, geography, movement, retention, trends
+from subpulse.plans import acquisition, board, corrections, geography, movement, outlook, retention, subscriptions, trends
 from subpulse.sources import raw
 from subpulse.streaming import feeds
 from tests.compare import assert_same, duck
@@ -36,6 +36,8 @@ REFERENCE_SQL = {
     "ingest_raw_exports": raw.INGEST_RAW_EXPORTS_SQL,
     "sheet_corrections": corrections.SHEET_CORRECTIONS_SQL,
     **movement.MOVEMENT_SQL,
+    **subscriptions.SUBSCRIPTION_SQL,
+    **outlook.OUTLOOK_SQL,
     **board.BOARD_SQL,
     **feeds.STREAM_SQL,
     **acquisition.ACQUISITION_SQL,
