@@ -537,3 +537,9 @@ def stream_trial_conversions(spark: SparkSession, folder: str, start=DEFAULTS.st
     from subpulse.streaming import feeds
 
     return feeds.stream_trial_conversions(spark, folder, _work(spark, "stream_trial_conversions", folder), _p(start, end))
+
+
+def trial_expiry_alerts(spark: SparkSession, folder: str, as_of=DEFAULTS.as_of) -> DataFrame:
+    from subpulse.streaming import feeds
+
+    return feeds.trial_expiry_alerts(spark, folder, _work(spark, "trial_expiry_alerts", folder), as_of)

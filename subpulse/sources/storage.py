@@ -10,7 +10,6 @@ operator's retention policy.
 
 from __future__ import annotations
 
-import json
 import tempfile
 import time
 import uuid
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 COMPLETE = "_COMPLETE"
-PARTS = "_PARTS"
 MONTH_PARTITION = "month_part"
 
 
@@ -78,31 +76,6 @@ def latest_version(spark: SparkSession, base: str, marker: str = SUCCESS) -> str
     return next((v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(v, marker))), None)
 
 
-def latest_parts(spark: SparkSession, base: str) -> dict[str, str]:
-    """The newest copy of every part folder (`name=value`) of a table written by write_parts."""
-    jvm, fs, hbase = _fs(spark, base)
-    days = [s.getPath().toString() for s in fs.listStatus(hbase)] if fs.exists(hbase) else []
-    for day in sorted(days, reverse=True):
-        if version := latest_version(spark, day, PARTS):
-            return {name: f"{base}/{path}" for name, path in json.loads(read_marker(spark, f"{version}/{PARTS}")).items()}
-    return {}
-
-
-def write_parts(spark: SparkSession, df: DataFrame, base: str, part_column: str, current: dict[str, str]) -> None:
-    """Write the parts in df as a new version, beside the `current` ones of latest_parts that it leaves as they are.
-
-    The version lists where every part of the table now lies, and versions are kept by day.  So finding the current
-    parts takes the list of days, that of the last day and one small file, however long the table has been growing.
-    """
-    day = f"day={time.strftime('%Y-%m-%d', time.gmtime())}"
-    version = write_version(spark, df, f"{base}/{day}", [part_column])
-    jvm, fs, hversion = _fs(spark, version)
-    names = [s.getPath().getName() for s in fs.listStatus(hversion) if s.isDirectory()]
-    kept = {name: path.removeprefix(f"{base}/") for name, path in current.items()}
-    written = {name: f"{day}/{version.rpartition('/')[2]}/{name}" for name in names}
-    write_marker(spark, f"{version}/{PARTS}", json.dumps(kept | written))
-
-
 def write_version(
     spark: SparkSession, df: DataFrame, base: str, partition_by: list[str] | None = None, fmt: str = "parquet"
 ) -> str:

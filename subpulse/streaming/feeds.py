@@ -2,31 +2,30 @@
 
 Exports arrive as new files in a folder.  Each job reads them with
 readStream, keeps its progress and aggregation state in a checkpoint, and
-either appends cleaned rows through the exactly-once file sink or upserts
-the keys a micro-batch changed into a versioned result table.  No
-watermark is set: late rows update their own day, month or customer
-whenever they arrive, so nothing bearing on a result is dropped.
-
-A result table is split into a fixed number of hash buckets of its key.
-An upsert writes a new version holding only the buckets a micro-batch
-touched (their old rows whose keys did not change, plus the changed rows)
-and a list of where the newest copy of every bucket lies, which readers follow.  So a micro-batch costs
-the size of the buckets it touches, not of the whole table, and a replayed
-micro-batch writes the same buckets again: restarts never double count.
+either appends cleaned rows through the exactly-once file sink or appends
+the keys a micro-batch changed to a result table.  No watermark is set:
+late rows update their own day, month or customer whenever they arrive, so
+nothing bearing on a result is dropped.
+
+A result table is plain Parquet that only grows: each row carries the
+number of the micro-batch that wrote it, and readers take the newest row of
+every key.  So a micro-batch costs what it changes, and a replayed
+micro-batch repeats rows of its own number: restarts never double count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subpulse.operators import cleaning
-from subpulse.operators.customers import is_paid
+from subpulse.operators.customers import paid_orders
 from subpulse.operators.revenue import mrr_shares
 from subpulse.plans.periods import Period
+from subpulse.settings import DEFAULTS, as_datetime
 from subpulse.sources.raw import ADS, BILLING, RAW_SCHEMAS, TRIALS, WEB, conform_schema
-from subpulse.sources.storage import latest_parts, matches, write_parts
+from subpulse.sources.storage import matches, path_exists
 
 
 def raw_schema(table: str) -> T.StructType:
@@ -57,67 +56,36 @@ def append_files(df: DataFrame, out: str, checkpoint: str, available_now: bool =
     return writer.start()
 
 
-UPSERT_BUCKET = "upsert_bucket"
-# Buckets of a per-customer result table; time-keyed tables (days, months) use fewer.
-CUSTOMER_BUCKETS = 64
-TIME_BUCKETS = 4
+BATCH = "batch"
 
 
-def bucket_of(keys: list[str], buckets: int):
-    """Hash bucket of a row's key, stable across runs and Spark versions."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def upsert_into(table_base: str, keys: list[str], finish=None, buckets: int = CUSTOMER_BUCKETS):
-    """foreachBatch function that upserts a micro-batch's rows by key.
-
-    Only the buckets the changed keys fall in are read and rewritten; the
-    list of touched buckets sent to the driver has at most `buckets` ids.
-    """
+def append_changes(table: str, finish=None):
+    """foreachBatch function that appends a micro-batch's changed rows to a table, with the batch's number."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = (finish(batch) if finish else batch).withColumn(UPSERT_BUCKET, bucket_of(keys, buckets)).persist()
-        try:
-            touched = [r[0] for r in changed.select(UPSERT_BUCKET).distinct().collect()]
-            if not touched:
-                return
-            parts = latest_parts(spark, table_base)
-            old_paths = sorted(parts[f"{UPSERT_BUCKET}={b}"] for b in touched if f"{UPSERT_BUCKET}={b}" in parts)
-            columns = [c for c in changed.columns if c != UPSERT_BUCKET]
-            new = changed
-            if old_paths:
-                old = spark.read.parquet(*old_paths).select(*columns).withColumn(UPSERT_BUCKET, bucket_of(keys, buckets))
-                changed_keys = changed.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
-                same_key = [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in keys]
-                new = old.join(changed_keys, same_key, "left_anti").unionByName(changed)
-            write_parts(spark, new, table_base, UPSERT_BUCKET, parts)
-        finally:
-            changed.unpersist()
+        changed = finish(batch) if finish else batch
+        changed.withColumn(BATCH, F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(table)
 
     return apply
 
 
-def upsert_stream(
-    df: DataFrame, table_base: str, keys: list[str], checkpoint: str, finish=None, available_now: bool = True,
-    buckets: int = CUSTOMER_BUCKETS,
-):
-    writer = (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_into(table_base, keys, finish, buckets))
-    )
+def keep_current(df: DataFrame, table: str, checkpoint: str, finish=None, available_now: bool = True):
+    """Start a stream that keeps a result table current.
+
+    Batches are numbered by the checkpoint, so a table and its checkpoint belong together.
+    """
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append_changes(table, finish))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _read_table(spark: SparkSession, base: str, schema: str) -> DataFrame:
-    """The current rows of an upserted table: the newest copy of every bucket."""
-    parts = latest_parts(spark, base)
-    if not parts:
+def current_rows(spark: SparkSession, table: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row of every key of a result table."""
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    names = [f.name for f in T._parse_datatype_string(schema).fields]
-    return spark.read.parquet(*sorted(parts.values())).select(*names)
+    newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(BATCH)))
+    rows = spark.read.schema(f"{schema}, {BATCH} BIGINT").parquet(table)
+    return rows.withColumn("age", newest).filter(F.col("age") == 1).drop("age", BATCH)
 
 
 def _read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -193,21 +161,21 @@ def stream_daily_feeds(spark: SparkSession, source: str, work: str) -> DataFrame
         )
 
     queries = [
-        upsert_stream(daily, f"{work}/daily", ["date"], f"{work}/_checkpoints/daily", finish, buckets=TIME_BUCKETS),
+        keep_current(daily, f"{work}/daily", f"{work}/_checkpoints/daily", finish),
         append_files(cleaning.ads_quarantine(ads_raw), f"{work}/ads_quarantine", f"{work}/_checkpoints/ads_quarantine"),
         append_files(cleaning.web_quarantine(web_raw), f"{work}/web_quarantine", f"{work}/_checkpoints/web_quarantine"),
     ]
     for q in queries:
         _run(q)
-    return _read_table(spark, f"{work}/daily", DAILY_SCHEMA)
+    return current_rows(spark, f"{work}/daily", ["date"], DAILY_SCHEMA)
 
 
 def stream_monthly_trials(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Monthly trial counts kept current; late sign-ups update their own month."""
     trials = cleaning.trials_clean(read_stream(spark, source, TRIALS))
     monthly = trials.groupBy(F.trunc("created_at", "month").alias("month")).agg(F.count(F.lit(1)).alias("trials"))
-    _run(upsert_stream(monthly, f"{work}/monthly_trials", ["month"], f"{work}/_checkpoints/monthly_trials", buckets=TIME_BUCKETS))
-    return _read_table(spark, f"{work}/monthly_trials", "month DATE, trials BIGINT")
+    _run(keep_current(monthly, f"{work}/monthly_trials", f"{work}/_checkpoints/monthly_trials"))
+    return current_rows(spark, f"{work}/monthly_trials", ["month"], "month DATE, trials BIGINT")
 
 
 def stream_mrr_by_month(spark: SparkSession, source: str, work: str) -> DataFrame:
@@ -218,8 +186,8 @@ def stream_mrr_by_month(spark: SparkSession, source: str, work: str) -> DataFram
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select("month", F.col("share_sum").cast("double").alias("mrr"))
 
-    _run(upsert_stream(monthly, f"{work}/mrr_by_month", ["month"], f"{work}/_checkpoints/mrr_by_month", finish, buckets=TIME_BUCKETS))
-    return _read_table(spark, f"{work}/mrr_by_month", "month DATE, mrr DOUBLE")
+    _run(keep_current(monthly, f"{work}/mrr_by_month", f"{work}/_checkpoints/mrr_by_month", finish))
+    return current_rows(spark, f"{work}/mrr_by_month", ["month"], "month DATE, mrr DOUBLE")
 
 
 CONVERSION_SCHEMA = (
@@ -227,50 +195,61 @@ CONVERSION_SCHEMA = (
 )
 
 
-def stream_trial_conversions(
-    spark: SparkSession, source: str, work: str, period: Period, window_days: int = 30
-) -> DataFrame:
-    """Forward conversion flags for a fixed period, kept current as both sheets arrive.
+def trials_and_payments(trials: DataFrame, paid: DataFrame) -> DataFrame:
+    """Per email, the trial with the smallest row_id and the time of the earliest paid order, from both streams.
 
-    Sign-ups and paid orders of the period are unioned into one keyed
-    stream and aggregated per email, so a late order can turn a flag true
-    and a late sign-up with a smaller row_id can replace the first trial.
+    A late order or a late trial row updates its own customer, in whatever order both arrive.
     """
-    trials = cleaning.trials_clean(read_stream(spark, source, TRIALS)).filter(period.has_time(F.col("created_at")))
-    billing = cleaning.billing_typed(read_stream(spark, source, BILLING))
-    paid = billing.filter(is_paid(F.col("tier"), F.col("amount")) & period.has_time(F.col("ordered_at")))
-    none_ts = F.lit(None).cast("timestamp_ntz")
-    t = trials.select(
-        cleaning.user_key(F.col("email")).alias("email"),
-        F.col("row_id").alias("trial_row_id"),
-        F.struct("row_id", "created_at", "channel").alias("trial"),
-        none_ts.alias("paid_at"),
-    )
+    email = cleaning.user_key(F.col("email")).alias("email")
+    trial = F.struct("row_id", "created_at", "channel")
+    t = trials.select(email, F.col("row_id").alias("trial_row_id"), trial.alias("trial"), F.lit(None).cast("timestamp_ntz").alias("paid_at"))
     p = paid.select(
-        cleaning.user_key(F.col("email")).alias("email"),
-        F.lit(None).cast("bigint").alias("trial_row_id"),
-        F.lit(None).cast("struct<row_id:bigint,created_at:timestamp_ntz,channel:string>").alias("trial"),
+        email, F.lit(None).cast("bigint").alias("trial_row_id"), F.lit(None).cast(t.schema["trial"].dataType).alias("trial"),
         F.col("ordered_at").alias("paid_at"),
     )
-    state = t.unionByName(p).groupBy("email").agg(
-        F.min_by("trial", "trial_row_id").alias("first_trial"),
-        F.min("paid_at").alias("first_paid_order"),
-    )
+    return t.unionByName(p).groupBy("email").agg(F.min_by("trial", "trial_row_id").alias("trial"), F.min("paid_at").alias("first_paid_order"))
+
+
+def stream_trial_conversions(
+    spark: SparkSession, source: str, work: str, period: Period, window_days: int = 30
+) -> DataFrame:
+    """Forward conversion flags for a fixed period, kept current as both sheets arrive."""
+    trials = cleaning.trials_clean(read_stream(spark, source, TRIALS)).filter(period.has_time(F.col("created_at")))
+    paid = paid_orders(cleaning.billing_typed(read_stream(spark, source, BILLING))).filter(period.has_time(F.col("ordered_at")))
 
     def finish(batch: DataFrame) -> DataFrame:
-        created, paid_at = F.col("first_trial.created_at"), F.col("first_paid_order")
-        conv = (paid_at >= created) & (paid_at <= created + F.expr(f"INTERVAL {int(window_days)} DAYS"))
-        return batch.filter(F.col("first_trial").isNotNull()).select(
-            "email",
-            F.col("first_trial.row_id").alias("row_id"),
-            F.col("first_trial.created_at").alias("created_at"),
-            F.col("first_trial.channel").alias("channel"),
-            "first_paid_order",
-            F.coalesce(conv, F.lit(False)).alias("converted"),
-        )
+        created, paid_at = F.col("created_at"), F.col("first_paid_order")
+        converted = (paid_at >= created) & (paid_at <= created + F.expr(f"INTERVAL {int(window_days)} DAYS"))
+        found = batch.filter(F.col("trial").isNotNull()).select("email", "trial.*", "first_paid_order")
+        return found.withColumn("converted", F.coalesce(converted, F.lit(False)))
+
+    _run(keep_current(trials_and_payments(trials, paid), f"{work}/trial_conversions", f"{work}/_checkpoints/trial_conversions", finish))
+    return current_rows(spark, f"{work}/trial_conversions", ["email"], CONVERSION_SCHEMA)
+
+
+FOLLOW_UP_SCHEMA = "email STRING, row_id BIGINT, created_at TIMESTAMP_NTZ, channel STRING, first_paid_order TIMESTAMP_NTZ"
 
-    _run(upsert_stream(state, f"{work}/trial_conversions", ["email"], f"{work}/_checkpoints/trial_conversions", finish))
-    return _read_table(spark, f"{work}/trial_conversions", CONVERSION_SCHEMA)
+
+def trial_expiry_alerts(spark: SparkSession, source: str, work: str, as_of=DEFAULTS.as_of, window_days: int = 30) -> DataFrame:
+    """Customers without a paid order `window_days` after their trial sign-up, as of a moment.
+
+    The stream keeps each customer's trial and first paid order current; the alerts are read from that.  So an alert
+    appears when its time has come, even if no row arrives, and a late order or an earlier trial row withdraws or
+    corrects it.  An order before the trial counts as one; an order without a readable time does not.
+    """
+    trials = cleaning.trials_clean(read_stream(spark, source, TRIALS))
+    paid = paid_orders(cleaning.billing_typed(read_stream(spark, source, BILLING))).filter(F.col("ordered_at").isNotNull())
+
+    def finish(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("trial").isNotNull()).select("email", "trial.*", "first_paid_order")
+
+    _run(keep_current(trials_and_payments(trials, paid), f"{work}/follow_up", f"{work}/_checkpoints/follow_up", finish))
+    customers = current_rows(spark, f"{work}/follow_up", ["email"], FOLLOW_UP_SCHEMA)
+    due = customers.withColumn("due_at", F.col("created_at") + F.expr(f"INTERVAL {int(window_days)} DAYS"))
+    unpaid = F.col("first_paid_order").isNull() | (F.col("first_paid_order") > F.col("due_at"))
+    return due.filter(unpaid & (F.col("due_at") < F.lit(as_datetime(as_of)).cast("timestamp_ntz"))).select(
+        "email", "row_id", "created_at", "due_at", "channel"
+    )
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -278,6 +257,7 @@ def stream_trial_conversions(
 
 def _reference_sql() -> dict[str, str]:
     from subpulse.operators.cleaning import with_clean
+    from subpulse.operators.customers import with_customers
     from subpulse.operators.revenue import MRR_BY_MONTH_SQL
     from subpulse.plans.acquisition import ACQUISITION_SQL
 
@@ -291,6 +271,12 @@ def _reference_sql() -> dict[str, str]:
         ),
         "stream_mrr_by_month": MRR_BY_MONTH_SQL,
         "stream_trial_conversions": ACQUISITION_SQL["trial_conversions"],
+        "trial_expiry_alerts": with_customers(f"""
+SELECT email, row_id, created_at, created_at + INTERVAL 30 DAY AS due_at, channel
+FROM (SELECT coalesce(email, '') AS email, arg_min(struct_pack(row_id, created_at, channel), row_id) AS t FROM trials_clean GROUP BY 1) c,
+     LATERAL (SELECT t.row_id, t.created_at, t.channel)
+WHERE created_at + INTERVAL 30 DAY < TIMESTAMP '{DEFAULTS.as_of}'
+  AND NOT EXISTS (FROM paid p WHERE p.email = c.email AND p.ordered_at <= created_at + INTERVAL 30 DAY)"""),
         "stream_daily_feeds": with_clean("""
 SELECT date, CAST(coalesce(a.impressions, 0) AS BIGINT) AS impressions, CAST(coalesce(a.clicks, 0) AS BIGINT) AS clicks,
        CAST(coalesce(a.cost, 0) AS DECIMAL(28,2)) AS cost, CAST(coalesce(w.sessions, 0) AS BIGINT) AS sessions,

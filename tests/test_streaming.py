@@ -1,6 +1,5 @@
 """Streams restart without losing or doubling rows and end equal to the batch reports."""
 
-import glob
 import os
 
 import pyarrow.parquet as pq
@@ -8,6 +7,7 @@ import pytest
 
 from subpulse import jobs
 from subpulse.plans.periods import Period
+from subpulse.sources.raw import RAW_SCHEMAS
 from subpulse.streaming import feeds
 from tests.compare import rows
 from tests.conftest import data_root
@@ -63,35 +63,43 @@ def test_streams_restart_and_match_batch(spark, arriving, scratch_dir):
     assert results["daily"].count() > 0
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
-    from subpulse.sources.storage import latest_parts
-
-    base = f"{scratch_dir}/upserted"
-    apply = feeds.upsert_into(base, ["k"], buckets=16)
-    first = spark.createDataFrame([(f"key{i}", i) for i in range(200)] + [(None, -1)], "k string, v int")
-    apply(first, 0)
-    assert len(latest_parts(spark, base)) == 16
-    change = spark.createDataFrame([("key7", 700), ("new", 1), (None, -2)], "k string, v int")
-    before = latest_parts(spark, base)
+def test_newest_row_of_every_key(spark, scratch_dir):
+    table, schema = f"{scratch_dir}/kept", "k string, v int"
+    assert feeds.current_rows(spark, table, ["k"], schema).collect() == []
+    apply = feeds.append_changes(table)
+    apply(spark.createDataFrame([(f"key{i}", i) for i in range(50)] + [(None, -1)], schema), 0)
+    change = spark.createDataFrame([("key7", 700), ("new", 1), (None, -2)], schema)
     apply(change, 1)
-    touched = spark.createDataFrame([("key7",), ("new",), (None,)], "k string").select(feeds.bucket_of(["k"], 16)).distinct().count()
-    assert len(set(latest_parts(spark, base).values()) - set(before.values())) == touched
     apply(change, 1)  # a replayed micro-batch
-    got = feeds._read_table(spark, base, "k STRING, v INT")
-    want = {(f"key{i}", i) for i in range(200) if i != 7} | {("key7", 700), ("new", 1), (None, -2)}
-    assert got.count() == len(want)
-    assert {(r.k, r.v) for r in got.collect()} == want
-
-
-def test_current_parts_come_from_one_list(spark, scratch_dir):
-    """A version names every current part, so earlier versions are never opened again."""
-    base = f"{scratch_dir}/listed"
-    apply = feeds.upsert_into(base, ["k"], buckets=4)
-    for epoch in range(4):
-        apply(spark.createDataFrame([(f"key{i}", epoch) for i in range(40 if epoch == 0 else 1)], "k string, v int"), epoch)
-    versions = sorted(glob.glob(f"{base}/day=*/v=*"))
-    assert len(versions) == 4
-    for version in versions[:-1]:
-        os.rename(f"{version}/_PARTS", f"{version}/_unlisted")
-    got = feeds._read_table(spark, base, "k STRING, v INT")
-    assert {(r.k, r.v) for r in got.collect()} == {(f"key{i}", 0 if i else 3) for i in range(40)}
+    apply(change.limit(0), 2)
+    got = [tuple(r) for r in feeds.current_rows(spark, table, ["k"], schema).collect()]
+    assert sorted(got, key=str) == sorted([(f"key{i}", i) for i in range(50) if i != 7] + [("key7", 700), ("new", 1), (None, -2)], key=str)
+
+
+def test_late_rows_correct_and_withdraw_alerts(spark, tmp_path):
+    """Made-up sign-ups and orders that arrive in two parts."""
+    order = {"package_name": "モバイル・ベーシック 1ヶ月", "business_name": "モバイル専用", "validity": "2024-01-05-2024-02-05", "order_type": "", "city": ""}
+
+    def arrive(part, trials, orders):
+        tables = {
+            "trial_signups": [{"row_id": i, "email": e, "created_at": t, "agent": "110", "city": ""} for i, e, t in trials],
+            "billing_orders": [{"row_id": i, "email": e, "ordered_at": t, "amount": a, **order} for i, e, t, a in orders],
+        }
+        for name, rows in tables.items():
+            columns = [f"{c} {t}" for c, t in RAW_SCHEMAS[name].items()]
+            frame = spark.createDataFrame([tuple(r[c.split()[0]] for c in columns) for r in rows], ", ".join(columns))
+            frame.coalesce(1).write.parquet(str(tmp_path / "in" / f"{name}-{part}.parquet"))
+
+    def alerts():
+        got = feeds.trial_expiry_alerts(spark, str(tmp_path / "in"), str(tmp_path / "work"), "2024-03-01").collect()
+        return {r.email: (r.row_id, str(r.due_at)) for r in got}
+
+    arrive(
+        1, [(5, "never", "2024-01-10 08:00"), (6, "late order", "2024-01-10"), (7, "early row", "2024-01-20"), (8, "soon", "2024-02-20"), (9, None, "2024-01-01")],
+        [(1, "never", "2024-02-09 08:01", "5"), (2, "late order", "junk", "5"), (3, "early row", "2024-01-25", "0")],
+    )
+    first = {"never": (5, "2024-02-09 08:00:00"), "late order": (6, "2024-02-09 00:00:00"), "early row": (7, "2024-02-19 00:00:00"), "": (9, "2024-01-31 00:00:00")}
+    assert alerts() == first
+    arrive(2, [(2, "early row", "2024-01-02"), (10, "never", "2023-01-01")], [(4, "late order", "2023-12-01", "5"), (5, "", "2024-01-31", "5")])
+    assert alerts() == {"never": first["never"], "early row": (2, "2024-02-01 00:00:00")}
+    assert alerts() == {"never": first["never"], "early row": (2, "2024-02-01 00:00:00")}
