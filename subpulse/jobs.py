@@ -389,64 +389,37 @@ def sheet_corrections(spark, folder) -> DataFrame:
     return snapshot.write_report(faults, _work(spark, "sheet_corrections", folder), [F.col("table"), F.col("row_id"), F.col("fault")])
 
 
-def board_inputs(ws: Workspace, period: Period) -> dict[str, DataFrame]:
-    """The seven period reports whose metrics the KPI board compares."""
+def period_reports(ws: Workspace, period: Period, fx: float = DEFAULTS.fx) -> dict[str, DataFrame]:
+    """Every period report of one period, keyed by report name."""
     spark = ws.spark
     funnel = acq.monetization_funnel(spark, ws.billing, ws.trials, period)
     churn = retention.period_churn(ws.churn_base, period)
     return {
         "ad_efficiency": acq.ad_efficiency(spark, ws.ads, period),
         "site_performance": acq.site_performance(spark, ws.web, period),
-        "conversion_kpis": acq.conversion_kpis(spark, ws.ads, ws.trials, ws.billing, period),
-        "own_vs_agency": acq.own_vs_agency(spark, ws.trials, ws.billing, period),
-        "monetization_funnel": funnel,
-        "period_churn": churn,
-        "net_user_change": retention.net_user_change(funnel, churn),
-    }
-
-
-def _board(period: Period, inputs: dict[str, DataFrame]) -> DataFrame:
-    return board.period_kpi_board(
-        period, inputs["ad_efficiency"], inputs["site_performance"], inputs["conversion_kpis"],
-        inputs["own_vs_agency"], inputs["monetization_funnel"], inputs["period_churn"], inputs["net_user_change"],
-    )
-
-
-def period_reports(ws: Workspace, period: Period, fx: float = DEFAULTS.fx) -> dict[str, DataFrame]:
-    """Every period report of one period, keyed by report name."""
-    spark = ws.spark
-    inputs = board_inputs(ws, period)
-    ad_eff, site, conv, own = (inputs[k] for k in ("ad_efficiency", "site_performance", "conversion_kpis", "own_vs_agency"))
-    funnel, churn, net = (inputs[k] for k in ("monetization_funnel", "period_churn", "net_user_change"))
-    return {
-        "ad_efficiency": ad_eff,
-        "site_performance": site,
         "device_sessions": acq.device_sessions(ws.web, period),
-        "conversion_kpis": conv,
+        "conversion_kpis": acq.conversion_kpis(spark, ws.ads, ws.trials, ws.billing, period),
         "channel_performance": acq.channel_performance(ws.trials, ws.billing, period),
-        "own_vs_agency": own,
+        "own_vs_agency": acq.own_vs_agency(spark, ws.trials, ws.billing, period),
         "agency_performance": acq.agency_performance(ws.trials, ws.billing, period),
         "acquisition_funnel": acq.acquisition_funnel(spark, ws.ads, ws.web, ws.trials, period),
         "monetization_funnel": funnel,
         "cac_vs_ltv": acq.cac_vs_ltv(spark, ws.ads, ws.billing, ws.trials, period, ws.users, fx),
         "period_churn": churn,
-        "net_user_change": net,
+        "net_user_change": retention.net_user_change(funnel, churn),
         "churn_by_plan": retention.churn_by_plan(ws.churn_base, period),
         "churn_by_country": retention.churn_by_country(ws.churn_base, period),
         "churn_by_channel": retention.churn_by_channel(ws.churn_base, period),
         "churn_tenure_histogram": retention.churn_tenure_histogram(spark, ws.churn_base, period),
         "country_summary": geography.country_summary(ws.billing, ws.trials, period),
         "us_region_breakdown": geography.us_region_breakdown(ws.billing, period),
-        "period_kpi_board": _board(period, inputs),
+        "period_kpi_board": board.period_kpi_board(spark, ws.ads, ws.web, ws.trials, ws.billing, period),
     }
 
 
-def period_kpi_board(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end, as_of=DEFAULTS.as_of) -> DataFrame:
-    # Seven period reports over the same orders and trials: clean them once,
-    # and build only the reports the board compares.
-    ws = _ws(spark, folder, as_of).written(_work(spark, "shared", folder))
-    period = _p(start, end)
-    return _board(period, board_inputs(ws, period))
+def period_kpi_board(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
+    ws = _ws(spark, folder)
+    return board.period_kpi_board(spark, ws.ads, ws.web, ws.trials, cleaning.billing_typed(ws.raw[BILLING]), _p(start, end))
 
 
 def period_order_details(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subpulse.functions.mathx import pct, ratio
+from subpulse.operators.cleaning import user_key
+from subpulse.operators.customers import is_paid, tenure_months
+from subpulse.plans.acquisition import ad_efficiency, site_performance
 from subpulse.plans.periods import CURRENT, PREVIOUS, Period
+from subpulse.settings import DEFAULTS
 
 # Metrics compared in points rather than in percent change.
 RATE_METRICS = ["ctr", "lp_share", "lp_engagement", "other_engagement", "cta_rate", "cvr", "conversion_rate", "churn_rate"]
@@ -48,32 +53,89 @@ def compare_periods(long_rows: DataFrame, period: Period) -> DataFrame:
     ).orderBy("metric")
 
 
-def period_kpi_board(
-    period: Period,
-    ad_eff: DataFrame,
-    site: DataFrame,
-    conv: DataFrame,
-    own_agency: DataFrame,
-    funnel: DataFrame,
-    churn: DataFrame,
-    net: DataFrame,
+def customer_kpis(
+    billing: DataFrame, trials: DataFrame, period: Period, window_days: int = DEFAULTS.conversion_window_days
 ) -> DataFrame:
-    """Every compared headline metric of a period against the one before."""
-    sides = own_agency.groupBy("period").agg(
-        F.max(F.when(F.col("side") == "own", F.col("trials"))).alias("trials_own"),
-        F.max(F.when(F.col("side") == "own", F.col("payers"))).alias("payers_own"),
-        F.max(F.when(F.col("side") == "agency", F.col("trials"))).alias("trials_agency"),
-        F.max(F.when(F.col("side") == "agency", F.col("payers"))).alias("payers_agency"),
+    """Every metric of orders, sign-ups and churn for both periods, from one pass over each table.
+
+    Orders and sign-ups are first added up per customer, in numbers of fixed width that Spark combines without sorting,
+    and meet once, one row per customer.
+    """
+    periods = {CURRENT: period, PREVIOUS: period.previous()}
+    paid = is_paid(F.col("tier"), F.col("amount"))
+    by_customer = user_key(F.col("email")).alias("email")
+
+    def each(column):
+        """The columns that `column` gives for both periods."""
+        return [c for name, p in periods.items() for c in column(name, p)]
+
+    orders = billing.groupBy(by_customer).agg(
+        F.sum(F.when(paid, F.col("amount"))).alias("ltv"),
+        F.min(F.when(paid, F.col("ordered_at"))).alias("first_order"),
+        F.max(F.when(paid, F.col("ordered_at"))).alias("last_order"),
+        F.max(F.when(paid, F.col("valid_to"))).alias("last_end"),
+        *each(lambda name, p: [
+            F.count_if(p.has_day(F.col("valid_from"))).alias(f"{name}_rows"),
+            F.count_if(p.has_day(F.col("valid_from")) & paid).alias(f"{name}_paid"),
+            F.min_by("ordered_at", F.when(p.has_time(F.col("ordered_at")), F.col("row_id"))).alias(f"{name}_ordered_at"),
+        ]),
+    )
+    signups = trials.groupBy(by_customer).agg(
+        F.min_by("is_own", "row_id").alias("is_own"),
+        F.min_by("created_at", "row_id").alias("created_at"),
+        *each(lambda name, p: [
+            F.count_if(p.has_time(F.col("created_at")) & F.col("is_own")).alias(f"{name}_own"),
+            F.count_if(p.has_time(F.col("created_at")) & ~F.col("is_own")).alias(f"{name}_agency"),
+        ]),
+    )
+    # Customers without a trial came through the support site, an own channel.
+    own = F.coalesce("is_own", F.lit(True))
+
+    def totals(name, p):
+        ordered_at, created, churned = F.col(f"{name}_ordered_at"), F.col("created_at"), p.has_day(F.col("last_end"))
+        new = (created <= ordered_at) & (created >= ordered_at - F.expr(f"INTERVAL {int(window_days)} DAYS"))
+        has_paid = F.col(f"{name}_paid") > 0
+        return [F.struct(
+            F.lit(name).alias("period"),
+            F.coalesce(F.sum(f"{name}_rows"), F.lit(0)).alias("order_rows"),
+            F.coalesce(F.sum(f"{name}_own"), F.lit(0)).alias("trials_own"),
+            F.coalesce(F.sum(f"{name}_agency"), F.lit(0)).alias("trials_agency"),
+            F.count_if(has_paid & own).alias("payers_own"),
+            F.count_if(has_paid & ~own).alias("payers_agency"),
+            F.count(ordered_at).alias("ordering_users"),
+            F.count_if(new).alias("new_users"),
+            F.count_if(churned).alias("churned"),
+            F.coalesce(F.avg(F.when(churned, tenure_months(F.col("first_order"), F.col("last_order")))), F.lit(0.0)).alias("avg_tenure"),
+            F.sum(F.when(churned, F.col("ltv"))).alias("churned_ltv"),
+            F.count_if(F.col("last_end") >= F.lit(p.start)).alias("base"),
+        )]
+
+    both = orders.join(signups, "email", "full").agg(F.array(*each(totals)).alias("both")).select(F.inline("both"))
+    trial_rows = F.col("trials_own") + F.col("trials_agency")
+    return both.select(
+        "*", trial_rows.alias("trials"), trial_rows.alias("trial_rows"),
+        (F.col("ordering_users") - F.col("new_users")).alias("renewals"), (F.col("new_users") - F.col("churned")).alias("net"),
+        pct(F.col("new_users"), trial_rows).alias("conversion_rate"),
+        ratio(F.col("churned_ltv"), F.col("churned")).alias("avg_ltv"), pct(F.col("churned"), F.col("base")).alias("churn_rate"),
+    )
+
+
+def period_kpi_board(spark: SparkSession, ads: DataFrame, web: DataFrame, trials: DataFrame, billing: DataFrame, period: Period) -> DataFrame:
+    """Every compared headline metric of a period against the one before; each table is read once."""
+    spent = ad_efficiency(spark, ads, period)
+    customers = customer_kpis(billing, trials, period).join(spent, "period").select(
+        "*", pct(F.col("trials"), F.col("clicks")).alias("cvr"), ratio(F.col("cost"), F.col("trials")).alias("cpa")
     )
     parts = [
-        _long(ad_eff, ["impressions", "clicks", "cost", "ctr", "cpc"]),
-        _long(site, ["total_sessions", "lp_sessions", "other_sessions", "lp_share", "lp_engagement",
-                     "other_engagement", "lp_duration", "other_duration", "cta_clicks", "cta_rate"]),
-        _long(conv, ["trials", "order_rows", "cvr", "cpa"]),
-        _long(sides, ["trials_own", "payers_own", "trials_agency", "payers_agency"]),
-        _long(funnel, ["ordering_users", "new_users", "renewals", "trial_rows", "conversion_rate"]),
-        _long(churn, ["churned", "avg_tenure", "avg_ltv", "base", "churn_rate"]),
-        _long(net, ["net"]),
+        _long(customers, [
+            "impressions", "clicks", "cost", "ctr", "cpc", "trials", "order_rows", "cvr", "cpa", "trials_own", "payers_own", "trials_agency",
+            "payers_agency", "ordering_users", "new_users", "renewals", "trial_rows", "conversion_rate", "churned", "avg_tenure", "avg_ltv",
+            "base", "churn_rate", "net",
+        ]),
+        _long(site_performance(spark, web, period), [
+            "total_sessions", "lp_sessions", "other_sessions", "lp_share", "lp_engagement", "other_engagement", "lp_duration",
+            "other_duration", "cta_clicks", "cta_rate",
+        ]),
     ]
     return compare_periods(reduce(DataFrame.unionByName, parts), period)
 
