@@ -123,6 +123,21 @@ TENURE_BANDS = [(1.5, "1ヶ月以下"), (3.5, "2〜3ヶ月"), (6.5, "4〜6ヶ月
 GAP_BANDS = [(7, "1週間以内"), (30, "1ヶ月以内"), (90, "3ヶ月以内"), (180, "6ヶ月以内"), (365, "1年以内"), (None, "1年超")]
 
 
+# All tiers of paid orders and all terms, for aggregates that carry them as numbers.
+PAID_TIERS = [*PLAN_TIERS, UNKNOWN]
+TERMS = [label for label, _ in TERM_RULES] + [TERM_OTHER]
+
+
+def label_code(label: Column, labels: list[str]) -> Column:
+    """The position of a label in a list, from 1."""
+    return F.array_position(F.array(*map(F.lit, labels)), label).cast("int")
+
+
+def label_of(code: Column, labels: list[str]) -> Column:
+    """The label that label_code gave this number."""
+    return F.try_element_at(F.array(*map(F.lit, labels)), code.cast("int"))
+
+
 def _has_any(col: Column, needles) -> Column:
     cond = F.lit(False)
     for n in needles:

@@ -17,7 +17,7 @@ from subpulse.plans import board, corrections, geography, movement, outlook, ren
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS
 from subpulse.sources.raw import ADS, BILLING, TRIALS, WEB
-from subpulse.sources.storage import work_folder, write_cleaned
+from subpulse.sources.storage import work_folder, write_checked, write_cleaned
 from subpulse.workspace import Workspace
 
 
@@ -36,8 +36,8 @@ def _p(start, end) -> Period:
 
 def billing_clean(spark: SparkSession, folder: str) -> DataFrame:
     ws = _ws(spark, folder)
-    rejected = cleaning.billing_quarantine(ws.raw[BILLING])
-    return write_cleaned(spark, ws.billing, rejected, _work(spark, "billing_clean", folder), "valid_from")
+    checked = cleaning.billing_checked(ws.raw[BILLING], ws.trials)
+    return write_checked(spark, checked, cleaning.REJECTED, _work(spark, "billing_clean", folder), "valid_from")
 
 
 def trials_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,9 +324,8 @@ def mrr_vs_lump_sum(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> Da
 
 
 def monthly_kpi_history(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
-    # Many monthly series over the same orders and trials: clean them once.
-    ws = _ws(spark, folder, as_of).written(_work(spark, "shared", folder))
-    return trends.monthly_kpi_history(ws.ads, ws.trials, ws.billing, ws.churn_base)
+    ws = _ws(spark, folder, as_of)
+    return trends.monthly_kpi_history(ws.ads, ws.trials, ws.billing, ws.users)
 
 
 def data_freshness(spark, folder) -> DataFrame:

@@ -89,13 +89,15 @@ def first_trial_channel(trials: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- billing
 
-def _billing_parsed(billing_raw: DataFrame) -> DataFrame:
+def _billing_parsed(billing_raw: DataFrame, *kept: Column) -> DataFrame:
+    """Every raw row typed, and after that the columns `kept` of the raw row."""
     pkg, biz = F.col("package_name"), F.col("business_name")
     staged = billing_raw.select(
         "row_id", "email", "package_name", "business_name", "validity", "order_type", "city",
         ustrip(F.col("validity")).alias("_validity"),
         ustrip(F.col("ordered_at")).alias("_ordered_at"),
         F.regexp_replace(ustrip(F.col("amount")), ",", "").alias("_amount"),
+        *kept,
     )
     return staged.select(
         "row_id",
@@ -114,6 +116,7 @@ def _billing_parsed(billing_raw: DataFrame) -> DataFrame:
         "city",
         rules.country(F.col("city")).alias("country"),
         rules.us_region(F.col("city")).alias("us_region"),
+        *staged.columns[10:],
     )
 
 
@@ -129,26 +132,42 @@ def billing_typed(billing_raw: DataFrame) -> DataFrame:
     return _billing_parsed(billing_raw).filter(F.col("valid_from").isNotNull())
 
 
-def billing_clean(billing_raw: DataFrame, trials: DataFrame) -> DataFrame:
-    """Typed order table with each order's trial channel.
+def with_channel(billing: DataFrame, trials: DataFrame) -> DataFrame:
+    """Orders with the channel of their customer's first trial, else the support site.
 
     trials is the cleaned trial table.  The per-email channel table is
     joined on the customer key; adaptive execution broadcasts it when its
     measured size allows and splits a hot email's partition otherwise.
     """
     channels = first_trial_channel(trials).withColumnRenamed("user_key", "email")
-    joined = billing_typed(billing_raw).join(channels, "email", "left").withColumn(
-        "channel", F.coalesce(F.col("channel"), F.lit(rules.SUPPORT_SITE))
-    )
-    return joined.select(*BILLING_CLEAN_COLUMNS)
+    return billing.join(channels, "email", "left").withColumn("channel", F.coalesce(F.col("channel"), F.lit(rules.SUPPORT_SITE)))
+
+
+def billing_clean(billing_raw: DataFrame, trials: DataFrame) -> DataFrame:
+    """Typed order table with each order's trial channel."""
+    return with_channel(billing_typed(billing_raw), trials).select(*BILLING_CLEAN_COLUMNS)
+
+
+def _no_start() -> Column:
+    return F.when(is_blank(F.col("validity")), F.lit("blank validity")).otherwise(F.lit("no readable validity start"))
 
 
 def billing_quarantine(billing_raw: DataFrame) -> DataFrame:
     """Raw order rows without a validity start, with the reason."""
-    start = validity_start(F.col("validity"))
-    return billing_raw.filter(start.isNull()).withColumn(
-        "reason", F.when(is_blank(F.col("validity")), F.lit("blank validity")).otherwise(F.lit("no readable validity start"))
-    )
+    return billing_raw.filter(validity_start(F.col("validity")).isNull()).withColumn("reason", _no_start())
+
+
+REJECTED = "rejected"
+
+
+def billing_checked(billing_raw: DataFrame, trials: DataFrame) -> DataFrame:
+    """billing_clean and billing_quarantine in one table, so that each cell is parsed once.
+
+    `rejected` holds the raw row and the reason where there is no validity start, and is null in all other rows.
+    """
+    raw = F.struct(*billing_raw.columns, _no_start().alias("reason"))
+    parsed = _billing_parsed(billing_raw, raw.alias("_raw")).withColumn(REJECTED, F.when(F.col("valid_from").isNull(), F.col("_raw")))
+    return with_channel(parsed, trials).select(*BILLING_CLEAN_COLUMNS, REJECTED)
 
 
 # ---------------------------------------------------------------- ads and web

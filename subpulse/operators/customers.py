@@ -44,8 +44,28 @@ def tenure_months(first: Column, last: Column, days_per_month: float = DEFAULTS.
 
 
 def _latest_key(ordered_at: Column, row_id: Column) -> Column:
-    # A null order time sorts last, so it is the latest; ties go to the greater row_id.
-    return F.struct(ordered_at.isNull().alias("untimed"), ordered_at.alias("t"), row_id.alias("r"))
+    """A number that orders paid rows by time, an unreadable time last, then by row_id.
+
+    Spark combines rows by a number of fixed width in a hash table; by a struct it would sort them all first.
+    """
+    wide = "decimal(38,0)"
+    rows = F.lit("20000000000000000000").cast("decimal(20,0)")  # more than there are row_ids
+    minutes = (F.unix_date(ordered_at.cast("date")).cast("bigint") * 24 + F.hour(ordered_at)) * 60 + F.minute(ordered_at)
+    micros = minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ordered_at) * 1_000_000).cast("bigint")
+    timed = (micros.cast("decimal(18,0)") * rows).cast(wide)
+    return (F.coalesce(timed, F.lit("1" + "0" * 37).cast(wide)) + row_id.cast("decimal(19,0)")).cast(wide)
+
+
+def _latest_plan(paid: Column) -> list[Column]:
+    """Aggregates for the row_id, tier and term of the latest paid row."""
+    key = F.when(paid, _latest_key(F.col("ordered_at"), F.col("row_id")))
+    code = rules.label_code(F.col("tier"), rules.PAID_TIERS) * 10 + rules.label_code(F.col("term"), rules.TERMS)
+    return [F.max_by("row_id", key).alias("latest_row"), F.max_by(code, key).alias("latest_code")]
+
+
+def _latest_tier_and_term() -> tuple[Column, Column]:
+    code = F.col("latest_code")
+    return rules.label_of(F.floor(code / 10), rules.PAID_TIERS), rules.label_of(code % 10, rules.TERMS)
 
 
 def customer_facts(billing: DataFrame, as_of=DEFAULTS.as_of, days_per_month: float = DEFAULTS.days_per_month) -> DataFrame:
@@ -65,10 +85,7 @@ def customer_facts(billing: DataFrame, as_of=DEFAULTS.as_of, days_per_month: flo
         F.max(F.when(paid, F.col("ordered_at"))).alias("last_order"),
         F.min(F.when(paid, F.col("valid_from"))).alias("first_day"),
         F.max(F.when(paid, F.col("valid_to"))).alias("last_validity_end"),
-        F.max_by(
-            F.when(paid, F.struct("row_id", "tier", "term")),
-            F.when(paid, _latest_key(F.col("ordered_at"), F.col("row_id"))),
-        ).alias("latest_paid"),
+        *_latest_plan(paid),
         F.max_by("country", "row_id").alias("last_country"),
     )
     category = rules.lifetime_category(F.col("has_tv"), F.col("has_mobile"))
@@ -79,7 +96,7 @@ def customer_facts(billing: DataFrame, as_of=DEFAULTS.as_of, days_per_month: flo
         tenure_months(F.col("first_order"), F.col("last_order"), days_per_month).alias("tenure_months"),
         (F.col("order_count") >= 2).alias("is_repeater"),
         F.coalesce(F.col("last_validity_end").cast("timestamp_ntz") < a, F.lit(False)).alias("is_churned"),
-        rules.full_plan(category, F.col("latest_paid.tier"), F.col("latest_paid.term")).alias("plan"),
+        rules.full_plan(category, *_latest_tier_and_term()).alias("plan"),
     )
 
 
@@ -107,9 +124,10 @@ def latest_user_plan(billing: DataFrame) -> DataFrame:
     latest = (
         paid_orders(billing)
         .groupBy(user_key(F.col("email")).alias("email"))
-        .agg(F.max_by(F.struct("row_id", "tier", "term"), _latest_key(F.col("ordered_at"), F.col("row_id"))).alias("l"))
+        .agg(*_latest_plan(F.lit(True)))
     )
-    return latest.select("email", "l.row_id", "l.tier", "l.term")
+    tier, term = _latest_tier_and_term()
+    return latest.select("email", F.col("latest_row").alias("row_id"), tier.alias("tier"), term.alias("term"))
 
 
 USER_LTV_COLUMNS = [

@@ -91,10 +91,11 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV cells exactly as typed: quoted commas, doubled quotes and line breaks stay, and a blank cell is ''.
 
-    Cells may hold line breaks, so Spark reads each file in one task: large exports should come as many files.
+    Cells may hold line breaks, so one task cuts each file into rows.  They are spread right after that, and all further
+    work runs in parallel; very large exports should still come as several files.
     """
     cells = spark.read.csv(path, header=True, inferSchema=False, multiLine=True, escape='"')
-    return cells.na.fill("")
+    return cells.hint("rebalance").na.fill("")
 
 
 def read_export(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:

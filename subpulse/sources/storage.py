@@ -114,6 +114,24 @@ def write_cleaned(spark: SparkSession, clean: DataFrame, rejected: DataFrame, ba
     return spark.read.parquet(f"{root}/clean").select(*clean.columns)
 
 
+def write_checked(spark: SparkSession, checked: DataFrame, rejected: str, base: str, month_of: str) -> DataFrame:
+    """write_cleaned for a table that still holds the rows to leave out, so that it is computed once.
+
+    The column `rejected` has the raw row of those, and is null in all others.  Both kinds lie in the same version folder,
+    as `part=clean`, with a folder per month, and `part=quarantine`.
+    """
+    root = f"{base.rstrip('/')}/{new_stamp()}"
+    part = F.when(F.col(rejected).isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    months = F.trunc(F.col(month_of), "month")
+    tagged = checked.withColumn("part", part).withColumn(MONTH_PARTITION, months).hint("rebalance", "part", MONTH_PARTITION)
+    tagged.write.mode("errorifexists").partitionBy("part", MONTH_PARTITION).parquet(f"{root}/orders")
+    write_marker(spark, f"{root}/{COMPLETE}", "")
+    clean = checked.drop(rejected)
+    if not path_exists(spark, f"{root}/orders/part=clean"):
+        return spark.createDataFrame([], clean.schema)
+    return spark.read.schema(clean.schema).parquet(f"{root}/orders/part=clean").select(*clean.columns)
+
+
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the directory that all executors share, named by spark.checkpoint.dir.
 

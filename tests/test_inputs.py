@@ -47,7 +47,11 @@ def test_cleaned_and_quarantined_rows_add_up(spark, job, table):
     folder = os.path.join(data_root(), "odd")
     for _ in range(2):  # a rerun doubles nothing
         clean = getattr(jobs, job)(spark, folder)
-    rejected = spark.read.parquet(clean.inputFiles()[0].split("/clean/")[0] + "/quarantine")
+    written = clean.inputFiles()[0]
+    if "/part=clean/" in written:
+        rejected = spark.read.parquet(written.split("/part=clean/")[0] + "/part=quarantine").select("rejected.*")
+    else:
+        rejected = spark.read.parquet(written.split("/clean/")[0] + "/quarantine")
     assert rejected.filter(F.col("reason").isNull()).count() == 0
     both = clean.select("row_id").unionAll(rejected.select("row_id"))
     assert rows(both.collect()) == rows(Workspace(spark, folder).raw[table].select("row_id").collect())
@@ -71,3 +75,20 @@ def test_plan_statistics_of_one_dominant_customer(spark):
 
 def test_work_folder_lies_under_the_shared_folder(spark):
     assert work_folder(spark, "a").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_latest_order_has_the_greatest_time_then_row(spark):
+    orders = [
+        ("a", 1, "2024-03-31 02:30:00", "1ヶ月"), ("a", 2, "2024-03-31 03:15:00", "12ヶ月"), ("b", 5, "2024-01-01", "3ヶ月"), ("b", 9, "2024-01-01", "1ヶ月"),
+        ("c", 3, None, "その他"), ("c", 2**62, "9999-12-31 23:59:59", "1ヶ月"), ("d", 7, "0001-01-01", "1ヶ月"), ("d", 2**63 - 1, "0001-01-01", "12ヶ月"),
+    ]
+    billing = spark.createDataFrame(orders, "email string, row_id long, t string, term string").select(
+        "email", "row_id", "term", F.col("t").cast("timestamp_ntz").alias("ordered_at"), F.lit("不明").alias("tier"), F.lit(1).cast("decimal(18,2)").alias("amount")
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")  # where 02:30 did not exist that day
+        got = {r.email: (r.row_id, r.tier, r.term) for r in customers.latest_user_plan(billing).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"a": (2, "不明", "12ヶ月"), "b": (9, "不明", "1ヶ月"), "c": (3, "不明", "その他"), "d": (2**63 - 1, "不明", "12ヶ月")}
