@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subpulse.llm.containment import LOWER, UPPER
@@ -18,6 +18,9 @@ from subpulse.llm.tables import table
 ALLOW, BLOCK = "allow", "block"
 FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "labels", "suffix_share", "domain_share"]
 
+#: Parts of the judged URLs; the blocked shares of each part are learned from the others.
+FOLDS = 5
+
 #: The rules of the standard URL report: a host with the start of a path, and the verdict on what they fit.
 REPORT_RULES = {
     "org/": ALLOW,
@@ -78,23 +81,32 @@ def judged(
     rows = rows.withColumn("ruled", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("blocked", (F.col("ruled.verdict") == BLOCK).cast("double"))
 
     known = lexical_features(rows.where("ruled is not null").select("url", "host", "path", "blocked", F.col("row")[id_column].alias("id")))
-    overall = known.agg(F.avg("blocked")).first()[0]
+    known = known.withColumn("draw", F.xxhash64("url", "id")).withColumn("fold", F.pmod(F.xxhash64("id", "url"), F.lit(FOLDS)))
+    overall, rows_known = known.agg(F.avg("blocked"), F.count("*")).first()
     if overall in (None, 0.0, 1.0):
         scored = rows.withColumn("probability", F.lit(overall or 0.0))
     else:
-        shares = [(c, known.groupBy(c).agg((F.sum("blocked") + overall * 2) / (F.count("*") + 2)).toDF(c, f"{c}_share")) for c in ("suffix", "domain")]
-
-        def features(urls: DataFrame) -> DataFrame:
-            for column, share in shares:
-                urls = urls.join(share, column, "left").fillna(overall, [f"{column}_share"])
+        def features(urls: DataFrame, *fold: str) -> DataFrame:
+            """With fold, blocked shares come from the other folds, so that no URL's own label is among its features."""
+            for column in ("suffix", "domain"):
+                counts = known.groupBy(column, "fold").agg(F.sum("blocked").alias("blocks"), F.count("*").alias("n"))
+                everywhere = Window.partitionBy(column)
+                blocks, n = F.sum("blocks").over(everywhere) - F.col("blocks"), F.sum("n").over(everywhere) - F.col("n")
+                if not fold:
+                    counts = counts.groupBy(column).agg(F.sum("blocks").alias("blocks"), F.sum("n").alias("n"))
+                    blocks, n = F.col("blocks"), F.col("n")
+                share = counts.select(column, *fold, ((blocks + overall * 2) / (n + 2)).alias(f"{column}_share"))
+                urls = urls.join(share, [column, *fold], "left").fillna(overall, [f"{column}_share"])
             return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(urls)
 
-        # The id is part of the hash, so that copies of a URL are drawn one by one.  Sorted again after the joins, the
-        # sample gives the same trees each time.
+        # The id is part of the hash, so that copies of a URL are drawn one by one.  Only rows below a limit that leaves
+        # about twice the sample are sorted.  Sorted again after the joins, the sample gives the same trees each time.
         order = ["draw", "url", "id"]
-        drawn = known.withColumn("draw", F.xxhash64("url", "id")).orderBy(*order).limit(sample)
-        known = features(drawn).orderBy(*order).limit(sample).persist()
-        model = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=4, seed=seed).fit(known)
+        limit = min(1.0, 2 * sample / rows_known) * 2.0**64 - 2.0**63
+        few = known.where(F.col("draw") <= limit) if 2 * sample < rows_known else known
+        drawn = features(few.orderBy(*order).limit(sample), "fold").orderBy(*order).limit(sample).persist()
+        model = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=4, seed=seed).fit(drawn)
+        drawn.unpersist()
         model.setRawPredictionCol("").setProbabilityCol("chances").setPredictionCol("")
         scored = model.transform(features(lexical_features(rows))).withColumn("probability", vector_to_array("chances")[1])
     verdict = F.coalesce("ruled.verdict", F.when(F.col("probability") > 0.5, BLOCK).otherwise(ALLOW))

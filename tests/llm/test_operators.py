@@ -309,3 +309,19 @@ def test_a_mix_can_be_mixed_again(docs):
 ])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_trees_judge_new_hosts_by_features_that_are_often_right(spark):
+    """3,400 made-up hosts with one URL each; digits in a URL tell the verdict in nine of ten cases."""
+    draw = random.Random(8)
+    rows, right = [], {}
+    for i in range(3400):
+        digits = i % 2 == 0
+        blocked = digits != (draw.random() < 0.1)
+        tail = "".join(draw.choices("0123456789" if digits else "abcdefghij", k=12))
+        rows.append((i, f"http://{''.join(draw.choices('klmnopqrst', k=9))}.com/{'zzz' if i < 400 else 'xxx' if blocked else 'yyy'}/{tail}"))
+        right[i] = "block" if digits else "allow"
+    pages = spark.createDataFrame(rows, "page_id int, url string")
+    got = urls.judged(pages, {"com/xxx": "block", "com/yyy": "allow"}).where("rule is null").collect()
+    assert len(got) == 400
+    assert sum(r.verdict == right[r.page_id] for r in got) >= 0.95 * 400
