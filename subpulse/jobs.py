@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subpulse.operators import cleaning, customers, revenue, winback
 from subpulse.plans import acquisition as acq
-from subpulse.plans import board, corrections, geography, movement, outlook, renewals, retention, snapshot, subscriptions, trends
+from subpulse.plans import attribution, board, corrections, geography, movement, outlook, renewals, retention, snapshot, subscriptions, trends
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS
 from subpulse.sources.raw import ADS, BILLING, TRIALS, WEB
@@ -366,6 +366,11 @@ def daily_running_orders(spark, folder, as_of=DEFAULTS.as_of) -> DataFrame:
     return subscriptions.daily_running_orders(_ws(spark, folder).billing, as_of)
 
 
+def channel_removal_effect(spark, folder) -> DataFrame:
+    ws = _ws(spark, folder)
+    return attribution.channel_removal_effect(ws.trials, cleaning.billing_typed(ws.raw[BILLING]))
+
+
 def acquisition_payback(spark, folder, as_of=DEFAULTS.as_of, fx=DEFAULTS.fx) -> DataFrame:
     ws = _ws(spark, folder)
     return outlook.acquisition_payback(ws.ads, ws.billing, as_of, fx)
