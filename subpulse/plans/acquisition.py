@@ -75,7 +75,7 @@ def site_performance(spark: SparkSession, web: DataFrame, period: Period) -> Dat
 
 def device_sessions(web: DataFrame, period: Period) -> DataFrame:
     """LP sessions per device in the period with each device's share."""
-    lp = web.filter((F.col("page_type") == "LP") & period.has_day(F.col("date")))
+    lp = period.rows(web, "date").filter(F.col("page_type") == "LP")
     per_device = lp.groupBy("device").agg(_sum0("sessions").alias("sessions"))
     # A handful of devices is left, so one task can total them.
     total = F.sum("sessions").over(Window.partitionBy())
@@ -297,8 +297,8 @@ def acquisition_funnel(spark: SparkSession, ads: DataFrame, web: DataFrame, tria
         ])
         return agg.select(F.inline(rows))
 
-    a = ads.filter(period.has_day(F.col("date")))
-    lp = web.filter(period.has_day(F.col("date")) & (F.col("page_type") == "LP"))
+    a = period.rows(ads, "date")
+    lp = period.rows(web, "date").filter(F.col("page_type") == "LP")
     t = trials.filter(period.has_time(F.col("created_at")))
     rows = (
         stages(a, [(1, "impressions", _sum0("impressions")), (2, "clicks", _sum0("clicks"))])
@@ -324,7 +324,7 @@ def cac_vs_ltv(
     The three inputs are one-row aggregates (ad cost, new conversions, mean
     value and repeater tenure), each bound as a single scalar subquery.
     """
-    cost = ads.filter(period.has_day(F.col("date"))).agg(_sum0("cost", "decimal(28,2)")).scalar()
+    cost = period.rows(ads, "date").agg(_sum0("cost", "decimal(28,2)")).scalar()
     rows = billing.filter(period.has_time(F.col("ordered_at")))
     new_users = _payers(rows, trials, [], DEFAULTS.conversion_window_days).agg(F.count_if("is_new")).scalar()
     value = users.agg(

@@ -156,7 +156,7 @@ def newest_first(time_column: str) -> list[Column]:
 
 def period_order_details(billing: DataFrame, period: Period) -> DataFrame:
     """Orders starting in the period."""
-    return billing.filter(period.has_day(F.col("valid_from"))).select(*ORDER_DETAIL_COLUMNS)
+    return period.rows(billing, "valid_from").select(*ORDER_DETAIL_COLUMNS)
 
 
 def period_trial_details(trials: DataFrame, period: Period) -> DataFrame:
@@ -166,12 +166,12 @@ def period_trial_details(trials: DataFrame, period: Period) -> DataFrame:
 
 def period_ad_details(ads: DataFrame, period: Period) -> DataFrame:
     """Daily ad rows of the period."""
-    return ads.filter(period.has_day(F.col("date"))).select(*AD_DETAIL_COLUMNS)
+    return period.rows(ads, "date").select(*AD_DETAIL_COLUMNS)
 
 
 def period_traffic_details(web: DataFrame, period: Period) -> DataFrame:
     """Daily site traffic rows of the period."""
-    return web.filter(period.has_day(F.col("date"))).select(*TRAFFIC_DETAIL_COLUMNS)
+    return period.rows(web, "date").select(*TRAFFIC_DETAIL_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -21,7 +21,7 @@ def country_summary(billing: DataFrame, trials: DataFrame, period: Period, keep_
     countries with trials only are absent; keep_trial_only keeps them.
     """
     users = (
-        billing.filter(period.has_day(F.col("valid_from")))
+        period.rows(billing, "valid_from")
         .groupBy("country")
         .agg(F.count_distinct(user_key(F.col("email"))).alias("users"))
     )
@@ -36,7 +36,7 @@ def country_summary(billing: DataFrame, trials: DataFrame, period: Period, keep_
 
 def us_region_breakdown(billing: DataFrame, period: Period) -> DataFrame:
     """Distinct US customers ordering in the period per coast region."""
-    us = billing.filter(period.has_day(F.col("valid_from")) & (F.col("country") == rules.USA))
+    us = period.rows(billing, "valid_from").filter(F.col("country") == rules.USA)
     return us.groupBy("us_region").agg(F.count_distinct(user_key(F.col("email"))).alias("users")).orderBy(
         F.desc("users"), "us_region"
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpulse.settings import DEFAULTS, as_date
+from subpulse.sources.storage import MONTH_PARTITION
 
 CURRENT = "current"
 PREVIOUS = "previous"
@@ -77,6 +78,16 @@ class Period:
         hi = dt.datetime.combine(self.end + dt.timedelta(days=1), dt.time())
         return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
 
+    def rows(self, df: DataFrame, column: str) -> DataFrame:
+        """Rows whose day in a column lies in the period.
+
+        A table stored with a folder for each month of that column is read from the folders of the period only.
+        """
+        inside = self.has_day(F.col(column))
+        if MONTH_PARTITION in df.columns:
+            inside &= F.col(MONTH_PARTITION).between(F.lit(self.start.replace(day=1)), F.lit(self.end))
+        return df.filter(inside)
+
     def contains(self, col: Column, kind: str) -> Column:
         return self.has_time(col) if kind == "time" else self.has_day(col)
 
@@ -86,7 +97,8 @@ def tag_periods(df: DataFrame, col: str, period: Period, kind: str = "day") -> D
     prev = period.previous()
     c = F.col(col)
     both = Period(prev.start, period.end)
-    return df.filter(both.contains(c, kind)).withColumn(
+    rows = df.filter(both.has_time(c)) if kind == "time" else both.rows(df, col)
+    return rows.withColumn(
         "period", F.when(period.contains(c, kind), F.lit(CURRENT)).otherwise(F.lit(PREVIOUS))
     )
 

@@ -21,7 +21,7 @@ from subpulse.operators import customers, revenue
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS, as_datetime
 from subpulse.sources.storage import (
-    COMPLETE, MONTH_PARTITION, latest_version, new_stamp, read_marker, write_marker, write_months,
+    COMPLETE, latest_version, new_stamp, read_marker, write_marker, write_months,
     write_version,
 )
 from subpulse.workspace import Workspace
@@ -39,8 +39,7 @@ def _write(df: DataFrame, path: str, partition: str | None = None) -> None:
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop(MONTH_PARTITION) if MONTH_PARTITION in df.columns else df
+    return spark.read.parquet(path)
 
 
 def _counts(spark: SparkSession, root: str, names: list[str], label: str) -> DataFrame:
@@ -71,9 +70,8 @@ def snapshot_workspace(spark: SparkSession, out_base: str) -> Workspace:
 
     The cleaned tables and customer models are read from the written
     Parquet files instead of being rebuilt from the raw exports, with the
-    as_of the snapshot was built for.  Period filters on the typed time
-    columns are pushed into the scans and skip row groups by their min/max
-    statistics; the month folders keep each file to one month.  The raw
+    as_of the snapshot was built for.  Period reports open only the month
+    folders of their period, and the tables keep the month as an extra column for that.  The raw
     exports are not part of a snapshot, so the load checks and rule
     listings still run on a folder of exports.
     """

@@ -46,7 +46,7 @@ def _month(col: str):
 
 def monthly_ads(ads: DataFrame, period: Period) -> DataFrame:
     w = period.year_before()
-    agg = ads.filter(w.has_day(F.col("date"))).groupBy(_month("date")).agg(
+    agg = w.rows(ads, "date").groupBy(_month("date")).agg(
         F.coalesce(F.sum("impressions"), F.lit(0).cast("bigint")).alias("impressions"),
         F.coalesce(F.sum("clicks"), F.lit(0).cast("bigint")).alias("clicks"),
         F.coalesce(F.sum("cost"), F.lit(0).cast("decimal(28,2)")).alias("cost"),
@@ -56,7 +56,7 @@ def monthly_ads(ads: DataFrame, period: Period) -> DataFrame:
 
 def monthly_sessions(web: DataFrame, period: Period) -> DataFrame:
     w = period.year_before()
-    rows = web.filter(w.has_day(F.col("date")))
+    rows = w.rows(web, "date")
 
     def series(page_type: str, prefix: str) -> DataFrame:
         agg = rows.filter(F.col("page_type") == page_type).groupBy(_month("date")).agg(
@@ -80,7 +80,7 @@ def monthly_trials(trials: DataFrame, period: Period) -> DataFrame:
 
 def monthly_orders(billing: DataFrame, period: Period) -> DataFrame:
     w = period.year_before()
-    agg = billing.filter(w.has_day(F.col("valid_from"))).groupBy(_month("valid_from")).agg(
+    agg = w.rows(billing, "valid_from").groupBy(_month("valid_from")).agg(
         F.count(F.lit(1)).alias("order_rows")
     )
     return fill_months(agg, {"order_rows": 0})
@@ -93,7 +93,7 @@ def mrr_vs_lump_sum(billing: DataFrame, period: Period, mrr: DataFrame | None =
     m = mrr.filter((F.col("month") >= F.lit(w.start)) & (F.col("month") <= F.lit(w.end))).select(
         "month", round1(F.col("mrr")).alias("mrr")
     )
-    lump = billing.filter(w.has_day(F.col("valid_from"))).groupBy(_month("valid_from")).agg(
+    lump = w.rows(billing, "valid_from").groupBy(_month("valid_from")).agg(
         F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("lump_sum")
     )
     lump = fill_months(lump, {"lump_sum": 0})

@@ -1,9 +1,10 @@
 """Reports over a written snapshot equal the same reports over the raw exports."""
 
 import os
+import re
 
 from subpulse import jobs
-from subpulse.plans import retention, snapshot, trends
+from subpulse.plans import geography, retention, snapshot, trends
 from subpulse.plans.periods import Period
 from subpulse.workspace import Workspace
 from tests.compare import rows
@@ -34,3 +35,16 @@ def test_reports_over_snapshot_match_raw(spark, scratch_dir):
     assert rows(retention.resubscription_summary(snap.resubs, snap.users).collect()) == rows(
         retention.resubscription_summary(raw.resubs, raw.users).collect()
     )
+
+
+def test_period_reports_read_only_their_months(spark):
+    folder = os.path.join(data_root(), "odd")
+    jobs.build_snapshot(spark, folder)
+    snap = jobs.snapshot_workspace(spark, folder)
+    period = Period.of("2024-04-10", "2024-05-20")
+    quarter = geography.us_region_breakdown(snap.billing, period)
+    plan = quarter._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)[1]
+    assert "month_part" in filters and "2024-04-01" in filters and "2024-05-20" in filters
+    months = period.rows(snap.billing, "valid_from").select("month_part").distinct().collect()
+    assert sorted(str(r.month_part) for r in months) == ["2024-04-01", "2024-05-01"]
