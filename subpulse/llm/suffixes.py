@@ -1,8 +1,10 @@
-"""Removing long strings that a corpus repeats, by a distributed suffix array.
+"""Removing long strings that a corpus repeats, by bringing equal suffixes together.
 
 Suffixes are named by two tokens: the hashes of the first and the second half of their leading bytes.  Sampled
 splitters divide the suffixes into ranges by these tokens, each range sorts its suffixes by multikey quicksort, and
 equal strings end up as neighbours.  A splitter is a whole name, so equal suffixes never lie on both sides of a boundary.
+Ranges are thus ordered by hashes and not by the text itself: to find repeats that is enough, and sending the hashes
+takes a small part of what sending the leading bytes of every suffix would.
 
 Naming every suffix of a corpus would take many times its size.  So a text is first cut into stretches of neighbouring
 suffixes, at places that its own bytes determine, and only two strings are named for each stretch: the core, which all
