@@ -30,9 +30,13 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "url_key string, captured_at string, record_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, archive string, position long"
 
 
-def write_archives(pages: DataFrame, folder: str, id_column: str, url: Column, payload: Column, captured_at: Column) -> None:
+def write_archives(
+    pages: DataFrame, folder: str, id_column: str, url: Column, payload: Column, captured_at: Column, most_records: int = 10_000
+) -> None:
     """Write a WARC record for each row of pages to gzip files in a new folder.
 
+    No file holds more than `most_records` records, as each is later read as a whole; Spark reads files of up to 2 GB.
+
     Of rows with equal payloads of LEAST_REVISIT_BYTES or more, the one with the largest id is a response and the others
     refer to it; of equal ids, one is.  A null payload is empty, a null URL is left out.  Record ids are
     `urn:capture:ID:PLACE`, with an empty ID for null.
@@ -62,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str, url: Column, p
         # The writer ends every row with a line feed, which completes the record's two empty lines.
         F.lit("\r\n\r"),
     )
-    rows.join(revisits, "place", "left").select(text.alias("value")).write.text(folder, compression="gzip")
+    rows.join(revisits, "place", "left").select(text.alias("value")).write.option("maxRecordsPerFile", most_records).text(folder, compression="gzip")
 
 
 def records(archive: io.BufferedIOBase) -> Iterator[tuple[int, dict[str, str], bytes]]:

@@ -325,3 +325,13 @@ def test_trees_judge_new_hosts_by_features_that_are_often_right(spark):
     got = urls.judged(pages, {"com/xxx": "block", "com/yyy": "allow"}).where("rule is null").collect()
     assert len(got) == 400
     assert sum(r.verdict == right[r.page_id] for r in got) >= 0.95 * 400
+
+
+def test_many_small_archives_are_all_read(spark, scratch_dir):
+    pages = spark.range(95).select("id", F.concat(F.lit("http://a.org/"), "id").alias("url"), F.repeat(F.lit("x"), F.col("id").cast("int") * 30).alias("html"))
+    pages.coalesce(2).write.parquet(f"{scratch_dir}/pages")
+    pages = spark.read.parquet(f"{scratch_dir}/pages")
+    archives.write_archives(pages, f"{scratch_dir}/w", "id", F.col("url"), F.col("html"), F.timestamp_seconds("id"), most_records=10)
+    got = archives.capture_index(spark, f"{scratch_dir}/w")
+    assert got.select("archive").distinct().count() >= 10
+    assert sorted(r.payload_bytes for r in got.collect()) == [30 * i for i in range(95)]
