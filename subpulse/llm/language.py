@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,24 +24,37 @@ from pyspark.sql import types as T
 
 from subpulse.llm.tables import row_place, table, text_slices
 
-WORD = re.compile(r"[^\W\d_]+")
+#: A word, or a piece of a longer run of letters, as scripts without spaces have them.
+WORD = re.compile(r"[^\W\d_]{1,24}")
 #: The characters of WORD for Spark's own functions.
 LETTER = r"[\p{L}\p{Nl}\p{No}]"
 UNKNOWN = "und"
 TABLE_SIZE = 1 << 17
-FEATURES = 16
+#: Equally likely outcomes when a text is drawn for the sample.
+DRAWS = 1 << 30
 #: Distinct words whose scores a worker remembers before it starts anew.
 REMEMBERED = 300_000
 
 
 def word_features(word: str) -> list[int]:
-    """Rows of the weight table for a word: itself, its affixes and its 1- to 3-grams; row 0 is a filler."""
+    """Rows of the weight table for a word: itself, its affixes, its trigrams and its single letters beyond a to z."""
     word = word.lower()
-    marked = f"<{word[:40]}>"
+    marked = f"<{word}>"
     found = {f"w{word}", f"p{word[:2]}", f"p{word[:3]}", f"s{word[-2:]}", f"s{word[-3:]}"}
     found |= {marked[i : i + 3] for i in range(len(marked) - 2)} | {f"1{letter}" for letter in word if letter > "z"}
-    rows = sorted({1 + xxhash.xxh3_64_intdigest(x) % (TABLE_SIZE - 1) for x in found})[:FEATURES]
-    return rows + [0] * (FEATURES - len(rows))
+    return sorted({xxhash.xxh3_64_intdigest(x) % TABLE_SIZE for x in found})
+
+
+def joined_features(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all words one after another, and how many each word has."""
+    features = [word_features(word) for word in words]
+    sizes = np.fromiter(map(len, features), np.int64, len(features))
+    return np.fromiter(itertools.chain.from_iterable(features), np.int64, int(sizes.sum())), sizes
+
+
+def summed(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Language scores of words with these joined features."""
+    return np.add.reduceat(weights[features], np.cumsum(sizes) - sizes)
 
 
 @dataclass
@@ -64,7 +77,7 @@ class Chain:
         if new := [w for w in set(words) if w not in self.scores]:
             held = len(self.scores)
             self.scores.update((w, held + i) for i, w in enumerate(new))
-            added = [self.weights[np.array([word_features(w) for w in new[i : i + 20_000]])].sum(1) for i in range(0, len(new), 20_000)]
+            added = [summed(self.weights, *joined_features(new[i : i + 20_000])) for i in range(0, len(new), 20_000)]
             self.rows = np.concatenate([self.rows.reshape(-1, len(self.languages)), *added]).astype(np.float32)
         return self.rows[np.fromiter(map(self.scores.__getitem__, words), np.int64, len(words))]
 
@@ -98,7 +111,7 @@ def marginals(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarra
     return ahead / ahead.sum(1, keepdims=True)
 
 
-def fit(texts: list[tuple[str, str]], rounds: int = 6, length: int = 48, most_words: int = 250_000, seed: int = 3) -> Chain:
+def fit(texts: list[tuple[str, str]], rounds: int = 6, length: int = 48, seed: int = 3) -> Chain:
     """Fit a field on (text, language) pairs by stochastic gradient with per-weight step sizes.
 
     Training sequences are runs of 4 to `length` words of several texts put end to end, so that transitions between
@@ -109,13 +122,11 @@ def fit(texts: list[tuple[str, str]], rounds: int = 6, length: int = 48, most_wo
     count = len(languages)
     chain = Chain(languages, np.zeros((TABLE_SIZE, count), np.float32), np.zeros((count, count), np.float32))
     runs: list[tuple[list[str], int]] = []
-    total = 0
     for i in rng.permutation(len(texts)):
         words = WORD.findall(texts[i][0])
-        while words and total < most_words:
+        while words:
             cut = int(rng.integers(4, length + 1))
             runs.append((words[:cut], languages.index(texts[i][1])))
-            total += len(words[:cut])
             words = words[cut:]
     if not runs:
         return chain
@@ -123,21 +134,22 @@ def fit(texts: list[tuple[str, str]], rounds: int = 6, length: int = 48, most_wo
     known: dict[str, int] = {}
     words = np.array([known.setdefault(w, len(known)) for run, _ in runs for w in run])
     truth = np.repeat([language for _, language in runs], [len(run) for run, _ in runs])
-    features = np.array([word_features(w) for w in known])
+    features, counts = joined_features(known)
+    offsets = np.cumsum(counts) - counts
     lengths = np.array([sum(len(run) for run, _ in runs[i : i + 3]) for i in range(0, len(runs), 3)])
     starts = np.r_[0, np.cumsum(lengths)]
     squares, crossing = np.full_like(chain.weights, 1e-2), np.full_like(chain.transitions, 1e-2)
     for _ in range(rounds):
         for i in range(0, len(lengths), 32):
             part = slice(starts[i], starts[min(i + 32, len(lengths))])
-            rows, sizes, right = features[words[part]], lengths[i : i + 32], truth[part]
-            found = marginals(chain.weights[rows].sum(1), sizes, chain.transitions)
+            own, sizes, right = counts[words[part]], lengths[i : i + 32], truth[part]
+            rows = features[np.repeat(offsets[words[part]] - np.cumsum(own) + own, own) + np.arange(own.sum())]
+            found = marginals(summed(chain.weights, rows, own), sizes, chain.transitions)
             error = -found
             error[np.arange(len(right)), right] += 1
             touched, back = np.unique(rows, return_inverse=True)
             slope = np.zeros((len(touched), count), np.float32)
-            np.add.at(slope, back.reshape(rows.shape), error[:, None, :].astype(np.float32))
-            slope[touched == 0] = 0
+            np.add.at(slope, back, np.repeat(error, own, axis=0).astype(np.float32))
             squares[touched] += slope**2
             chain.weights[touched] += 0.3 * slope / np.sqrt(squares[touched]) - 1e-5 * chain.weights[touched]
             inner = np.ones(len(right), bool)
@@ -217,14 +229,25 @@ def language_runs(docs: DataFrame, chain: Chain, id_column: str = "doc_id", text
     return rows.mapInArrow(label, kind)
 
 
-def fit_on_sample(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", most_texts: int = 3000, most_chars: int = 8000) -> Chain:
-    """Fit on about `most_texts` labelled texts of 1 to `most_chars` characters, drawn from the whole table."""
+def fit_on_sample(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", most_texts: int = 2400, most_chars: int = 600) -> Chain:
+    """Fit on a sample of about `most_texts` different labelled texts, an equal share for each language.
+
+    A language with fewer texts gives all it has.  Of a text longer than `most_chars` characters one piece of that length
+    is taken, from any place in it.  Hashes of the texts decide both, so the same rows give the same sample however they
+    are stored, and a text with many copies counts once.
+    """
+    text, draw = F.col("text"), F.col("draw")
     rows = labelled.select(labelled[text_column].alias("text"), labelled[lang_column].alias("lang"))
-    rows = rows.where(F.col("lang").isNotNull() & F.length("text").between(1, most_chars))
-    # Thinned out first, so that the tasks together send little more than what is taken.
-    drawn = rows.withColumn("draw", F.rand(seed=5)).where(F.col("draw") * rows.count() < 1.2 * most_texts)
-    chosen = drawn.orderBy("draw").limit(most_texts).collect()
-    return fit([(row.text, row.lang) for row in chosen])
+    rows = rows.where(F.col("lang").isNotNull() & (text != "")).withColumn("draw", F.xxhash64("text"))
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")).collect()
+    if not counts:
+        return fit([])
+    share = most_texts / len(counts)
+    limits = F.create_map(*(F.lit(x) for row in counts for x in (row.lang, int(min(1.0, share / row.texts) * DRAWS))))
+    start = F.pmod(F.shiftright(draw, 30), F.greatest(F.length(text) - most_chars + 1, F.lit(1))).cast("int") + 1
+    chosen = rows.where(F.pmod(draw, F.lit(DRAWS)) < limits[F.col("lang")])
+    pieces = chosen.select("lang", "draw", text.substr(start, F.lit(most_chars)).alias("piece")).distinct().collect()
+    return fit([(row.piece, row.lang) for row in sorted(pieces)])
 
 
 def held_out(id_: Column) -> Column:
