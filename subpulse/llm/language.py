@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,27 +28,41 @@ WORD = re.compile(r"[^\W\d_]{1,24}")
 #: The characters of WORD for Spark's own functions.
 LETTER = r"[\p{L}\p{Nl}\p{No}]"
 UNKNOWN = "und"
-TABLE_SIZE = 1 << 17
+TABLE_BITS = 17
+TABLE_SIZE = 1 << TABLE_BITS
+MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Equally likely outcomes when a text is drawn for the sample.
 DRAWS = 1 << 30
 #: Distinct words whose scores a worker remembers before it starts anew.
 REMEMBERED = 300_000
 
 
-def word_features(word: str) -> list[int]:
-    """Rows of the weight table for a word: itself, its affixes, its trigrams and its single letters beyond a to z."""
-    word = word.lower()
-    marked = f"<{word}>"
-    found = {f"w{word}", f"p{word[:2]}", f"p{word[:3]}", f"s{word[-2:]}", f"s{word[-3:]}"}
-    found |= {marked[i : i + 3] for i in range(len(marked) - 2)} | {f"1{letter}" for letter in word if letter > "z"}
-    return sorted({xxhash.xxh3_64_intdigest(x) % TABLE_SIZE for x in found})
+def _hashed(*letters: np.ndarray) -> np.ndarray:
+    """Hashes of strings that are given letter by letter."""
+    found = np.full(len(letters[0]), len(letters), np.uint64)
+    for letter in letters:
+        found = (found ^ letter) * MIX
+        found ^= found >> np.uint64(32)
+    return found * MIX
 
 
 def joined_features(words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The features of all words one after another, and how many each word has."""
-    features = [word_features(word) for word in words]
-    sizes = np.fromiter(map(len, features), np.int64, len(features))
-    return np.fromiter(itertools.chain.from_iterable(features), np.int64, int(sizes.sum())), sizes
+    """The features of one or more words, one word after another, and how many each word has.
+
+    A word has itself, its first and last three letters, its trigrams with both edges, and its single letters beyond
+    a to z.  Each is a row of the weight table.
+    """
+    letters = np.frombuffer(f"<{'><'.join(words)}>".lower().encode("utf-32-le"), np.uint32).astype(np.uint64)
+    starts, ends = np.flatnonzero(letters == ord("<")), np.flatnonzero(letters == ord(">"))
+    place = np.arange(len(letters)) - np.repeat(starts, ends - starts + 1)
+    # Every letter has room for two features; the edges of a word hold those of the whole word.
+    names, used = np.zeros((len(letters), 2), np.uint64), np.ones((len(letters), 2), bool)
+    names[1:-1, 0] = _hashed(letters[:-2], letters[1:-1], letters[2:])
+    names[:, 1], used[:, 1] = _hashed(letters), letters > ord("z")
+    names[starts, 0] = np.add.reduceat(_hashed(letters, place.astype(np.uint64)), starts)
+    names[starts, 1], used[starts, 1] = _hashed(*(letters[np.minimum(starts + i, ends)] for i in range(4))), True
+    names[ends, 0] = _hashed(*(letters[np.maximum(ends - i, starts)] for i in range(4)))
+    return (names[used] >> np.uint64(64 - TABLE_BITS)).astype(np.int64), np.add.reduceat(used.sum(1), starts)
 
 
 def summed(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:

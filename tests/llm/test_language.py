@@ -27,9 +27,10 @@ def test_every_letter_of_a_long_run_counts():
 def test_word_scores_sum_all_features():
     weights = np.random.default_rng(1).normal(size=(language.TABLE_SIZE, 3))
     words = ["a", "straightforwardness", "łódź", "日本語"]
-    want = [weights[language.word_features(word)].sum(0) for word in words]
-    assert np.allclose(language.summed(weights, *language.joined_features(words)), want)
-    assert len(language.word_features(words[1])) > 20
+    alone = [language.joined_features([word])[0] for word in words]
+    assert np.allclose(language.summed(weights, *language.joined_features(words)), [weights[rows].sum(0) for rows in alone])
+    # The word, its two affixes, a trigram around each letter, and each letter beyond a to z.
+    assert [len(rows) for rows in alone] == [4, 22, 3 + 4 + 3, 3 + 3 + 3]
 
 
 @pytest.fixture(scope="module")
