@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from subpulse.operators import cleaning, customers, revenue, winback
 from subpulse.plans import acquisition as acq
-from subpulse.plans import attribution, board, corrections, geography, movement, outlook, renewals, retention, snapshot, subscriptions, trends
+from subpulse.plans import attribution, board, corrections, geography, movement, outlook, reach, renewals, retention, snapshot, subscriptions, trends
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS
 from subpulse.sources.raw import ADS, BILLING, TRIALS, WEB
@@ -300,6 +300,12 @@ def approx_country_users(spark, folder) -> DataFrame:
     return geography.approx_country_users(_ws(spark, folder).billing)
 
 
+def stored_distinct_users(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
+    """Store the daily customer sketches anew, then count the period and the one before from them."""
+    sketches = reach.store_sketches(spark, reach.daily_sketches(_ws(spark, folder).billing), _work(spark, "customer_sketches", folder))
+    return reach.distinct_users(sketches, _p(start, end))
+
+
 # ---------------------------------------------------------------- trends
 
 def monthly_ads(spark, folder, start=DEFAULTS.start, end=DEFAULTS.end) -> DataFrame:
