@@ -30,31 +30,41 @@ def rejected_rows(raw: dict[str, DataFrame]) -> DataFrame:
 def repeated_rows(rows: DataFrame, table: str) -> DataFrame:
     """Rows that equal an earlier row in every column but row_id, with the first such row_id.
 
-    Copies are counted map-side and joined back, so adaptive execution can split a row that is repeated very often.
+    Only rows whose hash occurs again are compared cell by cell.  Copies are counted map-side and joined back, so
+    adaptive execution can split a row that is repeated very often.
     """
     content = [c for c in rows.columns if c != "row_id"]
-    first = rows.groupBy(*content).agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
-    first = first.select("first_id", *[F.col(c).alias(f"first_{i}") for i, c in enumerate(content)])
-    same = [rows[c].eqNullSafe(F.col(f"first_{i}")) for i, c in enumerate(content)]
+    hashed = rows.withColumn("content_hash", F.xxhash64(*content))
+    again = hashed.groupBy("content_hash").agg(F.count(F.lit(1)).alias("alike")).filter("alike > 1").select("content_hash")
+    rows = hashed.join(again, "content_hash", "left_semi")
+    first = rows.groupBy("content_hash", *content).agg(F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("copies")).filter("copies > 1")
+    first = first.select("first_id", F.col("content_hash").alias("first_hash"), *[F.col(c).alias(f"first_{i}") for i, c in enumerate(content)])
+    same = [rows["content_hash"] == F.col("first_hash"), *[rows[c].eqNullSafe(F.col(f"first_{i}")) for i, c in enumerate(content)]]
     later = rows.join(first, same).filter(F.col("row_id") > F.col("first_id"))
     return _faults(later, table, "repeated", F.col("first_id").cast("string"))
 
 
 def outlying_amounts(billing_raw: DataFrame) -> DataFrame:
-    """Paid orders that cost over AMOUNT_FACTOR times the exact median of their tier, term and category."""
+    """Paid orders that cost over AMOUNT_FACTOR times the exact median of their tier, term and category.
+
+    Plan names and amounts repeat very often, so they are classified and read once per distinct cell.
+    """
     package, business = F.col("package_name"), F.col("business_name")
-    kind = ["tier", "term", "order_category"]
-    orders = billing_raw.filter(validity_start(F.col("validity")).isNotNull()).select(
-        "row_id", F.col("amount").alias("cell"), cleaning.parse_amount(F.col("amount")).alias("amount"),
+    started = validity_start(F.col("validity")).isNotNull()
+    cells = billing_raw.filter(started).groupBy("package_name", "business_name", "amount").agg(F.count(F.lit(1)).alias("orders"))
+    prices = cells.select(
+        F.struct(package.alias("package"), business.alias("business")).alias("plan"), cleaning.parse_amount(F.col("amount")).alias("amount"),
         rules.tier(package, business).alias("tier"), rules.term(package).alias("term"),
-        rules.order_category(package, business).alias("order_category"),
+        rules.order_category(package, business).alias("order_category"), "orders",
     ).filter(is_paid(F.col("tier"), F.col("amount")))
-    prices = orders.groupBy(*kind, "amount").agg(F.count(F.lit(1)).alias("orders"))
     # The middle of two prices in cents has three decimals at most.
     median = F.percentile(F.col("amount").cast("double"), F.lit(0.5), F.col("orders")).cast("decimal(20,3)")
-    # One row per kind of plan, whose names all come from the fixed rules.
-    medians = F.broadcast(prices.groupBy(*kind).agg(median.alias("median")))
-    return _faults(orders.join(medians, kind).filter(F.col("amount") > F.col("median") * AMOUNT_FACTOR), BILLING, "amount", F.col("cell"))
+    medians = prices.groupBy("tier", "term", "order_category").agg(median.alias("median"), F.collect_set("plan").alias("plans"))
+    # One row per plan and business name that the shop sells.
+    limits = F.broadcast(medians.select((F.col("median") * AMOUNT_FACTOR).alias("limit"), F.inline("plans")))
+    same = package.eqNullSafe(F.col("package")) & business.eqNullSafe(F.col("business"))
+    odd = billing_raw.join(limits, same).filter(F.when(cleaning.parse_amount(F.col("amount")) > F.col("limit"), started))
+    return _faults(odd, BILLING, "amount", F.col("amount"))
 
 
 def email_variants(billing_raw: DataFrame, trials_raw: DataFrame) -> DataFrame:

@@ -112,6 +112,9 @@ def period_report_bundle(
 
 
 def write_report(report: DataFrame, path: str, order: list[Column], fmt: str = "parquet") -> DataFrame:
-    """Write a report in the given order as a new version under path, and return it as written, in that order."""
-    written = write_version(report.sparkSession, report.orderBy(*order), path, fmt=fmt)
+    """Write a report in the given order as a new version under path, and return it as written, in that order.
+
+    Sorting first looks at a sample of the rows.  They are gathered before that, so that they are computed only once.
+    """
+    written = write_version(report.sparkSession, report.hint("rebalance").orderBy(*order), path, fmt=fmt)
     return report.sparkSession.read.schema(report.schema).format(fmt).load(written).orderBy(*order)
