@@ -20,7 +20,8 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """
     columns = [c for c in after.columns if c != "row_id"]
     both = before.select(*columns, F.lit(-1).alias("copies")).unionByName(after.select(*columns, F.lit(1).alias("copies")))
-    counts = both.groupBy(*columns).agg(F.sum("copies").alias("copies")).filter(F.col("copies") != 0)
+    # Hardly any rows of one file are equal, so they are gathered before they are counted; counts per file would only fill memory.
+    counts = both.repartition(*columns).groupBy(*columns).agg(F.sum("copies").alias("copies")).filter(F.col("copies") != 0)
     change = F.when(F.col("copies") > 0, ADDED).otherwise(REMOVED)
     # One row per copy; a sequence is never empty here.
     return counts.select(*columns, change.alias("change"), F.explode(F.sequence(F.lit(1), F.abs("copies"))).alias("copy")).drop("copy")

@@ -42,3 +42,8 @@ def test_repeated_rows_are_found_by_hash_and_compared_by_cell(spark):
     found = corrections.repeated_rows(rows, "t")
     assert sorted((r.row_id, r.detail) for r in found.collect()) == [(3, "1"), (5, "1")]
     assert "xxhash64" in _plan(found)
+
+
+def test_exports_are_not_counted_before_equal_rows_are_gathered(spark):
+    below_shuffle = _plan(changed_rows(_billing(spark), _billing(spark))).rpartition("Exchange")[2]
+    assert "HashAggregate" not in below_shuffle
