@@ -31,16 +31,22 @@ def _stratum(orders: Column, days: Column) -> Column:
 def ending_subscriptions(known: DataFrame, dates: list[dt.datetime]) -> DataFrame:
     """Per date and email: a subscription that ends within NOTICE_DAYS, its stratum and whether it lapsed.
 
-    One aggregation serves all dates, and it combines map-side.  `lapsed` holds for dates whose grace has passed.
+    One aggregation with a row per customer serves all dates, and it combines map-side.  `lapsed` holds for dates whose
+    grace has passed.
     """
-    at = F.explode(F.array(*[F.lit(d).cast("timestamp_ntz") for d in dates])).alias("at")
-    before = F.col("ordered_at") < F.col("at")
-    customers = known.select("email", "ordered_at", "valid_from", "valid_to", at).groupBy("at", "email").agg(
-        F.max(F.when(before, F.col("valid_to"))).alias("last_end"),
-        F.max(F.when(before, F.col("valid_from"))).alias("last_start"),
-        F.count_if(before).alias("orders"),
-        F.min(F.when(~before, F.col("ordered_at"))).alias("next_order"),
-    )
+    facts, lists = [], []
+    for n, date in enumerate(dates):
+        at = F.lit(date).cast("timestamp_ntz")
+        before = F.col("ordered_at") < at
+        found = {
+            "last_end": F.max(F.when(before, F.col("valid_to"))),
+            "last_start": F.max(F.when(before, F.col("valid_from"))),
+            "orders": F.count_if(before),
+            "next_order": F.min(F.when(~before, F.col("ordered_at"))),
+        }
+        facts += [value.alias(f"{name}_{n}") for name, value in found.items()]
+        lists.append(F.struct(at.alias("at"), *[F.col(f"{name}_{n}").alias(name) for name in found]))
+    customers = known.groupBy("email").agg(*facts).select("email", F.inline(F.array(*lists)))
     day = F.to_date("at")
     renewed = F.col("next_order") < F.date_add("last_end", GRACE_DAYS + 1).cast("timestamp_ntz")
     return customers.filter(F.col("last_end").between(day, F.date_add(day, NOTICE_DAYS))).select(
@@ -74,5 +80,7 @@ def renewal_risk(billing: DataFrame, as_of=DEFAULTS.as_of) -> DataFrame:
     known = paid_orders(billing).filter(F.col("ordered_at") < F.lit(now).cast("timestamp_ntz"))
     settled = now - dt.timedelta(days=NOTICE_DAYS + GRACE_DAYS + 1)
     earlier = [settled - dt.timedelta(days=NOTICE_DAYS * n) for n in range(PAST_LISTS)]
-    rates = lapse_rates(billing.sparkSession, ending_subscriptions(known, earlier))
-    return ending_subscriptions(known, [now]).join(F.broadcast(rates), "stratum").select("email", "last_end", "risk")
+    listed = ending_subscriptions(known, [now, *earlier])
+    today = F.col("at") == F.lit(now).cast("timestamp_ntz")
+    rates = lapse_rates(billing.sparkSession, listed.filter(~today))
+    return listed.filter(today).join(F.broadcast(rates), "stratum").select("email", "last_end", "risk")

@@ -47,3 +47,9 @@ def test_repeated_rows_are_found_by_hash_and_compared_by_cell(spark):
 def test_exports_are_not_counted_before_equal_rows_are_gathered(spark):
     below_shuffle = _plan(changed_rows(_billing(spark), _billing(spark))).rpartition("Exchange")[2]
     assert "HashAggregate" not in below_shuffle
+
+
+def test_a_customer_has_one_row_for_all_dates_of_the_renewal_lists(spark):
+    known = cleaning.billing_typed(_billing(spark))
+    below_shuffle = _plan(ending_subscriptions(known, [DEFAULTS.as_of, DEFAULTS.as_of])).rpartition("Exchange")[2]
+    assert "HashAggregate" in below_shuffle and "Generate" not in below_shuffle
