@@ -135,11 +135,11 @@ def billing_typed(billing_raw: DataFrame) -> DataFrame:
 def with_channel(billing: DataFrame, trials: DataFrame) -> DataFrame:
     """Orders with the channel of their customer's first trial, else the support site.
 
-    trials is the cleaned trial table.  The per-email channel table is
-    joined on the customer key; adaptive execution broadcasts it when its
-    measured size allows and splits a hot email's partition otherwise.
+    trials is the cleaned trial table.  Each part of the per-email channel
+    table becomes a hash table that the orders stream past, so the orders of
+    a hot email are never sorted or held in memory.
     """
-    channels = first_trial_channel(trials).withColumnRenamed("user_key", "email")
+    channels = first_trial_channel(trials).withColumnRenamed("user_key", "email").hint("shuffle_hash")
     return billing.join(channels, "email", "left").withColumn("channel", F.coalesce(F.col("channel"), F.lit(rules.SUPPORT_SITE)))
 
 

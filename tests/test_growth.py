@@ -53,3 +53,9 @@ def test_a_customer_has_one_row_for_all_dates_of_the_renewal_lists(spark):
     known = cleaning.billing_typed(_billing(spark))
     below_shuffle = _plan(ending_subscriptions(known, [DEFAULTS.as_of, DEFAULTS.as_of])).rpartition("Exchange")[2]
     assert "HashAggregate" in below_shuffle and "Generate" not in below_shuffle
+
+
+def test_orders_are_joined_with_channels_unsorted(spark):
+    trials = cleaning.trials_clean(spark.createDataFrame([], TRIALS_SCHEMA))
+    plan = _plan(cleaning.billing_clean(_billing(spark), trials))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
