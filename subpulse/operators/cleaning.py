@@ -90,8 +90,7 @@ def first_trial_channel(trials: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- billing
 
 def _billing_parsed(billing_raw: DataFrame, *kept: Column) -> DataFrame:
-    """Every raw row typed, and after that the columns `kept` of the raw row."""
-    pkg, biz = F.col("package_name"), F.col("business_name")
+    """Every raw row typed but not yet classified, and after that the columns `kept` of the raw row."""
     staged = billing_raw.select(
         "row_id", "email", "package_name", "business_name", "validity", "order_type", "city",
         ustrip(F.col("validity")).alias("_validity"),
@@ -109,17 +108,27 @@ def _billing_parsed(billing_raw: DataFrame, *kept: Column) -> DataFrame:
         parse_timestamp_stripped(F.col("_ordered_at")).alias("ordered_at"),
         _amount_from_plain(F.col("_amount")).alias("amount"),
         "order_type",
-        F.coalesce(F.col("order_type") == rules.RENEWAL, F.lit(False)).alias("is_renewal"),
-        rules.tier(pkg, biz).alias("tier"),
-        rules.term(pkg).alias("term"),
-        rules.order_category(pkg, biz).alias("order_category"),
         "city",
-        rules.country(F.col("city")).alias("country"),
-        rules.us_region(F.col("city")).alias("us_region"),
         *staged.columns[10:],
     )
 
 
+def classified(billing: DataFrame) -> DataFrame:
+    """Typed orders with everything that the fixed rules say of them.
+
+    This comes after joins and other shuffles of the orders, so that these texts are not moved with them.
+    """
+    pkg, biz = F.col("package_name"), F.col("business_name")
+    return billing.withColumns({
+        "is_renewal": F.coalesce(F.col("order_type") == rules.RENEWAL, F.lit(False)),
+        "tier": rules.tier(pkg, biz),
+        "term": rules.term(pkg),
+        "order_category": rules.order_category(pkg, biz),
+        "country": rules.country(F.col("city")),
+        "us_region": rules.us_region(F.col("city")),
+    })
+
+
 BILLING_CLEAN_COLUMNS = [
     "row_id", "email", "package_name", "business_name", "valid_from", "valid_to", "ordered_at",
     "amount", "order_type", "is_renewal", "tier", "term", "order_category", "channel", "city",
@@ -129,7 +138,8 @@ BILLING_CLEAN_COLUMNS = [
 
 def billing_typed(billing_raw: DataFrame) -> DataFrame:
     """Typed order rows with a validity start, before trial attribution."""
-    return _billing_parsed(billing_raw).filter(F.col("valid_from").isNotNull())
+    typed = classified(_billing_parsed(billing_raw).filter(F.col("valid_from").isNotNull()))
+    return typed.select(*[c for c in BILLING_CLEAN_COLUMNS if c != "channel"])
 
 
 def with_channel(billing: DataFrame, trials: DataFrame) -> DataFrame:
@@ -143,9 +153,14 @@ def with_channel(billing: DataFrame, trials: DataFrame) -> DataFrame:
     return billing.join(channels, "email", "left").withColumn("channel", F.coalesce(F.col("channel"), F.lit(rules.SUPPORT_SITE)))
 
 
+def billing_with_channel(billing_raw: DataFrame, trials: DataFrame) -> DataFrame:
+    """billing_clean without the columns that classified() adds."""
+    return with_channel(_billing_parsed(billing_raw).filter(F.col("valid_from").isNotNull()), trials)
+
+
 def billing_clean(billing_raw: DataFrame, trials: DataFrame) -> DataFrame:
     """Typed order table with each order's trial channel."""
-    return with_channel(billing_typed(billing_raw), trials).select(*BILLING_CLEAN_COLUMNS)
+    return classified(billing_with_channel(billing_raw, trials)).select(*BILLING_CLEAN_COLUMNS)
 
 
 def _no_start() -> Column:
@@ -167,7 +182,7 @@ def billing_checked(billing_raw: DataFrame, trials: DataFrame) -> DataFrame:
     """
     raw = F.struct(*billing_raw.columns, _no_start().alias("reason"))
     parsed = _billing_parsed(billing_raw, raw.alias("_raw")).withColumn(REJECTED, F.when(F.col("valid_from").isNull(), F.col("_raw")))
-    return with_channel(parsed, trials).select(*BILLING_CLEAN_COLUMNS, REJECTED)
+    return classified(with_channel(parsed, trials)).select(*BILLING_CLEAN_COLUMNS, REJECTED)
 
 
 # ---------------------------------------------------------------- ads and web

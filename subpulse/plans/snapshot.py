@@ -17,11 +17,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpulse.operators import customers, revenue
+from subpulse.operators import cleaning, customers, revenue
 from subpulse.plans.periods import Period
 from subpulse.settings import DEFAULTS, as_datetime
+from subpulse.sources.raw import BILLING
 from subpulse.sources.storage import (
-    COMPLETE, latest_version, new_stamp, read_marker, write_marker, write_months,
+    COMPLETE, MONTH_PARTITION, latest_version, new_stamp, read_marker, write_marker, write_months,
     write_version,
 )
 from subpulse.workspace import Workspace
@@ -50,7 +51,10 @@ def _counts(spark: SparkSession, root: str, names: list[str], label: str) -> Dat
 def build_snapshot(spark: SparkSession, ws: Workspace, out_base: str, as_of=DEFAULTS.as_of) -> DataFrame:
     """Write the eight shared tables as one new snapshot version; return row counts."""
     root = f"{out_base.rstrip('/')}/{new_stamp()}"
-    _write(ws.billing, f"{root}/billing_clean", "valid_from")
+    write_months(
+        cleaning.billing_with_channel(ws.raw[BILLING], ws.trials), f"{root}/billing_clean", "valid_from",
+        lambda orders: cleaning.classified(orders).select(*cleaning.BILLING_CLEAN_COLUMNS, MONTH_PARTITION),
+    )
     _write(ws.trials, f"{root}/trials_clean")
     _write(ws.ads, f"{root}/ads_clean", "date")
     _write(ws.web, f"{root}/web_clean", "date")

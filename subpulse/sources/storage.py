@@ -13,6 +13,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,13 +89,15 @@ def write_version(
     return target
 
 
-def write_months(df: DataFrame, path: str, date_column: str) -> None:
+def write_months(df: DataFrame, path: str, date_column: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Write df with one folder per month of date_column.
 
     Rows are gathered by month first, in pieces of bounded size, so a month has few files and a large month still
-    has several writers.
+    has several writers.  `finish` then adds columns that follow from the others, which saves moving them.
     """
     months = df.withColumn(MONTH_PARTITION, F.trunc(F.col(date_column), "month")).hint("rebalance", MONTH_PARTITION)
+    if finish:
+        months = finish(months)
     months.write.mode("errorifexists").partitionBy(MONTH_PARTITION).parquet(path)
 
 

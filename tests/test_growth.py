@@ -59,3 +59,9 @@ def test_orders_are_joined_with_channels_unsorted(spark):
     trials = cleaning.trials_clean(spark.createDataFrame([], TRIALS_SCHEMA))
     plan = _plan(cleaning.billing_clean(_billing(spark), trials))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_orders_are_classified_after_they_are_shuffled(spark):
+    trials = cleaning.trials_clean(spark.createDataFrame([], TRIALS_SCHEMA))
+    above, join, below = _plan(cleaning.billing_clean(_billing(spark), trials)).partition("ShuffledHashJoin")
+    assert join and "ベーシ" in above and "ベーシ" not in below
