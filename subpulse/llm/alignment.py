@@ -1,8 +1,8 @@
 """Alignment of two tokenizers over a corpus: which tokens of one cover the same text as tokens of the other.
 
-Both tokenizers encode the whole text first.  Places where both start a token with a space are anchors: they cut the
-text into windows, mostly of one word.  What a window's tokens share depends on its token ids alone, so each
-distinct window is aligned once per worker and looked up from then on.
+No token of either tokenizer reaches over the end of a word to the space after it.  So the tokens of a word, and what
+they share, are the same wherever it stands, and each distinct word is encoded and aligned once per worker and looked
+up from then on.  Vocabularies that do have such tokens get the whole text as one word.
 
 How well two tokens fit is a matter of the whole corpus: the number of documents in which they overlap.  These counts
 go to every task if they are few, and through a shuffle otherwise.
@@ -16,6 +16,8 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,14 +33,16 @@ from subpulse.llm.tables import shared_folder, table, text_slices
 
 #: How byte-level vocabularies of this kind cut a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Windows that a worker remembers before it starts afresh.
-REMEMBERED = 1 << 18
+#: Tokens of the words that a worker remembers before it starts afresh.
+REMEMBERED = 1 << 21
 #: Text bytes whose tokens a worker holds at a time.
 SLICE_BYTES = 1 << 20
 #: Token pairs whose counts are sent to every task; more are joined through a shuffle.
 BROADCAST_PAIRS = 1 << 20
 
 ENDLESS_SPACE = re.compile(r"\s{10000}")
+#: Where a text is cut into words: at every space, unless white space stands together.
+WORD_END, WIDE_SPACE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s")
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
 NO_TOKENS = 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -68,11 +72,12 @@ class ByteLevel:
         ranks = {self.tokens[i]: i for i in range(256 + len(merged))}
         self._fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if ranked else None
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        fast, plain = self._fast and self._fast.encode_ordinary, self._plain.encode
         # Very long runs of white space are beyond the faster encoder's pattern search.
-        if self._fast is not None and not ENDLESS_SPACE.search(text):
-            return self._fast.encode_to_numpy(text, disallowed_special=())
-        return np.array(self._plain.encode(text, add_special_tokens=False).ids, np.uint32)
+        return [
+            fast(t) if fast and (len(t) < 10000 or not ENDLESS_SPACE.search(t)) else plain(t, add_special_tokens=False).ids for t in texts
+        ]
 
 
 class Pieces:
@@ -83,103 +88,104 @@ class Pieces:
         names = enumerate(self._model.id_to_piece(list(range(self._model.get_piece_size()))))
         self.tokens = [bytes([int(name[3:5], 16)]) if self._model.is_byte(i) else name.replace("\u2581", " ").encode("utf-8") for i, name in names]
 
-    def encode(self, text: str) -> list[int]:
-        return self._model.encode(text)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self._model.encode(texts, num_threads=1)
+
+
+def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in one array, and how many each list has."""
+    return np.array(list(chain.from_iterable(ids)), np.int64), np.array(list(map(len, ids)), np.int64)
 
 
 class Aligner:
-    """Aligns texts in one worker and remembers the windows it has seen."""
+    """Aligns texts in one worker and remembers the words it has seen."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.a, self.b = ByteLevel(byte_level), Pieces(pieces)
         self._sizes = [np.array([len(t) for t in v.tokens]) for v in (self.a, self.b)]
-        self._spaced = [np.array([t.startswith(b" ") for t in v.tokens]) for v in (self.a, self.b)]
         # Every id as text inside a group and at the end of its part of the group.
         self._names = [f"{i}{end}".encode("ascii") for v, ends in ((self.a, ",|"), (self.b, ",;")) for i in range(len(v.tokens)) for end in ends]
-        self._starts = np.cumsum(self._sizes[1]) - self._sizes[1]
-        self._pool = np.frombuffer(b"".join(self.b.tokens), np.uint8)
-        self._seen: dict[bytes, tuple[bytes, bytes]] = {}
-
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids of a text in both vocabularies, or None unless both give back its bytes after a space."""
-        if not text:
-            return None
-        plain = text.decode("utf-8")
-        a, b = self.a.encode(" " + plain), np.array(self.b.encode(plain), np.int32)
-        # Byte-level tokens are pieces of the text, so their length is enough to know that none is missing.
-        sizes = self._sizes[1][b]
-        if self._sizes[0][a].sum() != len(text) + 1 or sizes.sum() != len(text) + 1:
-            return None
-        back = self._pool[np.arange(len(text) + 1) + np.repeat(self._starts[b] - np.cumsum(sizes) + sizes, sizes)]
-        return (a, b) if back.tobytes() == b" " + text else None
-
-    def align_windows(self, windows: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """For each window, its groups of tokens between shared ends as text, and the pairs of tokens that overlap as packed numbers."""
-        ids = np.frombuffer(b"".join(windows), np.int32)
-        a, b = ids[ids >= 0], ~ids[ids < 0]
+        self._apart = not any(re.search(r"\S ", t.decode("utf-8", "replace")) for v in (self.a, self.b) for t in v.tokens)
+        self._seen: dict[str, tuple[int, int, bytes, bytes]] = {}
+        self._held = 0
+
+    def words(self, text: str) -> list[str]:
+        """The text cut at single spaces inside it; the tokens of each word are those it has in the text."""
+        if not text or not self._apart:
+            return [text] if text else []
+        return WORD_END.split(text) if text != text.strip(" ") or WIDE_SPACE.search(text) else text.split(" ")
+
+    def learn(self, words: list[str]) -> None:
+        """Remember, for each word, its numbers of tokens in a and b, its groups as text and its links as packed numbers.
+
+        Words that a vocabulary does not give back byte by byte are remembered without tokens.
+        """
+        spaced = [f" {w}" for w in words]
+        a, b = self.a.encode(spaced), self.b.encode(words)
+        if not self.spelled(spaced, a, b):
+            right = [self.spelled([s], [i], [j]) for s, i, j in zip(spaced, a, b)]
+            self._seen.update((w, (0, 0, b"", b"")) for w, r in zip(words, right) if not r)
+            words, a, b = (list(compress(x, right)) for x in (words, a, b))
+        if words:
+            (a, n_a), (b, n_b) = flat(a), flat(b)
+            self._seen.update(zip(words, zip(n_a.tolist(), n_b.tolist(), *self.align_words(a, b, n_a, n_b))))
+            self._held += len(a) + len(b)
+
+    def spelled(self, spaced: list[str], *found: list[list[int]]) -> bool:
+        """Whether the tokens found in each vocabulary give back every one of the words, with the space before it."""
+        whole = [s.encode("utf-8") for s in spaced]
+        joined, ends = b"".join(whole), np.cumsum([len(w) for w in whole])
+        for vocabulary, sizes, ids in zip((self.a, self.b), self._sizes, found):
+            tokens, n = flat(ids)
+            if b"".join(map(vocabulary.tokens.__getitem__, tokens.tolist())) != joined:
+                return False
+            if not np.array_equal(np.append(0, np.cumsum(sizes[tokens]))[np.cumsum(n)], ends):
+                return False
+        return True
+
+    def align_words(self, a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+        """For words with n_a of the tokens a and n_b of the tokens b each: groups between shared ends as text, and pairs that overlap."""
         end_a, end_b = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
         # Between two neighbouring ends, one token of each covers the text.
-        ends = np.union1d(end_a, end_b)
-        pairs = a[np.searchsorted(end_a, ends)].astype(np.int64) << 32 | b[np.searchsorted(end_b, ends)]
+        ends = np.sort(np.append(end_a, end_b), kind="stable")
+        ends = ends[np.append(True, ends[1:] != ends[:-1])]
+        pairs = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
         last_a, last_b = end_b[np.searchsorted(end_b, end_a)] == end_a, end_a[np.searchsorted(end_a, end_b)] == end_b
         groups_a, groups_b = np.append(0, np.flatnonzero(last_a) + 1), np.append(0, np.flatnonzero(last_b) + 1)
         # Groups in order, each with the tokens of a before those of b.
-        order = np.empty(len(ids), np.int64)
-        order[np.arange(len(a)) + np.repeat(groups_b[:-1], np.diff(groups_a))] = 2 * a.astype(np.int64) + last_a
-        order[np.arange(len(b)) + np.repeat(groups_a[1:], np.diff(groups_b))] = 2 * (b.astype(np.int64) + len(self.a.tokens)) + last_b
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(groups_b[:-1], np.diff(groups_a))] = 2 * a + last_a
+        order[np.arange(len(b)) + np.repeat(groups_a[1:], np.diff(groups_b))] = 2 * (b + len(self.a.tokens)) + last_b
         names, packed = list(map(self._names.__getitem__, order.tolist())), pairs.tobytes()
-        token_ends = np.cumsum([len(w) // 4 for w in windows])
-        bytes_to = end_a[np.cumsum(np.add.reduceat(ids >= 0, np.append(0, token_ends[:-1]), dtype=np.int64)) - 1]
-        pair_ends = 8 * np.searchsorted(ends, bytes_to, "right")
-        start = first = 0
-        for end, last in zip(token_ends.tolist(), pair_ends.tolist()):
-            yield b"".join(names[start:end]), packed[first:last]
-            start, first = end, last
-
-    def windows(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-        """Where windows start in a, and each window's tuple of ids in packed form: those of a, then the complements of those of b.
-
-        A window starts where tokens of both that begin with a space start at the same byte.
-        """
-        marked, starts = [], []
-        for ids, sizes, spaced in zip((a, b), self._sizes, self._spaced):
-            size, at = sizes[ids], np.flatnonzero(spaced[ids])
-            marked.append(at)
-            starts.append((np.cumsum(size) - size)[at])
-        place = np.minimum(np.searchsorted(starts[1], starts[0]), len(starts[1]) - 1)
-        shared = starts[1][place] == starts[0]
-        cut_a, cut_b = np.append(marked[0][shared], len(a)), np.append(marked[1][place[shared]], len(b))
-        ids = np.empty(len(a) + len(b), np.int32)
-        ids[np.arange(len(a)) + np.repeat(cut_b[:-1], np.diff(cut_a))] = a
-        ids[np.arange(len(b)) + np.repeat(cut_a[1:], np.diff(cut_b))] = ~b
-        packed, ends = ids.tobytes(), (4 * (cut_a + cut_b)).tolist()
-        return cut_a[:-1], [packed[i:j] for i, j in zip(ends, ends[1:])]
+        to_name = [0, *np.cumsum(n_a + n_b).tolist()]
+        to_pair = [0, *(8 * np.searchsorted(ends, end_a[np.cumsum(n_a) - 1], "right")).tolist()]
+        return [b"".join(names[i:j]) for i, j in pairwise(to_name)], [packed[i:j] for i, j in pairwise(to_pair)]
 
     def align(self, texts: list[bytes]) -> list[tuple[int, int, int, int, str, np.ndarray, np.ndarray]]:
         """Per text: numbers of tokens of a and of b, groups and links, digest of the groups, distinct links and how often each occurs."""
-        encoded = [self.encode(text) for text in texts]
-        known = [ids for ids in encoded if ids]
-        if not known:
-            return [NO_TOKENS] * len(texts)
-        starts, windows = self.windows(*map(np.concatenate, zip(*known)))
-        if len(self._seen) > REMEMBERED:
+        if self._held > REMEMBERED:
             self._seen.clear()
-        if new := [w for w in dict.fromkeys(windows) if w not in self._seen]:
-            self._seen.update(zip(new, self.align_windows(new)))
-        ends = iter(np.searchsorted(starts, np.cumsum([len(a) for a, _ in known])).tolist())
-        found, start = [], 0
-        for ids in encoded:
-            if ids is None:
+            self._held = 0
+        cut = [self.words(text.decode("utf-8")) for text in texts]
+        self.learn(list(set().union(*cut).difference(self._seen)))
+        found = []
+        for words in cut:
+            n_a, n_b, groups, packed = zip(*map(self._seen.__getitem__, words)) if words else [(0,)] * 4
+            if not all(n_a):
                 found.append(NO_TOKENS)
                 continue
-            end = next(ends)
-            groups, packed = zip(*map(self._seen.__getitem__, windows[start:end]))
-            text, links, start = b"".join(groups)[:-1], np.frombuffer(b"".join(packed), np.int64), end
-            counts = len(ids[0]), len(ids[1]), text.count(b"|"), len(links)
+            text, links = b"".join(groups)[:-1], np.frombuffer(b"".join(packed), np.int64)
+            counts = sum(n_a), sum(n_b), text.count(b"|"), len(links)
             found.append((*counts, hashlib.sha256(text).hexdigest(), *np.unique(links, return_counts=True)))
         return found
 
 
+@lru_cache(maxsize=1)
+def worker_aligner(byte_level: bytes, pieces: bytes) -> Aligner:
+    """The aligner of this worker, which serves all its tasks with these vocabularies."""
+    return Aligner(byte_level, pieces)
+
+
 def aligned_texts(docs: DataFrame, byte_level: str, pieces: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """id, n_a, n_b, n_groups, n_links, groups_sha256 and links (a, b, times n) of every whole text.
 
@@ -195,7 +201,7 @@ def aligned_texts(docs: DataFrame, byte_level: str, pieces: str, id_column: str
     ])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*contents)
+        aligner = worker_aligner(*contents)
         for batch in batches:
             for start, texts in text_slices(batch, limit=SLICE_BYTES):
                 *numbers, digests, pairs, times = zip(*aligner.align(texts))

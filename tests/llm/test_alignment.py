@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import os
+import random
 
 import pytest
 import sentencepiece
@@ -80,3 +81,32 @@ def test_empty_table_and_repeated_rows(spark, vocabularies):
     assert alignment.alignments(rows.limit(0), *vocabularies).collect() == []
     one, two = alignment.alignments(rows, *vocabularies).collect()
     assert one == two and one.count_sum == 2 * one.n_links
+
+
+def test_repeated_words_are_encoded_once(vocabularies, monkeypatch):
+    aligner = alignment.Aligner(*(open(path, "rb").read() for path in vocabularies))
+    encode, asked = aligner.a.encode, []
+    monkeypatch.setattr(aligner.a, "encode", lambda texts: asked.extend([texts] if isinstance(texts, str) else texts) or encode(texts))
+    one, many = aligner.align([b"the cat sat", b"the cat sat " * 50 + b"on the mat"])
+    assert sorted(asked) == [" cat", " mat", " on", " sat", " the"]
+    assert one[:2] == (3, 3) and many[0] == 153
+
+
+def test_words_have_the_tokens_of_the_whole_text(vocabularies):
+    aligner = alignment.Aligner(*(open(path, "rb").read() for path in vocabularies))
+    parts = [" ", " ", "  ", "\n", "\t ", "\xa0", "　", "\x1c", "\x85", "a", "word", "'s", "É", "日本", "12", ".", "-=", "🙂", "<s>", "́"]
+    pick = random.Random(5)
+    for text in ("".join(pick.choices(parts, k=12)) for _ in range(3000)):
+        words = aligner.words(text)
+        assert " ".join(words) == text
+        assert sum(aligner.a.encode([f" {w}" for w in words]), []) == aligner.a.encode([f" {text}"])[0]
+        assert sum(aligner.b.encode(words), []) == aligner.b.encode([text])[0]
+
+
+def test_vocabularies_with_tokens_across_words_get_whole_texts(vocabularies):
+    contents = [open(path, "rb").read() for path in vocabularies]
+    by_word, whole = alignment.Aligner(*contents), alignment.Aligner(*contents)
+    whole._apart = False
+    texts = [t.encode() for t in TEXTS if t]
+    assert whole.words("two words") == ["two words"]
+    assert [r[:5] for r in whole.align(texts)] == [r[:5] for r in by_word.align(texts)]
