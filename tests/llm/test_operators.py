@@ -72,6 +72,19 @@ def test_repeated_strings_match_brute_force(docs):
     assert in_order(got) == in_order(want)
 
 
+def test_repeated_strings_when_read_settings_change_before_the_result_runs(spark, docs):
+    want = in_order(suffixes.without_repeated_strings(docs).collect())
+    assert sum(row[2] for row in want) > 0
+    later = suffixes.without_repeated_strings(docs)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        got = in_order(later.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == want
+
+
 def test_exact_copies_also_when_tables_spill(docs):
     groups = collections.defaultdict(list)
     for id_, text in texts_of(docs):
